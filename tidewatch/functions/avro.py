@@ -37,7 +37,8 @@ def avro_long(n: Column) -> Column:
     chunks = []
     for i in range(10):
         rest = F.shiftrightunsigned(zz, 7 * i)
-        more = F.shiftrightunsigned(zz, 7 * (i + 1)) != 0
+        # Shift counts wrap at 64 on the JVM, so the tenth byte never continues.
+        more = (F.shiftrightunsigned(zz, 7 * (i + 1)) != 0) if 7 * (i + 1) < 64 else F.lit(False)
         byte = rest.bitwiseAND(0x7F).bitwiseOR(F.when(more, 0x80).otherwise(0))
         present = F.lit(True) if i == 0 else (rest != 0)
         chunks.append(F.when(present, _hex_byte(byte)).otherwise(F.lit("")))

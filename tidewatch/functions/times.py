@@ -43,3 +43,9 @@ def wall_clock_instant(text: Column, pattern: str, zone: str) -> Column:
         parts[3].try_cast("int"), parts[4].try_cast("int"), parts[5].try_cast("decimal(8,6)"),
         F.lit(zone))
     return F.when(ok, ts)
+
+
+def real_date(year: Column, month: Column, day: Column) -> Column:
+    """The date, or null when the parts do not form a real date."""
+    midnight = F.try_make_timestamp(year, month, day, F.lit(0), F.lit(0), F.lit(0), F.lit("UTC"))
+    return F.date_from_unix_date(F.floor(F.unix_seconds(midnight) / F.lit(86_400)).cast("int"))

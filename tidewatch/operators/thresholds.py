@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidewatch.functions.numbers import nan_to_null, parse_number
+from tidewatch.functions.numeric import nan_to_null, parse_number
 from tidewatch.operators.asof import asof_latest
 
 ABOVE = "ABOVE_THRESHOLD"

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewatch.functions import avro
-from tidewatch.functions.numbers import nan_to_null
+from tidewatch.functions.numeric import nan_to_null
 from tidewatch.operators import messages as msg
 from tidewatch.operators import thresholds as th
 from tidewatch.sources import tables, topics
