@@ -2,7 +2,7 @@
 
 Each typed-field helper returns ``(value, bad)``: the parsed value (null for a
 missing or empty cell) and a flag that is true when the cell holds text that
-does not parse.  :func:`typed_record` combines a list of field specs into typed
+does not parse.  A non-empty cell whose value comes out null is rejected.  :func:`typed_record` combines a list of field specs into typed
 columns plus one ``error`` column naming the first field that failed; a line
 with an error gets all typed fields null.
 """
@@ -13,8 +13,9 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from decimal import Decimal
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidewatch.functions.times import real_date
 
@@ -110,24 +111,51 @@ class FieldSpec:
     required: bool = False
 
 
-def typed_record(arr: Column, specs: list[FieldSpec], max_fields: int | None = None,
-                 extra_checks: list[tuple[Column, str]] | None = None) -> tuple[list[Column], Column]:
-    """Typed columns for ``specs`` over the split line ``arr`` and an error column.
+def typed_record(df: DataFrame, arr: Column, specs: list[FieldSpec], max_fields: int | None = None,
+                 keep: list[str] | None = None) -> DataFrame:
+    """``keep`` columns, typed columns for ``specs`` over the split line ``arr``,
+    and ``error``.
 
     A line with more than ``max_fields`` fields, a required field that is
-    missing or empty, or a cell that does not parse is rejected.
+    missing or empty, or a cell that does not parse is rejected, and then all
+    its typed fields are null.  The work is staged in separate projections so
+    that each cell is split and parsed once.
     """
     max_fields = max_fields or len(specs)
-    checks: list[Column] = [F.when(F.size(arr) > max_fields, F.lit(f"more than {max_fields} fields"))]
-    values = []
+    keep = keep if keep is not None else df.columns
+    values = [spec.parse(field(F.col("_arr"), i))[0].alias(f"_v{i}") for i, spec in enumerate(specs)]
+    error = F.coalesce(F.when(F.size("_arr") > max_fields, F.lit(f"more than {max_fields} fields")),
+                       *[F.col(f"_e{i}") for i in range(len(specs))])
+    return (df.select(*keep, arr.alias("_arr"))
+            .select(*keep, "_arr", *values)
+            .select(*keep, "_arr", *[f"_v{i}" for i in range(len(specs))], *_flags_over_values(specs))
+            .withColumn("error", error)
+            .select(*keep, *[F.when(F.col("error").isNull(), F.col(f"_v{i}")).alias(spec.name)
+                             for i, spec in enumerate(specs)], "error"))
+
+
+def _flags_over_values(specs: list[FieldSpec]) -> list[Column]:
+    """Per-cell rejection messages, computed from the already parsed values."""
+    out = []
     for i, spec in enumerate(specs):
-        text = field(arr, i)
-        value, bad = spec.parse(text)
+        text = field(F.col("_arr"), i)
+        bad = F.lit(False) if spec.parse is as_text else ~_blank(text) & F.col(f"_v{i}").isNull()
         if spec.required:
-            bad = bad | _blank(text)
-        checks.append(F.when(bad, F.concat(F.lit(f"bad {spec.name}: "), F.coalesce(text, F.lit("<missing>")))))
-        values.append((spec.name, value))
-    for cond, message in extra_checks or []:
-        checks.append(F.when(cond, F.lit(message)))
-    error = F.coalesce(*checks)
-    return [F.when(error.isNull(), v).alias(n) for n, v in values], error
+            bad = bad | _blank(text) | F.col(f"_v{i}").isNull()
+        out.append(F.when(bad, F.concat(F.lit(f"bad {spec.name}: "), F.coalesce(text, F.lit("<missing>"))))
+                   .alias(f"_e{i}"))
+    return out
+
+
+def rows_where(df: DataFrame, condition: Column) -> DataFrame:
+    """The rows of ``df`` where ``condition`` is true.
+
+    Written as an explode of a zero- or one-element array rather than a
+    filter: a filter on a parsed column would be pushed below the parsing
+    projections with every parse expression inlined, so each line would be
+    parsed twice (and before any repartitioning that spreads the work).
+    """
+    row = F.struct(*[F.col(c) for c in df.columns])
+    row_type = df.select(row).schema[0].dataType
+    kept = F.when(condition, F.array(row)).otherwise(F.array().cast(T.ArrayType(row_type)))
+    return df.select(F.explode(kept).alias("_row")).select("_row.*")

@@ -28,21 +28,23 @@ def tumbling(ts: Column, size: str) -> Column:
     return F.window(ts, size)
 
 
-def wall_clock_instant(text: Column, pattern: str, zone: str) -> Column:
-    """Parse fixed-layout wall-clock text in ``zone`` into an instant.
-
-    ``pattern`` is a regular expression with six groups (year, month, day,
-    hour, minute, second[.fraction]).  Text that does not match, impossible
-    dates and second 60 give null.  A repeated daylight-saving hour takes the
-    earlier instant; a time in a skipped hour moves forward by the gap.
+def wall_clock_instant(text: Column, zone: str, millis: bool = False, sep: str = " ") -> Column:
+    """Parse ``yyyy-MM-dd HH:mm:ss`` (``sep`` between date and time; with
+    ``millis``, a ``.SSS`` fraction is required) as wall-clock time in ``zone``.
+
+    Other layouts, impossible dates and times give null.  A repeated
+    daylight-saving hour takes the earlier instant; a time in a skipped hour
+    moves forward by the gap.  The layout is checked once, then the parts are
+    taken by position.
     """
-    parts = [F.regexp_extract(text, pattern, i) for i in range(1, 7)]
-    ok = text.rlike(pattern) & (parts[5].try_cast("decimal(8,6)") < F.lit(60))
-    ts = F.try_make_timestamp(
-        parts[0].try_cast("int"), parts[1].try_cast("int"), parts[2].try_cast("int"),
-        parts[3].try_cast("int"), parts[4].try_cast("int"), parts[5].try_cast("decimal(8,6)"),
-        F.lit(zone))
-    return F.when(ok, ts)
+    frac = r"\.[0-9]{3}" if millis else ""
+    layout = rf"^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}{sep}[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}{frac}$"
+
+    def part(pos: int, length: int) -> Column:
+        return F.substring(text, pos, length).try_cast("int")
+    seconds = F.substring(text, 18, 6 if millis else 2).try_cast("decimal(8,3)")
+    ts = F.try_make_timestamp(part(1, 4), part(6, 2), part(9, 2), part(12, 2), part(15, 2), seconds, F.lit(zone))
+    return F.when(text.rlike(layout) & (seconds < F.lit(60)), ts)
 
 
 def real_date(year: Column, month: Column, day: Column) -> Column:

@@ -19,7 +19,7 @@ LOG_TABLE = "metric_messages"
 
 
 def topic_log(spark: SparkSession, base: str) -> DataFrame:
-    return tables.read_table(spark, base, LOG_TABLE)
+    return tables.read_table(spark, base, LOG_TABLE, spread_out=True)
 
 
 def decoded_log(spark: SparkSession, base: str, keep_value: bool = False,

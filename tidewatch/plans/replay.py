@@ -19,7 +19,6 @@ from tidewatch.sources import tables
 
 CSV_LINES = "metric_csv_lines"
 TIMED_LINES = "timed_metric_lines"
-_UTC_MILLIS = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})T([0-9]{2}):([0-9]{2}):([0-9]{2}\.[0-9]{3})$"
 
 
 # ------------------------------------------------------------ headed CSV loads
@@ -44,7 +43,7 @@ def csv_envelopes(classified: DataFrame, loaded_ms: Column | None = None) -> Dat
     """Accepted CSV lines as envelopes: a fresh id per row (the CSV id is dropped),
     the load time, and data {VALUE, STATUS} with empty cells as ""."""
     loaded_ms = load_stamp() if loaded_ms is None else loaded_ms
-    ok = classified.filter(F.col("role") == "accepted").withColumn("timestamp", loaded_ms)
+    ok = fl.rows_where(classified, F.col("role") == "accepted").withColumn("timestamp", loaded_ms)
     uid = F.sha2(F.concat_ws("#", F.col("file"), F.col("line_no").cast("string"),
                              F.col("timestamp").cast("string")), 256)
     data = F.create_map(F.lit(th.VALUE_KEY), fl.field(F.col("fields"), 2),
@@ -61,13 +60,13 @@ def event_messages(envelopes: DataFrame) -> DataFrame:
 
 def metric_csv_publish_query(spark: SparkSession, base: str) -> DataFrame:
     """Headed metric CSV lines loaded as metric-event envelopes."""
-    return csv_envelopes(classify_csv_lines(tables.read_table(spark, base, CSV_LINES)))
+    return csv_envelopes(classify_csv_lines(tables.read_table(spark, base, CSV_LINES, spread_out=True)))
 
 
 def metric_csv_rejects_query(spark: SparkSession, base: str) -> DataFrame:
     """Metric CSV data lines that cannot become events, unchanged."""
-    c = classify_csv_lines(tables.read_table(spark, base, CSV_LINES))
-    return c.filter(F.col("role") == "rejected").select("file", "line_no", "value")
+    c = classify_csv_lines(tables.read_table(spark, base, CSV_LINES, spread_out=True))
+    return fl.rows_where(c, F.col("role") == "rejected").select("file", "line_no", "value")
 
 
 # ------------------------------------------------------------ timed replay files
@@ -76,7 +75,7 @@ def classify_timed_lines(lines: DataFrame) -> DataFrame:
     """Timed lines with fields (trailing empty fields dropped), timestamp (UTC ms)
     and reason ('fields', 'time' or null when accepted)."""
     fields = fl.split_plain(F.regexp_replace("value", ",+$", ""))
-    t = wall_clock_instant(fl.field(F.col("fields"), 2), _UTC_MILLIS, "UTC")
+    t = wall_clock_instant(fl.field(F.col("fields"), 2), "UTC", millis=True, sep="T")
     return (lines.withColumn("fields", fields)
             .withColumn("timestamp", F.when(F.size("fields") >= 4, F.unix_millis(t)))
             .withColumn("reason", F.when((F.size("fields") < 4) | (F.col("value") == ""), "fields")
@@ -84,7 +83,7 @@ def classify_timed_lines(lines: DataFrame) -> DataFrame:
 
 
 def timed_events(classified: DataFrame) -> DataFrame:
-    ok = classified.filter(F.col("reason").isNull())
+    ok = fl.rows_where(classified, F.col("reason").isNull())
     return ok.select("file", "line_no", fl.field(F.col("fields"), 0).alias("id"),
                      fl.field(F.col("fields"), 1).alias("name"), "timestamp",
                      fl.field(F.col("fields"), 3).alias("value"))
@@ -92,14 +91,14 @@ def timed_events(classified: DataFrame) -> DataFrame:
 
 def timed_metric_replay_query(spark: SparkSession, base: str) -> DataFrame:
     """Accepted timed lines as envelopes numbered in replay order (seq)."""
-    ev = timed_events(classify_timed_lines(tables.read_table(spark, base, TIMED_LINES)))
+    ev = timed_events(classify_timed_lines(tables.read_table(spark, base, TIMED_LINES, spread_out=True)))
     return global_sequence(ev, ["timestamp", "id", "file", "line_no"], "seq")
 
 
 def timed_metric_rejects_query(spark: SparkSession, base: str) -> DataFrame:
     """Timed lines that cannot be replayed, with the reason."""
-    c = classify_timed_lines(tables.read_table(spark, base, TIMED_LINES))
-    return c.filter(F.col("reason").isNotNull()).select("file", "line_no", "value", "reason")
+    c = classify_timed_lines(tables.read_table(spark, base, TIMED_LINES, spread_out=True))
+    return fl.rows_where(c, F.col("reason").isNotNull()).select("file", "line_no", "value", "reason")
 
 
 def replay_envelope_data() -> Column:
@@ -108,13 +107,13 @@ def replay_envelope_data() -> Column:
 
 def encode_replayed_events_query(spark: SparkSession, base: str) -> DataFrame:
     """Replayed events as framed Avro metric events keyed by name."""
-    ev = timed_events(classify_timed_lines(tables.read_table(spark, base, TIMED_LINES)))
+    ev = timed_events(classify_timed_lines(tables.read_table(spark, base, TIMED_LINES, spread_out=True)))
     return event_messages(ev.withColumn("data", replay_envelope_data()))
 
 
 def replayed_metric_monitor_query(spark: SparkSession, base: str) -> DataFrame:
     """Replayed events judged against the bounds published on the threshold topic."""
-    ev = (timed_events(classify_timed_lines(tables.read_table(spark, base, TIMED_LINES)))
+    ev = (timed_events(classify_timed_lines(tables.read_table(spark, base, TIMED_LINES, spread_out=True)))
           .select("file", "line_no", "name", F.col("timestamp").alias("event_ts"),
                   parse_number(F.col("value")).alias("value")))
     bounds = th.valid_bounds(threshold_updates(topic_log(spark, base)))

@@ -27,17 +27,17 @@ def windowed_word_count(lines: DataFrame, ts: str = "ts", size: str = "5 seconds
 
 def split_words_query(spark: SparkSession, base: str) -> DataFrame:
     """Every text line split into its tokens, one row per token."""
-    return words(tables.read_table(spark, base, LINES)).select("line_id", "pos", "word")
+    return words(tables.read_table(spark, base, LINES, spread_out=True)).select("line_id", "pos", "word")
 
 
 def windowed_word_count_query(spark: SparkSession, base: str) -> DataFrame:
     """Word occurrences per five-second window of event time."""
-    return windowed_word_count(tables.read_table(spark, base, LINES))
+    return windowed_word_count(tables.read_table(spark, base, LINES, spread_out=True))
 
 
 def top_words_per_window_query(spark: SparkSession, base: str, k: int = 3) -> DataFrame:
     """The three most frequent words of each five-second window (ties by word)."""
-    counts = windowed_word_count(tables.read_table(spark, base, LINES))
+    counts = windowed_word_count(tables.read_table(spark, base, LINES, spread_out=True))
     ranked = top_k(counts, ["window_start"], [F.col("n").desc(), F.col("word")], k)
     return ranked.select("window_start", F.col("rank").cast("int").alias("rank"), "word", "n")
 
@@ -49,7 +49,7 @@ def approx_top_words_query(spark: SparkSession, base: str, k: int = 20) -> DataF
     approximation tolerance; the top 20 is taken per partition and merged, so
     no single task sees the whole vocabulary.
     """
-    tokens = tables.read_table(spark, base, LINES).select(F.explode(space_tokens(F.col("value"))).alias("word"))
+    tokens = tables.read_table(spark, base, LINES, spread_out=True).select(F.explode(space_tokens(F.col("value"))).alias("word"))
     return (tokens.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
             .orderBy(F.col("n").desc(), F.col("word")).limit(k))
 

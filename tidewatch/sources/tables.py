@@ -9,9 +9,30 @@ def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
-    """Scan one table; projections and filters applied later are pushed into the scan."""
-    return spark.read.parquet(table_path(base, name))
+def read_table(spark: SparkSession, base: str, name: str, spread_out: bool = False) -> DataFrame:
+    """Scan one table; projections and filters applied later are pushed into the scan.
+
+    ``spread_out`` is for tables whose rows get CPU-heavy per-row work (decoding,
+    parsing): see :func:`spread`.
+    """
+    df = spark.read.parquet(table_path(base, name))
+    return spread(df) if spread_out else df
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Round-robin the rows over the cluster when the scan yields fewer
+    partitions than there are cores.
+
+    A large input already arrives in many splits and is returned unchanged (no
+    shuffle); a small file that Parquet cannot split would otherwise leave all
+    per-row work to a single task.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    try:
+        current = df.rdd.getNumPartitions()
+    except Exception:
+        return df
+    return df.repartition(target) if current < target else df
 
 
 def table_glob(base: str, name: str) -> str:
