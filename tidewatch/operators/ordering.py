@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewatch.operators.keyed import join_on
+from tidewatch.session import ensure_checkpoint_dir
 
 
 def global_sequence(df: DataFrame, order: list[str], out: str = "seq") -> DataFrame:
@@ -18,6 +19,7 @@ def global_sequence(df: DataFrame, order: list[str], out: str = "seq") -> DataFr
     stable if a task is retried.  The per-partition counts (one row per
     partition) are the only thing broadcast.  The result stays in sorted order.
     """
+    ensure_checkpoint_dir(df.sparkSession)
     tagged = (df.orderBy(*order)
               .withColumn("_p", F.spark_partition_id())
               .withColumn("_i", F.monotonically_increasing_id())

@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidewatch.session import ensure_checkpoint_dir
+
 BROADCAST_LIMIT = 2_000_000
 
 
@@ -27,6 +29,7 @@ def trimmed_bands(values: DataFrame, key: str, value: str, k: float = 3.0,
                   max_rounds: int = 1000) -> DataFrame:
     """One row per key with at least 2 values: key, rounds, kept, mean, std,
     lower = mean - k*std and upper = mean + k*std of the final kept set."""
+    ensure_checkpoint_dir(values.sparkSession)
     vals = values.select(key, value).checkpoint()
     state = (vals.groupBy(key).agg(*_stats(vals, key, value))
              .filter(F.col("n") >= 2).withColumn("rounds", F.lit(1)).checkpoint())

@@ -41,14 +41,24 @@ def checkpoint_root(spark: SparkSession) -> str:
     is read from the session; callers that run without one (tests, notebooks)
     must set it first.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
+        # In local mode the driver's disk is the only storage, so a fresh
+        # folder there is as shared as it gets.
+        import tempfile
+
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tidewatch-checkpoint-"))
         root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
     return root.rstrip("/")
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Resolve the checkpoint root so ``DataFrame.checkpoint`` can be used."""
+    return checkpoint_root(spark)
+
+
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A fresh, never reused folder name under the checkpoint root."""
     return f"{checkpoint_root(spark)}/tidewatch/{purpose}-{uuid.uuid4().hex}"
