@@ -114,3 +114,18 @@ def test_threshold_monitor_stream(spark, scratch):
     got = {(r.partition, r.offset): r.status for r in jobs.threshold_monitor_result(spark, out).collect()}
     assert got == expected_by_arrival(sf_dir("sf0.01"))
     assert spark.read.parquet(al).count() == len(got)
+
+
+def test_sequence_matches_stream(spark, scratch):
+    from tidewatch.plans import stations
+    from tidewatch.streaming.sequences import sequence_matches_job
+
+    folders, schema = land(spark, scratch, "station_events", "ts", reverse=False)
+    out, ck = os.path.join(scratch, "out"), os.path.join(scratch, "ck")
+    feed(spark, scratch, folders, schema, lambda s: sequence_matches_job(s, out, ck, DRAIN))
+    got = {(r.station_id, r.a_event_id, r.b_event_id, r.c_event_id, r.a_ts, r.c_ts)
+           for r in spark.read.parquet(out).collect()}
+    bound = F.col("c_ts") <= F.col("a_ts") + F.expr("INTERVAL 1 HOUR")
+    want = {(r.station_id, r.a_event_id, r.b_event_id, r.c_event_id, r.a_ts, r.c_ts)
+            for r in stations.station_sequence_alerts_query(spark, sf_dir("sf0.01")).filter(bound).collect()}
+    assert got == want and len(want) > 0

@@ -85,3 +85,12 @@ def threshold_monitor_stream_query(spark: SparkSession, base: str) -> DataFrame:
     drain(jobs.threshold_monitor_job(_source(spark, base, "metric_messages"), f"{root}/out", f"{root}/alerts",
                                      f"{root}/state", f"{root}/checkpoint", DRAIN))
     return jobs.threshold_monitor_result(spark, f"{root}/out")
+
+
+def sequence_matches_stream_query(spark: SparkSession, base: str) -> DataFrame:
+    """Humid -> large sub -> end sequences within one hour, detected as a stream."""
+    from tidewatch.streaming.sequences import OUTPUT, sequence_matches_job
+
+    root = scratch_path(spark, "sequence-stream")
+    drain(sequence_matches_job(_source(spark, base, "station_events"), f"{root}/out", f"{root}/checkpoint", DRAIN))
+    return spark.read.schema(OUTPUT).parquet(f"{root}/out")
