@@ -64,9 +64,11 @@ def previous_value(df: DataFrame, keys: list[str], order: list[str], value: str,
     w = Window.partitionBy(*keys, bucket_col).orderBy(*order)
     rows = df.withColumn("_lag", F.lag(value).over(w)).withColumn("_pos", F.row_number().over(w))
     wb = Window.partitionBy(*keys).orderBy(bucket_col)
-    lasts = (df.groupBy(*keys, bucket_col).agg(F.max_by(F.col(value), ord_struct).alias("_lastv"))
+    # Aggregating the windowed rows (already partitioned by key and bucket)
+    # lets both branches share one shuffle of the input.
+    lasts = (rows.groupBy(*keys, bucket_col).agg(F.max_by(F.col(value), ord_struct).alias("_lastv"))
              .withColumn("_carry", F.lag("_lastv").over(wb)).select(*keys, bucket_col, "_carry"))
-    return (join_on(rows, lasts, [*keys, bucket_col])
+    return (join_on(rows, lasts, [*keys, bucket_col], "left")
             .withColumn(out, F.when(F.col("_pos") == 1, F.col("_carry")).otherwise(F.col("_lag")))
             .drop("_lag", "_pos", "_carry"))
 
@@ -83,8 +85,8 @@ def next_value(df: DataFrame, keys: list[str], order: list[str], value: str,
     wd = Window.partitionBy(*keys, bucket_col).orderBy(*[F.col(c).desc() for c in order])
     rows = df.withColumn("_lead", F.lead(value).over(w)).withColumn("_rpos", F.row_number().over(wd))
     wb = Window.partitionBy(*keys).orderBy(bucket_col)
-    firsts = (df.groupBy(*keys, bucket_col).agg(F.min_by(F.col(value), ord_struct).alias("_firstv"))
+    firsts = (rows.groupBy(*keys, bucket_col).agg(F.min_by(F.col(value), ord_struct).alias("_firstv"))
               .withColumn("_carry", F.lead("_firstv").over(wb)).select(*keys, bucket_col, "_carry"))
-    return (join_on(rows, firsts, [*keys, bucket_col])
+    return (join_on(rows, firsts, [*keys, bucket_col], "left")
             .withColumn(out, F.when(F.col("_rpos") == 1, F.col("_carry")).otherwise(F.col("_lead")))
             .drop("_lead", "_rpos", "_carry"))

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewatch.operators.keyed import join_on
+from tidewatch.session import ensure_checkpoint_dir
 
 ACCURACY = 100_000
 
@@ -26,7 +27,12 @@ def target_rank(q: float, n: str = "n"):
 
 def exact_quantiles(df: DataFrame, group: list[str], value: str, qs: dict[str, float],
                     accuracy: int = ACCURACY) -> DataFrame:
-    """One row per group: ``group``, n and one column per entry of ``qs``."""
+    """One row per group: ``group``, n and one column per entry of ``qs``.
+
+    The input is scanned 1 + 2 * len(qs) times, so it is checkpointed first.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    df = df.select(*group, value).checkpoint()
     margin = 3.0 / accuracy
     probes = []
     for q in qs.values():

@@ -41,6 +41,6 @@ def session_starts(df: DataFrame, keys: list[str], ts: str, gap: int,
                .withColumn("_carry", F.when(F.col("_new"), F.col("_first")).otherwise(
                    F.lag("_end_start").over(wb)))
                .select(*keys, "_sb", "_carry"))
-    return (join_on(rows, buckets, [*keys, "_sb"])
+    return (join_on(rows, buckets, [*keys, "_sb"], "left")
             .withColumn(out, F.coalesce("_local", "_carry"))
             .drop("_sb", "_prev", "_inner", "_local", "_carry"))

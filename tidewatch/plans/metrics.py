@@ -18,7 +18,7 @@ from tidewatch.operators.quantiles import exact_quantiles
 from tidewatch.operators.sessions import session_starts
 from tidewatch.operators.trimming import trimmed_bands
 from tidewatch.plans.monitor import judged_events, metric_events, monitor_rows, threshold_updates, topic_log
-from tidewatch.session import scratch_path
+from tidewatch.session import ensure_checkpoint_dir, scratch_path
 from tidewatch.sources import topics
 
 HOUR_MS = 3_600_000
@@ -294,7 +294,12 @@ def learned_metric_baseline_query(spark: SparkSession, base: str, k: float = 3.0
     z-score and whether it falls outside the band; days with fewer than
     ``min_history`` earlier values have no baseline.
     """
-    daily = (daily_values(spark, base).groupBy("name", "day")
+    ensure_checkpoint_dir(spark)
+    ev = (_events(spark, base).filter(is_finite(F.col("value")))
+          .withColumn("day", utc_day(F.col("event_ts")))
+          .select("partition", "offset", "name", "event_ts", "day", "value")
+          .checkpoint())
+    daily = (ev.groupBy("name", "day")
              .agg(F.count(F.lit(1)).alias("n"), F.sum("value").alias("s"),
                   F.sum(F.col("value") * F.col("value")).alias("ss")))
     w = Window.partitionBy("name").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
@@ -305,9 +310,6 @@ def learned_metric_baseline_query(spark: SparkSession, base: str, k: float = 3.0
             .withColumn("spread", F.sqrt(F.greatest(F.lit(0.0),
                                                     F.col("hss") / F.col("hn") - F.col("expected") ** 2)))
             .select("name", "day", "expected", "spread"))
-    ev = (_events(spark, base).filter(is_finite(F.col("value")))
-          .withColumn("day", utc_day(F.col("event_ts")))
-          .select("partition", "offset", "name", "event_ts", "day", "value"))
     z = F.when(F.col("spread") > 0, (F.col("value") - F.col("expected")) / F.col("spread"))
     return (join_on(ev, hist, ["name", "day"], "left")
             .select("partition", "offset", "name", "event_ts", "value", "expected",

@@ -13,6 +13,7 @@ from tidewatch.functions import avro
 from tidewatch.functions.numeric import nan_to_null
 from tidewatch.operators import messages as msg
 from tidewatch.operators import thresholds as th
+from tidewatch.session import ensure_checkpoint_dir
 from tidewatch.sources import tables, topics
 
 LOG_TABLE = "metric_messages"
@@ -44,9 +45,12 @@ def judged_events(log: DataFrame, bucket_ms: int = 3_600_000) -> DataFrame:
     Columns: partition, offset, event_id, name, event_ts, value, lower, upper,
     status (NaN kept in value and bounds).
     """
+    # Decoded rows are written once to the checkpoint folder: the as-of join
+    # reads each side twice, and decoding is the costliest step per message.
+    ensure_checkpoint_dir(log.sparkSession)
     events = metric_events(log).select("partition", "offset", F.col("id").alias("event_id"),
-                                           "name", "event_ts", "value")
-    bounds = th.valid_bounds(threshold_updates(log))
+                                       "name", "event_ts", "value").checkpoint()
+    bounds = th.valid_bounds(threshold_updates(log)).checkpoint()
     return th.judge(th.with_latest_bounds(events, bounds, bucket_ms=bucket_ms))
 
 

@@ -51,7 +51,7 @@ def match_sequence(events: DataFrame, key: str = "station_id", ts: str = "ts", t
              .withColumn("_after", F.last("_fe", ignorenulls=True).over(
                  wb.rowsBetween(Window.unboundedPreceding, -1)))
              .select(key, "_b", "_after"))
-    rows = (join_on(rows, seeds, [key, "_b"])
+    rows = (join_on(rows, seeds, [key, "_b"], "left")
             .withColumn("_end_after", F.coalesce("_end_in", "_after"))
             .withColumn("_me", F.struct(F.col(tiebreak).alias("id"), F.col("kind"), F.col("volume"),
                                         F.col("_end_after").alias("end"))))
