@@ -224,7 +224,8 @@ def test_derived_thresholds_and_shift(spark, case):
             assert r.shift is None
 
 
-def test_robust_bounds(spark, case):
+@pytest.mark.parametrize("local_limit", [None, 0])
+def test_robust_bounds(spark, case, local_limit):
     base, evs = case
     by = defaultdict(list)
     for e in evs:
@@ -245,7 +246,12 @@ def test_robust_bounds(spark, case):
                 break
             kept = nk
         want[n] = (rounds, len(kept), m, s)
-    got = {r.name: r for r in metrics.robust_bounds_by_trimming_query(spark, base).collect()}
+    if local_limit is None:
+        result = metrics.robust_bounds_by_trimming_query(spark, base)
+    else:
+        from tidewatch.operators.trimming import trimmed_bands
+        result = trimmed_bands(metrics._finite_values(spark, base), "name", "value", local_limit=local_limit)
+    got = {r.name: r for r in result.collect()}
     assert set(got) == set(want)
     for n, (rounds, kept, m, s) in want.items():
         r = got[n]
