@@ -5,6 +5,8 @@ from collections import Counter, defaultdict
 from datetime import datetime, timezone
 
 import pytest
+from decimal import Decimal
+from pyspark.sql import functions as F
 
 from tidewatch.plans import metrics
 from tests.conftest import sf_dir
@@ -198,6 +200,21 @@ def _daily(evs):
     return d
 
 
+def test_exact_quantiles_bracketed_path(spark, case):
+    from tidewatch.operators.quantiles import exact_quantiles
+    base, evs = case
+    daily = _daily(evs)
+    qs = {"p01": 0.01, "p50": 0.5, "p99": 0.99}
+    got = {(r.name, r.day): (r.n, r.p01, r.p50, r.p99) for r in exact_quantiles(
+        metrics._finite_values(spark, base).withColumn("day", F.floor(F.col("event_ts") / 86_400_000)),
+        ["name", "day"], "value", qs, local_limit=0).collect()}
+    want = {}
+    for key, vals in daily.items():
+        s = sorted(vals)
+        want[key] = (len(s),) + tuple(s[max(1, math.ceil(Decimal(str(q)) * len(s))) - 1] for q in qs.values())
+    assert got == want
+
+
 def test_derived_thresholds_and_shift(spark, case):
     base, evs = case
     daily = _daily(evs)

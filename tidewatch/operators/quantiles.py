@@ -18,6 +18,7 @@ from tidewatch.operators.keyed import join_on
 from tidewatch.session import ensure_checkpoint_dir
 
 ACCURACY = 100_000
+LOCAL_LIMIT = 1_000_000
 
 
 def target_rank(q: float, n: str = "n"):
@@ -26,13 +27,28 @@ def target_rank(q: float, n: str = "n"):
 
 
 def exact_quantiles(df: DataFrame, group: list[str], value: str, qs: dict[str, float],
-                    accuracy: int = ACCURACY) -> DataFrame:
+                    accuracy: int = ACCURACY, local_limit: int = LOCAL_LIMIT) -> DataFrame:
     """One row per group: ``group``, n and one column per entry of ``qs``.
 
-    The input is scanned 1 + 2 * len(qs) times, so it is checkpointed first.
+    Groups of at most ``local_limit`` values are ranked directly (one window
+    over the group); larger groups go through the bracketing passes.  The
+    input is read several times, so it is checkpointed first.
     """
     ensure_checkpoint_dir(df.sparkSession)
     df = df.select(*group, value).checkpoint()
+    sizes = df.groupBy(*group).agg(F.count(F.lit(1)).alias("n"))
+    small = sizes.filter(F.col("n") <= local_limit)
+    ranked = (join_on(df, small, group)
+              .withColumn("_rank", F.row_number().over(Window.partitionBy(*group).orderBy(value))))
+    picks = [F.max(F.when(F.col("_rank") == target_rank(q), F.col(value))).alias(name) for name, q in qs.items()]
+    direct = ranked.groupBy(*group, "n").agg(*picks)
+    large = sizes.filter(F.col("n") > local_limit).select(*group)
+    if large.isEmpty():
+        return direct
+    return direct.unionByName(_bracketed(join_on(df, large, group), group, value, qs, accuracy))
+
+
+def _bracketed(df: DataFrame, group: list[str], value: str, qs: dict[str, float], accuracy: int) -> DataFrame:
     margin = 3.0 / accuracy
     probes = []
     for q in qs.values():
