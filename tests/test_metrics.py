@@ -274,3 +274,26 @@ def test_robust_bounds(spark, case, local_limit):
         r = got[n]
         assert (r.rounds, r.kept) == (rounds, kept)
         assert math.isclose(r.mean, m, rel_tol=1e-9) and math.isclose(r.std, s, rel_tol=1e-6, abs_tol=1e-9)
+
+
+def test_merged_tables(spark, case):
+    base, _ = case
+    mon = expected_monitor(base)
+    got = {(r.partition, r.offset): (r.event_id, r.name, r.event_ts, r.value, r.lower_bound, r.upper_bound, r.status)
+           for r in metrics.merge_alerts_table_query(spark, base).collect()}
+    assert got == mon
+
+    from tests.envelopes import load_messages
+    latest = {}
+    for r in load_messages(f"{base}/metric_messages.parquet"):
+        reason, sid, id_, name, ts, data = r["decoded"]
+        if reason is None and sid == 12 and r["topic"] == "metric.thresholds":
+            lo, hi = parse_number(data.get("LOWER_BOUND")), parse_number(data.get("UPPER_BOUND"))
+            if lo is not None and hi is not None and (name not in latest or (ts, id_) > latest[name][:2]):
+                latest[name] = (ts, id_, lo, hi)
+    got = {r.name: (r.updated_ts, r.update_id, r.lower, r.upper) for r in metrics.upsert_current_bounds_query(spark, base).collect()}
+    assert set(got) == set(latest)
+    for n, (ts, id_, lo, hi) in latest.items():
+        g = got[n]
+        assert g[:2] == (ts, id_)
+        assert (g[2] == lo or (math.isnan(g[2]) and math.isnan(lo))) and (g[3] == hi or (math.isnan(g[3]) and math.isnan(hi)))

@@ -12,7 +12,7 @@ from tidewatch.functions.times import MS_PER_DAY, day_start_ms, ms_to_ts, utc_da
 from tidewatch.operators import messages as msg
 from tidewatch.operators import thresholds as th
 from tidewatch.operators.keyed import join_on
-from tidewatch.operators.merge import fold_batches, keep_latest
+from tidewatch.operators.merge import fold_batches, keep_latest, replace_by_key
 from tidewatch.operators.ordering import global_sequence, next_value, previous_value
 from tidewatch.operators.quantiles import exact_quantiles
 from tidewatch.operators.sessions import session_starts
@@ -218,8 +218,8 @@ def upsert_current_bounds_query(spark: SparkSession, base: str) -> DataFrame:
 
 
 def merge_alert_rows(stored: DataFrame | None, run: DataFrame) -> DataFrame:
-    """Merge one monitor run into the alerts table; a later run replaces a row."""
-    return keep_latest(stored, run, ["partition", "offset"], ["_run"]).drop("_run")
+    """Merge one monitor run into the alerts table; a row of a later run replaces the stored one."""
+    return replace_by_key(stored, run, ["partition", "offset"])
 
 
 def merge_alerts_table_query(spark: SparkSession, base: str, runs: int = 3) -> DataFrame:
@@ -229,17 +229,12 @@ def merge_alerts_table_query(spark: SparkSession, base: str, runs: int = 3) -> D
     monitor restarted from an old checkpoint re-reads), the last run being a
     full rerun; every run reads the threshold topic from its earliest offset.
     """
-    rows = monitor_rows(judged_events(topic_log(spark, base)))
+    ensure_checkpoint_dir(spark)
+    rows = monitor_rows(judged_events(topic_log(spark, base))).checkpoint()
     top = rows.groupBy("partition").agg(F.max("offset").alias("_top"))
     rows = join_on(rows, top, ["partition"])
-    batches = [rows.filter(F.col("offset") <= F.col("_top") * (i + 1) / runs)
-               .drop("_top").withColumn("_run", F.lit(i)) for i in range(runs)]
-
-    def merge(stored, run):
-        merged = keep_latest(None if stored is None else stored.withColumn("_run", F.lit(-1)),
-                             run, ["partition", "offset"], ["_run"])
-        return merged.drop("_run")
-    return fold_batches(spark, scratch_path(spark, "alerts"), batches, merge)
+    batches = [rows.filter(F.col("offset") <= F.col("_top") * (i + 1) / runs).drop("_top") for i in range(runs)]
+    return fold_batches(spark, scratch_path(spark, "alerts"), batches, merge_alert_rows)
 
 
 # ------------------------------------------------------- learned bounds
