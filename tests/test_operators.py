@@ -92,3 +92,24 @@ def test_top_k_and_sequence(spark, rows):
     seq = {r.rid: r.seq for r in global_sequence(df.repartition(3), ["n", "w", "rid"]).collect()}
     order = sorted(range(len(rows)), key=lambda i: (rows[i][1], rows[i][2], i))
     assert seq == {i: p + 1 for p, i in enumerate(order)}
+
+
+# Kind strings in time order and the expected matches (1-based positions).
+SEQUENCE_CASES = [
+    ("ABC", [(1, 2, 3)]), ("AXBC", []), ("ABXC", [(1, 2, 4)]), ("ABCC", [(1, 2, 3)]),
+    ("AABC", [(2, 3, 4)]), ("ABABC", [(1, 2, 5), (3, 4, 5)]), ("AB", []),
+]
+
+
+def test_match_sequence_fixture_cases(spark):
+    from tidewatch.operators.patterns import match_sequence
+    rows = []
+    for n, (kinds, _) in enumerate(SEQUENCE_CASES):
+        for i, k in enumerate(kinds):
+            rows.append((f"key{n}", n * 100 + i + 1, i * 1_000_000, k))
+    df = spark.createDataFrame(rows, "key string, id long, ts long, kind string")
+    got = {(r.key, r.a_id, r.b_id, r.c_id) for r in match_sequence(
+        df, "key", "ts", "id", F.col("kind") == "A", F.col("kind") == "B", F.col("kind") == "C", bucket=2_000_000).collect()}
+    want = {(f"key{n}", n * 100 + a, n * 100 + b, n * 100 + c)
+            for n, (_, ms) in enumerate(SEQUENCE_CASES) for a, b, c in ms}
+    assert got == want

@@ -46,3 +46,23 @@ def decodable(decoded: DataFrame, kind: str | None = None, topic: str | None = N
 
 def undecodable(decoded: DataFrame) -> DataFrame:
     return decoded.filter(F.col("reason").isNotNull())
+
+
+def to_json_messages(df: DataFrame, key: str | None = None, options: dict | None = None) -> DataFrame:
+    """One JSON message per row (all columns), nulls written as null; a null
+    record gives a null value.  Returns (key, value) ready for a topic sink."""
+    opts = {"ignoreNullFields": "false", **(options or {})}
+    k = F.col(key).cast("binary") if key else F.lit(None).cast("binary")
+    return df.select(k.alias("key"), F.to_json(F.struct(*df.columns), opts).cast("binary").alias("value"))
+
+
+def from_json_messages(messages: DataFrame, schema, value: str = "value", options: dict | None = None) -> DataFrame:
+    """JSON message values -> typed rows with ``schema``; a null value gives a null record."""
+    return messages.select(F.from_json(F.col(value).cast("string"), schema, options or {}).alias("_r")).select("_r.*")
+
+
+def to_avro_messages(envelopes: DataFrame, schema_id: int, key: str | None = None) -> DataFrame:
+    """Envelope rows (id, name, timestamp, data) -> framed Avro (key, value)."""
+    k = F.encode(F.col(key), "UTF-8") if key else F.lit(None).cast("binary")
+    value = avro.encode_envelope(schema_id, F.col("id"), F.col("name"), F.col("timestamp"), F.col("data"))
+    return envelopes.select(k.alias("key"), value.alias("value"))

@@ -78,3 +78,12 @@ def alert_data(status: Column) -> Column:
     """{STATUS: status} for a breach, the empty map otherwise."""
     return F.when(status.isNotNull(), F.create_map(F.lit(STATUS_KEY), status)).otherwise(
         F.create_map().cast("map<string,string>"))
+
+
+def to_alerts(judged: DataFrame, breaches_only: bool = False, id_cols: tuple[str, ...] = ("partition", "offset"),
+              ts: str = "event_ts") -> DataFrame:
+    """One alert envelope per judged event (id, name, timestamp, data): a stable
+    id, the event's name and time, and {STATUS} for a breach or an empty map."""
+    rows = judged.filter(F.col("status").isNotNull()) if breaches_only else judged
+    return rows.select(alert_id(*id_cols).alias("id"), "name", F.col(ts).alias("timestamp"),
+                       alert_data(F.col("status")).alias("data"))

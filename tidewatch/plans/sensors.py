@@ -6,8 +6,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewatch.functions.times import ms_to_ts, utc_day
+from tidewatch.functions.times import utc_day
 from tidewatch.operators.merge import fold_batches
+from tidewatch.operators.windows import windowed_hits
 from tidewatch.operators.sessions import session_starts
 from tidewatch.session import scratch_path
 from tidewatch.sources import tables
@@ -30,19 +31,6 @@ def hot_readings_query(spark: SparkSession, base: str) -> DataFrame:
     return readings(spark, base).filter(is_hot(F.col("temp"))).select("device_id", "temp", "timestamp")
 
 
-def windowed_hits(df: DataFrame, key: str, cond: Column, ts_ms: str, size: str) -> DataFrame:
-    """Per key and tumbling window: number of rows meeting ``cond`` and the earliest of them.
-
-    Windows without a matching row are absent.  On a batch table the condition
-    is applied before the shuffle; partial aggregation keeps a hot key cheap.
-    """
-    return (df.filter(cond)
-            .groupBy(key, F.window(ms_to_ts(F.col(ts_ms)), size).alias("w"))
-            .agg(F.min(ts_ms).alias("first_ts"), F.count(F.lit(1)).alias("n"))
-            .select(key, F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                    "first_ts", "n"))
-
-
 def device_minute_hot_counts_query(spark: SparkSession, base: str) -> DataFrame:
     """Per device and minute: number of hot readings and the time of the first."""
     return windowed_hits(readings(spark, base), "device_id", is_hot(F.col("temp")), "timestamp", "1 minute")

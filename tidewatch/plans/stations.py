@@ -3,15 +3,13 @@ later an end event, per station."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewatch.operators.keyed import join_on
-from tidewatch.operators.ordering import next_value
+from tidewatch.operators.patterns import match_alerts, match_sequence
 from tidewatch.sources import tables
 
 EVENTS = "station_events"
-HOUR_US = 3_600_000_000
 
 
 def is_humid(df_col: str = "humidity", above: float = 80.0) -> Column:
@@ -23,58 +21,17 @@ def is_large_sub(kind: Column, volume: Column, at_least: float = 10.0) -> Column
     return (kind == "sub") & ~F.isnan(volume) & (volume >= F.lit(at_least))
 
 
-def match_sequence(events: DataFrame, key: str = "station_id", ts: str = "ts", tiebreak: str = "event_id",
-                   bucket_us: int = HOUR_US) -> DataFrame:
-    """Matches of A (humid), next B (immediately following, large sub) and C (the
-    first later row named exactly 'end'), with no time limit.
-
-    Rows are ordered per key by (ts, tiebreak).  "First end after a row" is a
-    running value over the key's rows in descending order, computed inside
-    (key, hour bucket) groups and carried across buckets through a table with
-    one row per (key, bucket), so a hot station is spread over its buckets.
-    Returns key, a_*, b_*, c_* event ids and a_ts, c_ts.
-    """
-    me = F.struct(F.col(tiebreak).alias("id"), F.col(ts).alias("ts"))
-    rows = (events.select(key, ts, tiebreak, "kind", "humidity", "volume", "name")
-            .withColumn("_b", F.floor(F.unix_micros(F.col(ts)) / F.lit(bucket_us)))
-            .withColumn("_is_end", F.coalesce(F.col("name") == "end", F.lit(False))))
-    desc = Window.partitionBy(key, "_b").orderBy(F.col(ts).desc(), F.col(tiebreak).desc())
-    rows = rows.withColumn("_end_in", F.last(F.when(F.col("_is_end"), me), ignorenulls=True).over(
-        desc.rowsBetween(Window.unboundedPreceding, -1)))
-    order_struct = F.struct(F.col(ts), F.col(tiebreak))
-    wb = Window.partitionBy(key).orderBy(F.col("_b").desc())
-    # Rows with no end after them in their bucket take the first end of the
-    # nearest later bucket that has one.
-    all_b = rows.select(key, "_b").distinct()
-    first_end = (rows.filter("_is_end").groupBy(key, "_b").agg(F.min_by(me, order_struct).alias("_fe")))
-    seeds = (all_b.join(first_end, [key, "_b"], "left")
-             .withColumn("_after", F.last("_fe", ignorenulls=True).over(
-                 wb.rowsBetween(Window.unboundedPreceding, -1)))
-             .select(key, "_b", "_after"))
-    rows = (join_on(rows, seeds, [key, "_b"], "left")
-            .withColumn("_end_after", F.coalesce("_end_in", "_after"))
-            .withColumn("_me", F.struct(F.col(tiebreak).alias("id"), F.col("kind"), F.col("volume"),
-                                        F.col("_end_after").alias("end"))))
-    nxt = next_value(rows, [key], [ts, tiebreak], "_me", "_b", "_next")
-    b = F.col("_next")
-    hit = is_humid() & b.isNotNull() & is_large_sub(b["kind"], b["volume"]) & b["end"].isNotNull()
-    return nxt.filter(hit).select(
-        key, F.col(tiebreak).alias("a_event_id"), b["id"].alias("b_event_id"),
-        b["end"]["id"].alias("c_event_id"), F.col(ts).alias("a_ts"), b["end"]["ts"].alias("c_ts"))
-
-
-def match_alerts(matches: DataFrame, key: str = "station_id") -> DataFrame:
-    """One alert text per completed sequence."""
-    msg = F.format_string("station %s: humid event %d, then large sub event %d, then end event %d",
-                          F.col(key), F.col("a_event_id"), F.col("b_event_id"), F.col("c_event_id"))
-    return matches.withColumn("message", msg)
+ALERT_TEXT = "station %s: humid event %d, then large sub event %d, then end event %d"
 
 
 def station_sequence_alerts_query(spark: SparkSession, base: str) -> DataFrame:
     """Alert once per humid -> large sub -> end sequence of each station."""
     ev = tables.read_table(spark, base, EVENTS)
-    return match_alerts(match_sequence(ev)).select(
-        "station_id", "a_event_id", "b_event_id", "c_event_id", "a_ts", "c_ts", "message")
+    matches = match_sequence(ev, "station_id", "ts", "event_id", a=is_humid(),
+                             b=is_large_sub(F.col("kind"), F.col("volume")), c=F.col("name") == "end")
+    return match_alerts(matches, ALERT_TEXT, "station_id").select(
+        "station_id", F.col("a_id").alias("a_event_id"), F.col("b_id").alias("b_event_id"),
+        F.col("c_id").alias("c_event_id"), "a_ts", "c_ts", "message")
 
 
 # Expected results in DuckDB SQL (used by the tests).  DuckDB does not treat every

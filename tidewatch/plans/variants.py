@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewatch.operators.windows import windowed_mean
 from tidewatch.sources import tables
 
 OBSERVATIONS = "variant_observations"
@@ -15,15 +16,6 @@ def usable(measure: Column) -> Column:
     return measure.isNotNull() & ~F.isnan(measure)
 
 
-def windowed_mean(df: DataFrame, key: str, value: str, ts: str, size: str = "1 second") -> DataFrame:
-    """Tumbling count, sum and mean of ``value`` per key; unusable values are skipped."""
-    return (df.filter(usable(F.col(value)))
-            .groupBy(key, F.window(ts, size).alias("w"))
-            .agg(F.count(F.lit(1)).alias("count"), F.sum(value).alias("sum"))
-            .select(key, F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                    "count", "sum", (F.col("sum") / F.col("count")).alias("mean")))
-
-
 def variant_average_query(spark: SparkSession, base: str) -> DataFrame:
     """Count, sum and mean of cev per variant per one-second window."""
     return windowed_mean(tables.read_table(spark, base, OBSERVATIONS), "variant", "cev", "ts", "1 second")
