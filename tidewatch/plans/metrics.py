@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewatch.functions import avro
-from tidewatch.functions.numeric import is_finite, nan_to_null, parse_number, trimmed
-from tidewatch.functions.times import MS_PER_DAY, day_start_ms, ms_to_ts, utc_day
+from tidewatch.functions.numeric import is_finite, parse_number, trimmed
+from tidewatch.functions.times import day_start_ms, ms_to_ts, utc_day
 from tidewatch.operators import messages as msg
 from tidewatch.operators import thresholds as th
 from tidewatch.operators.keyed import join_on
