@@ -138,8 +138,9 @@ def test_process_fixture_rows(spark):
     assert rows[5].error is not None
 
 
-def test_vehicle_climate_weather(spark):
-    base = sf_dir("sf0.01")
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_vehicle_climate_weather(spark, scale):
+    base = sf_dir(scale)
     # vehicles
     lines = rows_of(base, "vehicle_sale_lines")
     first = {}
