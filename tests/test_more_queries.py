@@ -195,3 +195,43 @@ def test_replayed_monitor(spark, base):
                 st = "ABOVE_THRESHOLD"
         g = got[k]
         assert g.status == st and g.event_ts == e.timestamp
+
+
+def test_learned_baseline_and_agreement(spark, base):
+    from tests.test_monitor import expected_monitor
+    evs = [e for e in events(base) if finite(e["value"])]
+    daily = defaultdict(list)
+    for e in evs:
+        daily[(e["name"], e["ts"] // 86_400_000)].append(e["value"])
+    flags = {}
+    for e in evs:
+        day = e["ts"] // 86_400_000
+        hist = [v for (n, d), vals in daily.items() if n == e["name"] and d < day for v in vals]
+        if len(hist) < 30:
+            flags[(e["partition"], e["offset"])] = None
+            continue
+        m = sum(hist) / len(hist)
+        spread = math.sqrt(max(0.0, sum(v * v for v in hist) / len(hist) - m * m))
+        flags[(e["partition"], e["offset"])] = (abs((e["value"] - m) / spread) > 3) if spread > 0 else e["value"] != m
+    got = {(r.partition, r.offset): r.anomalous for r in metrics.learned_metric_baseline_query(spark, base).collect()}
+    assert set(got) == set(flags)
+    mismatched = [k for k in flags if got[k] != flags[k]]
+    assert len(mismatched) <= max(1, len(flags) // 1000)
+    mon = expected_monitor(base)
+    in_force = {(r.partition, r.offset): r.lower is not None
+                for r in monitor.events_with_latest_bounds_query(spark, base).collect()}
+    agg = defaultdict(Counter)
+    for k, b in got.items():
+        eid, name, ts, v, lo, hi, st = mon[k]
+        if b is None or v is None or not math.isfinite(v) or not in_force[k]:
+            continue
+        a = agg[name]
+        a["events"] += 1
+        a["t"] += st is not None
+        a["b"] += b
+        a["both"] += (st is not None) and b
+    rows = {r.name: r for r in metrics.baseline_threshold_agreement_query(spark, base).collect()}
+    assert set(rows) == set(agg)
+    for n, a in agg.items():
+        r = rows[n]
+        assert (r.events, r.threshold_breaches, r.baseline_anomalies, r.both) == (a["events"], a["t"], a["b"], a["both"])

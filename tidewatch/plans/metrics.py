@@ -313,3 +313,25 @@ def learned_metric_baseline_query(spark: SparkSession, base: str, k: float = 3.0
                     z.alias("z"),
                     F.when(F.col("expected").isNotNull(), F.coalesce(F.abs(z) > k, F.col("value") != F.col("expected")))
                     .alias("anomalous")))
+
+
+def baseline_threshold_agreement_query(spark: SparkSession, base: str) -> DataFrame:
+    """How the learned baseline and the published thresholds agree, per metric.
+
+    Over events that both judge (a finite value, bounds in force and a learned
+    baseline for the day): events, threshold breaches, baseline anomalies, and
+    how many were flagged by both, by the thresholds only and by the baseline
+    only.  Both inputs are keyed by (partition, offset), so the comparison is
+    one equi-join.
+    """
+    judged = (judged_events(topic_log(spark, base))
+              .filter(is_finite(F.col("value")) & F.col("lower").isNotNull())
+              .select("partition", "offset", "name", F.col("status").isNotNull().alias("_t")))
+    learned = (learned_metric_baseline_query(spark, base).filter(F.col("anomalous").isNotNull())
+               .select("partition", "offset", F.col("anomalous").alias("_b")))
+    both = join_on(judged, learned, ["partition", "offset"])
+    t, b = F.col("_t"), F.col("_b")
+    return both.groupBy("name").agg(
+        F.count(F.lit(1)).alias("events"), F.count_if(t).alias("threshold_breaches"),
+        F.count_if(b).alias("baseline_anomalies"), F.count_if(t & b).alias("both"),
+        F.count_if(t & ~b).alias("threshold_only"), F.count_if(~t & b).alias("baseline_only"))
