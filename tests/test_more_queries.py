@@ -216,7 +216,7 @@ def test_learned_baseline_and_agreement(spark, base):
     got = {(r.partition, r.offset): r.anomalous for r in metrics.learned_metric_baseline_query(spark, base).collect()}
     assert set(got) == set(flags)
     mismatched = [k for k in flags if got[k] != flags[k]]
-    assert len(mismatched) <= max(1, len(flags) // 1000)
+    assert not mismatched
     mon = expected_monitor(base)
     in_force = {(r.partition, r.offset): r.lower is not None
                 for r in monitor.events_with_latest_bounds_query(spark, base).collect()}
