@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewatch.functions.times import utc_day
-from tidewatch.operators.merge import fold_batches
+from tidewatch.operators.merge import fold_batches, stage_batches
 from tidewatch.operators.windows import windowed_hits
 from tidewatch.operators.sessions import session_starts
 from tidewatch.session import scratch_path
@@ -80,10 +80,10 @@ def merge_latest_readings(stored: DataFrame | None, batch: DataFrame) -> DataFra
 def device_latest_reading_query(spark: SparkSession, base: str) -> DataFrame:
     """Latest reading and reading count per device, merged one day of readings at a time
     (newest day first, so merges also meet older data)."""
-    r = readings(spark, base).withColumn("_day", utc_day(F.col("timestamp")))
-    days = sorted((row[0] for row in r.select("_day").distinct().collect()), reverse=True)
-    batches = [r.filter(F.col("_day") == d).drop("_day") for d in days]
-    return fold_batches(spark, scratch_path(spark, "latest-reading"), batches, merge_latest_readings)
+    root = scratch_path(spark, "latest-reading")
+    r = readings(spark, base).withColumn("day", utc_day(F.col("timestamp")))
+    batches = stage_batches(spark, r, "day", f"{root}/batches", newest_first=True)
+    return fold_batches(spark, f"{root}/table", batches, merge_latest_readings)
 
 
 # Expected results in DuckDB SQL (used by the tests).  DuckDB does not treat every
