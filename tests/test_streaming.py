@@ -129,3 +129,43 @@ def test_sequence_matches_stream(spark, scratch):
     want = {(r.station_id, r.a_event_id, r.b_event_id, r.c_event_id, r.a_ts, r.c_ts)
             for r in stations.station_sequence_alerts_query(spark, sf_dir("sf0.01")).filter(bound).collect()}
     assert got == want and len(want) > 0
+
+
+def _land_by_file(spark, scratch, table):
+    df = spark.read.parquet(os.path.join(sf_dir("sf0.01"), f"{table}.parquet"))
+    files = sorted(r[0] for r in df.select("file").distinct().collect())
+    folders = []
+    for i in range(3):
+        path = os.path.join(scratch, "staged", f"part-{i}")
+        df.filter(F.col("file").isin(files[i::3])).coalesce(1).write.parquet(path)
+        folders.append(path)
+    return folders, df.schema
+
+
+def test_telemetry_and_metric_csv_streams(spark, scratch):
+    from tidewatch.plans import replay
+    base = sf_dir("sf0.01")
+    folders, schema = _land_by_file(spark, os.path.join(scratch, "t"), "process_lines")
+    out, topic, q, ck = (os.path.join(scratch, "t", x) for x in ("out", "topic", "q", "ck"))
+    feed(spark, os.path.join(scratch, "t"), folders, schema,
+         lambda s: jobs.telemetry_ingest_job(s, out, topic, q, ck, DRAIN))
+    got = normalized(tuple(r) for r in spark.read.parquet(out).drop("batch").collect())
+    assert got == normalized(tuple(r) for r in ingest.ingest_process_samples_query(spark, base).collect())
+    accepted = ingest.ingest_process_samples_query(spark, base).filter("error is null").count()
+    assert spark.read.parquet(topic).count() == accepted
+
+    folders, schema = _land_by_file(spark, os.path.join(scratch, "m"), "metric_csv_lines")
+    out, topic, q, ck = (os.path.join(scratch, "m", x) for x in ("out", "topic", "q", "ck"))
+    feed(spark, os.path.join(scratch, "m"), folders, schema, lambda s: jobs.metric_csv_job(s, out, topic, q, ck, DRAIN))
+    got = {(r.file, r.line_no): (r.name, r.data) for r in spark.read.parquet(out).collect()}
+    want = {(r.file, r.line_no): (r.name, r.data) for r in replay.metric_csv_publish_query(spark, base).collect()}
+    assert got == want
+    assert spark.read.parquet(q).count() == replay.metric_csv_rejects_query(spark, base).count()
+
+
+def test_arrival_time_word_count_keeps_totals(spark, scratch):
+    from tidewatch.streaming import runs
+    base = sf_dir("sf0.01")
+    got = {r.word: r.n for r in runs.arrival_time_word_count_query(spark, base).groupBy("word").agg(F.sum("n").alias("n")).collect()}
+    want = {r.word: r.n for r in text.windowed_word_count_query(spark, base).groupBy("word").agg(F.sum("n").alias("n")).collect()}
+    assert got == want
