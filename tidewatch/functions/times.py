@@ -8,14 +8,20 @@ from pyspark.sql import functions as F
 MS_PER_DAY = 86_400_000
 
 
+# Largest epoch-millisecond magnitude whose microseconds fit in a long.
+_MAX_MS = (1 << 63) // 1000 - 1
+
+
 def ms_to_ts(ms: Column) -> Column:
-    """Epoch milliseconds -> timestamp (an instant)."""
-    return F.timestamp_millis(ms)
+    """Epoch milliseconds -> timestamp (an instant); null when out of range
+    instead of failing the whole job on one damaged value."""
+    return F.when(ms.between(-_MAX_MS, _MAX_MS), F.timestamp_millis(ms))
 
 
 def utc_day(ms: Column) -> Column:
-    """UTC calendar day of an epoch-millisecond instant."""
-    return F.date_from_unix_date(F.floor(ms / F.lit(MS_PER_DAY)).cast("int"))
+    """UTC calendar day of an epoch-millisecond instant (null when out of range)."""
+    days = F.floor(ms / F.lit(MS_PER_DAY))
+    return F.when(days.between(-2_000_000, 2_000_000), F.date_from_unix_date(days.cast("int")))
 
 
 def day_start_ms(day: Column) -> Column:

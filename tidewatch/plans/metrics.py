@@ -161,7 +161,7 @@ def dedupe_metric_events_query(spark: SparkSession, base: str) -> DataFrame:
 
 def late_metric_events_query(spark: SparkSession, base: str, lateness_ms: int = 60_000) -> DataFrame:
     """Metric events that reached the topic more than ``lateness_ms`` after their envelope time."""
-    ev = _events(spark, base).withColumn("lag_ms", F.unix_millis("broker_ts") - F.col("event_ts"))
+    ev = _events(spark, base).withColumn("lag_ms", F.try_subtract(F.unix_millis("broker_ts"), F.col("event_ts")))
     return (ev.filter(F.col("lag_ms") > lateness_ms)
             .select("partition", "offset", "name", "event_ts", "broker_ts", "lag_ms"))
 
