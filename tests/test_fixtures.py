@@ -78,3 +78,22 @@ def test_read_csv_without_quoting(spark, scratch):
     rows = files.read_csv(spark, path, "manufacturer string, model string, price double", quote=None).collect()
     assert [tuple(r) for r in rows] == [("Acme", '"Swift', 16.9)]
     assert not math.isnan(rows[0].price)
+
+
+def test_parser_options(spark):
+    import pytest as _pytest
+    from tidewatch.plans import ingest, replay
+    # Lines made up for the test.
+    lines = spark.createDataFrame([("c/s.csv", 1, "2017-01-01,15.5,85.0,2.5,1015.0"), ("c/s.csv", 2, "2017-01-02,NA,1,1,1")],
+                                  "file string, line_no int, value string")
+    utc = {r.line_no: r.date for r in ingest.parse_daily_climate(lines).collect()}
+    ny = {r.line_no: r.date for r in ingest.parse_daily_climate(lines, zone="America/New_York").collect()}
+    assert utc[1] == 1483228800000 and ny[1] == 1483228800000 + 5 * 3600 * 1000 and utc[2] is None
+    with _pytest.raises(Exception):
+        ingest.parse_daily_climate(lines, strict=True).collect()
+    proc = spark.createDataFrame([("h/a.csv", 1, "2024-01-15 12:00:00,42,app,20,0,1.5g,2048,512,S,12.5,0.5,java")],
+                                 "file string, line_no int, value string")
+    assert ingest.parse_process_samples(proc, g_factor=1027).first().virtual == 1540
+    timed = spark.createDataFrame([("r/b.csv", 1, "b,latency,2024-01-01T00:00:01.500,41")], "file string, line_no int, value string")
+    assert replay.classify_timed_lines(timed).first().timestamp == 1704067201500
+    assert replay.classify_timed_lines(timed, zone="Europe/Berlin").first().timestamp == 1704067201500 - 3600 * 1000

@@ -112,13 +112,14 @@ class FieldSpec:
 
 
 def typed_record(df: DataFrame, arr: Column, specs: list[FieldSpec], max_fields: int | None = None,
-                 keep: list[str] | None = None) -> DataFrame:
+                 keep: list[str] | None = None, strict: bool = False) -> DataFrame:
     """``keep`` columns, typed columns for ``specs`` over the split line ``arr``,
     and ``error``.
 
     A line with more than ``max_fields`` fields, a required field that is
     missing or empty, or a cell that does not parse is rejected, and then all
-    its typed fields are null.  The work is staged in separate projections so
+    its typed fields are null; with ``strict`` the job fails on the first
+    rejected line instead.  The work is staged in separate projections so
     that each cell is split and parsed once.
     """
     max_fields = max_fields or len(specs)
@@ -126,6 +127,8 @@ def typed_record(df: DataFrame, arr: Column, specs: list[FieldSpec], max_fields:
     values = [spec.parse(field(F.col("_arr"), i))[0].alias(f"_v{i}") for i, spec in enumerate(specs)]
     error = F.coalesce(F.when(F.size("_arr") > max_fields, F.lit(f"more than {max_fields} fields")),
                        *[F.col(f"_e{i}") for i in range(len(specs))])
+    if strict:
+        error = F.when(error.isNotNull(), F.raise_error(F.concat(F.lit("rejected line: "), error)))
     return (df.select(*keep, arr.alias("_arr"))
             .select(*keep, "_arr", *values)
             .select(*keep, "_arr", *[f"_v{i}" for i in range(len(specs))], *_flags_over_values(specs))

@@ -63,14 +63,17 @@ def monitor_rows(judged: DataFrame) -> DataFrame:
                          nan_to_null(F.col("upper")).alias("upper_bound"), "status")
 
 
-def alert_messages(judged: DataFrame) -> DataFrame:
+def alert_messages(judged: DataFrame, random_ids: bool = False, clock_time: bool = False) -> DataFrame:
     """One framed Avro alert (schema 13) per judged event, without key.
 
-    The alert carries a stable id derived from the event's position, the
-    event's name and envelope time, and {STATUS} for a breach or an empty map.
+    By default the alert carries a stable id derived from the event's position
+    and the event's envelope time, so a rerun writes identical alerts;
+    ``random_ids`` and ``clock_time`` switch to a random UUID and the current
+    time.  Data is {STATUS} for a breach or an empty map.
     """
-    body = avro.encode_envelope(avro.ALERT_SCHEMA_ID, th.alert_id("partition", "offset"),
-                                F.col("name"), F.col("event_ts"), th.alert_data(F.col("status")))
+    aid = F.expr("uuid()") if random_ids else th.alert_id("partition", "offset")
+    ats = F.unix_millis(F.current_timestamp()) if clock_time else F.col("event_ts")
+    body = avro.encode_envelope(avro.ALERT_SCHEMA_ID, aid, F.col("name"), ats, th.alert_data(F.col("status")))
     return judged.select(F.col("partition").alias("source_partition"),
                          F.col("offset").alias("source_offset"),
                          F.lit(None).cast("binary").alias("key"), body.alias("value"))

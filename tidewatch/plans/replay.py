@@ -71,11 +71,12 @@ def metric_csv_rejects_query(spark: SparkSession, base: str) -> DataFrame:
 
 # ------------------------------------------------------------ timed replay files
 
-def classify_timed_lines(lines: DataFrame) -> DataFrame:
-    """Timed lines with fields (trailing empty fields dropped), timestamp (UTC ms)
-    and reason ('fields', 'time' or null when accepted)."""
+def classify_timed_lines(lines: DataFrame, zone: str = "UTC") -> DataFrame:
+    """Timed lines with fields (trailing empty fields dropped), timestamp (epoch
+    ms of the local time read in ``zone``) and reason ('fields', 'time' or null
+    when accepted)."""
     fields = fl.split_plain(F.regexp_replace("value", ",+$", ""))
-    t = wall_clock_instant(fl.field(F.col("fields"), 2), "UTC", millis=True, sep="T")
+    t = wall_clock_instant(fl.field(F.col("fields"), 2), zone, millis=True, sep="T")
     return (lines.withColumn("fields", fields)
             .withColumn("timestamp", F.when(F.size("fields") >= 4, F.unix_millis(t)))
             .withColumn("reason", F.when((F.size("fields") < 4) | (F.col("value") == ""), "fields")
