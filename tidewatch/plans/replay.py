@@ -124,3 +124,25 @@ def replayed_metric_monitor_query(spark: SparkSession, base: str) -> DataFrame:
                                 (F.when(~F.isnan("lower"), F.col("lower")), "lower_bound"),
                                 (F.when(~F.isnan("upper"), F.col("upper")), "upper_bound")]], "status")
 
+
+
+# Expected results in DuckDB SQL (used by the tests).
+_TIMED_SQL = r"""
+WITH s AS (
+  SELECT file, line_no, value, string_split(regexp_replace(value, ',+$', ''), ',') AS f FROM timed_metric_lines),
+p AS (
+  SELECT *, CASE WHEN len(f) >= 4 AND regexp_full_match(f[3], '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}')
+                 THEN try_strptime(f[3], '%Y-%m-%dT%H:%M:%S.%g') END AS t
+  FROM s)
+"""
+
+TIMED_METRIC_REJECTS_SQL = _TIMED_SQL + """
+SELECT file, line_no, value, CASE WHEN len(f) < 4 OR value = '' THEN 'fields' ELSE 'time' END AS reason
+FROM p WHERE len(f) < 4 OR value = '' OR t IS NULL
+"""
+
+TIMED_METRIC_REPLAY_SQL = _TIMED_SQL + """
+SELECT file, line_no, f[1] AS id, f[2] AS name, epoch_ms(t) AS "timestamp", f[4] AS value,
+       row_number() OVER (ORDER BY epoch_ms(t), f[1], file, line_no) AS seq
+FROM p WHERE len(f) >= 4 AND value <> '' AND t IS NOT NULL
+"""

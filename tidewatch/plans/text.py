@@ -78,3 +78,7 @@ SELECT window_start, CAST(rank AS INTEGER) AS rank, word, n FROM (
          row_number() OVER (PARTITION BY window_start ORDER BY n DESC, word COLLATE "C") AS rank
   FROM ({WINDOWED_WORD_COUNT_SQL})) WHERE rank <= 3
 """
+
+APPROX_TOP_WORDS_SQL = f"""
+SELECT word, count(*) AS n FROM ({_TOKENS_SQL}) GROUP BY word ORDER BY n DESC, word COLLATE "C" LIMIT 20
+"""
