@@ -25,6 +25,7 @@ from tidewatch.plans import ingest, replay
 from tidewatch.plans.monitor import alert_messages, monitor_rows
 from tidewatch.plans.sensors import is_hot
 from tidewatch.sources import topics
+from tidewatch.sources.tables import spread
 from tidewatch.streaming.engine import read_batches, start, write_batch
 
 # ------------------------------------------------------------ word counts
@@ -45,7 +46,7 @@ def word_count_job(lines: DataFrame, out: str, checkpoint: str, trigger: dict |
     (processing) time when ``arrival_time`` is set."""
     def handle(batch: DataFrame, batch_id: int) -> None:
         ts = F.current_timestamp() if arrival_time else F.col("ts")
-        write_batch(_word_counts(batch, ts, size), out, batch_id)
+        write_batch(_word_counts(spread(batch), ts, size), out, batch_id)
     return start(lines, handle, checkpoint, trigger or {"processingTime": "5 seconds"})
 
 
@@ -116,7 +117,7 @@ def telemetry_ingest_job(lines: DataFrame, out: str, topic_out: str, quarantine:
     JSON messages of accepted rows to the telemetry topic folder, rejected
     lines to ``quarantine``."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        parsed = ingest.parse_process_samples(batch).persist()
+        parsed = ingest.parse_process_samples(spread(batch)).persist()
         try:
             write_batch(parsed, out, batch_id)
             ok = fl.rows_where(parsed, F.col("error").isNull())
@@ -135,7 +136,7 @@ def metric_csv_job(lines: DataFrame, out: str, topic_out: str, quarantine: str,
     Avro events keyed by name to the event topic folder, rejects to ``quarantine``.
     Files are expected to land whole, so each file's header is in its batch."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        classified = replay.classify_csv_lines(batch).persist()
+        classified = replay.classify_csv_lines(spread(batch)).persist()
         try:
             env = replay.csv_envelopes(classified)
             write_batch(env, out, batch_id)
@@ -160,7 +161,7 @@ def vehicle_sessions_job(lines: DataFrame, out: str, quarantine: str, checkpoint
     gap = gap_seconds * 1_000_000
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        parsed = ingest.parse_vehicle_sales(batch).persist()
+        parsed = ingest.parse_vehicle_sales(spread(batch)).persist()
         try:
             write_batch(fl.rows_where(parsed, F.col("error").isNotNull()).select("file", "line_no", "error"),
                         quarantine, batch_id)
@@ -208,7 +209,10 @@ def threshold_monitor_job(log: DataFrame, out: str, alerts_out: str, state: str,
     Avro alerts are written per batch.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
-        decoded = msg.decode_messages(batch).persist()
+        decoded = msg.decode_messages(spread(batch)).persist()
+        # Materialize once up front: the as-of join reads the decoded rows from
+        # several branches, which would otherwise each decode uncached parts.
+        decoded.count()
         try:
             events = (msg.decodable(decoded, "event", topics.EVENT_TOPIC)
                       .withColumn("value", th.payload_number(th.VALUE_KEY))
@@ -223,12 +227,12 @@ def threshold_monitor_job(log: DataFrame, out: str, alerts_out: str, state: str,
                         if batch_id == 0 else decoded.sparkSession.read.parquet(f"{state}/batch={batch_id - 1}"))
             bounds = previous.unionByName(updates)
             judged = th.judge(asof_latest(events, bounds, ["name"], "broker_ms", "broker_ms", ["ts", "id"],
-                                          ["lower", "upper"]))
-            rows = monitor_rows(judged)
-            write_batch(rows, out, batch_id)
+                                          ["lower", "upper"])).persist()
+            write_batch(monitor_rows(judged), out, batch_id)
             write_batch(alert_messages(judged).drop("source_partition", "source_offset")
                         .withColumn("topic", F.lit(topics.ALERT_TOPIC)), alerts_out, batch_id)
             write_batch(keep_latest(None, bounds, ["name"], ["broker_ms", "ts", "id"]), state, batch_id)
+            judged.unpersist()
         finally:
             decoded.unpersist()
     return start(log, handle, checkpoint, trigger or {"processingTime": "1 second"})
