@@ -98,8 +98,8 @@ def _advance(station, batches: Iterator[pd.DataFrame], state: GroupState, within
                         "a_event_id": pd.Series(cols[1], dtype="int64"),
                         "b_event_id": pd.Series(cols[2], dtype="int64"),
                         "c_event_id": pd.Series(cols[3], dtype="int64"),
-                        "a_ts": pd.to_datetime(pd.Series(cols[4], dtype="int64"), unit="us"),
-                        "c_ts": pd.to_datetime(pd.Series(cols[5], dtype="int64"), unit="us")})
+                        "a_ts": pd.to_datetime(pd.Series(cols[4], dtype="int64"), unit="us", utc=True),
+                        "c_ts": pd.to_datetime(pd.Series(cols[5], dtype="int64"), unit="us", utc=True)})
     out["message"] = [f"station {s}: humid event {a}, then large sub event {b}, then end event {c}"
                       for s, a, b, c in zip(out["station_id"], out["a_event_id"], out["b_event_id"],
                                             out["c_event_id"])]
