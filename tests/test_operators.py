@@ -113,3 +113,26 @@ def test_match_sequence_fixture_cases(spark):
     want = {(f"key{n}", n * 100 + a, n * 100 + b, n * 100 + c)
             for n, (_, ms) in enumerate(SEQUENCE_CASES) for a, b, c in ms}
     assert got == want
+
+
+@SETTINGS
+@given(rows=st.lists(st.tuples(keys, st.integers(0, 50), st.integers(0, 6)), max_size=30),
+       gap=st.sampled_from([0, 2, 5]), bucket=st.sampled_from([1, 4, 1000]))
+def test_merge_intervals_matches_loop(spark, rows, gap, bucket):
+    from tidewatch.operators.sessions import merge_intervals
+    data = [(i, k, s, s + d) for i, (k, s, d) in enumerate(rows)]
+    df = spark.createDataFrame(data, "rid long, k string, s long, l long")
+    got = {r.rid: r.session_start for r in merge_intervals(df, ["k"], "s", "l", gap, bucket).collect()}
+    want = {}
+    by = defaultdict(list)
+    for i, k, s, l in data:
+        by[k].append((s, l, i))
+    for items in by.values():
+        items.sort()
+        reach = start = None
+        for s, l, i in items:
+            if reach is None or s - reach > gap:
+                start = s
+            want[i] = start
+            reach = l if reach is None else max(reach, l)
+    assert got == want

@@ -44,3 +44,36 @@ def session_starts(df: DataFrame, keys: list[str], ts: str, gap: int,
     return (join_on(rows, buckets, [*keys, "_sb"], "left")
             .withColumn(out, F.coalesce("_local", "_carry"))
             .drop("_sb", "_prev", "_inner", "_local", "_carry"))
+
+
+def _running_max(df: DataFrame, keys: list[str], order: list[str], value: str, bucket: str,
+                 out: str, inclusive: bool) -> DataFrame:
+    """Add ``out``, the maximum of ``value`` over the key's earlier rows (and the
+    row itself when ``inclusive``), computed per (key, bucket) plus a carry from
+    a one-row-per-(key, bucket) table."""
+    w = Window.partitionBy(*keys, bucket).orderBy(*order).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow if inclusive else -1)
+    rows = df.withColumn("_in", F.max(value).over(w))
+    wb = Window.partitionBy(*keys).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
+    carry = (rows.groupBy(*keys, bucket).agg(F.max(value).alias("_bmax"))
+             .withColumn("_carry", F.max("_bmax").over(wb)).select(*keys, bucket, "_carry"))
+    return (join_on(rows, carry, [*keys, bucket], "left")
+            .withColumn(out, F.greatest("_in", "_carry")).drop("_in", "_carry"))
+
+
+def merge_intervals(df: DataFrame, keys: list[str], start: str, last: str, gap: int,
+                    bucket: int | None = None, out: str = "session_start") -> DataFrame:
+    """Add ``out`` to interval rows (``start`` <= ``last``, long columns): the start
+    of the merged session each interval belongs to.  An interval joins the
+    session before it when it starts at most ``gap`` after the latest end seen
+    so far.  Running maxima are taken per (key, start bucket) and carried across
+    buckets, so a key with many intervals is not ordered in one task.
+    """
+    bucket = bucket or gap * 64
+    order = [start, last]
+    rows = df.withColumn("_fb", F.floor(F.col(start) / F.lit(bucket)))
+    rows = _running_max(rows, keys, order, last, "_fb", "_reach", inclusive=False)
+    rows = rows.withColumn("_open", F.when(F.col("_reach").isNull() | (F.col(start) - F.col("_reach") > gap),
+                                           F.col(start)))
+    rows = _running_max(rows, keys, order, "_open", "_fb", out, inclusive=True)
+    return rows.drop("_fb", "_reach", "_open")

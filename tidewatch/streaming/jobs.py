@@ -8,7 +8,7 @@ output table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -20,7 +20,7 @@ from tidewatch.operators import messages as msg
 from tidewatch.operators.asof import asof_latest
 from tidewatch.operators import thresholds as th
 from tidewatch.operators.merge import keep_latest
-from tidewatch.operators.sessions import session_starts
+from tidewatch.operators.sessions import merge_intervals, session_starts
 from tidewatch.plans import ingest, replay
 from tidewatch.plans.monitor import alert_messages, monitor_rows
 from tidewatch.plans.sensors import is_hot
@@ -179,14 +179,10 @@ def vehicle_sessions_job(lines: DataFrame, out: str, quarantine: str, checkpoint
 def vehicle_sessions_result(spark: SparkSession, out: str, gap_seconds: int = 5) -> DataFrame:
     """Merge fragments: a fragment starting within the gap of an earlier one's end joins it."""
     gap = gap_seconds * 1_000_000
-    frags = read_batches(spark, out, SESSION_PARTS)
-    w = Window.partitionBy("manufacturer").orderBy("start", "last")
-    reach = F.max("last").over(w.rowsBetween(Window.unboundedPreceding, -1))
-    sid = F.sum(F.col("_new").cast("int")).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return (frags.withColumn("_new", reach.isNull() | (F.col("start") - reach > gap)).withColumn("_sid", sid)
-            .groupBy("manufacturer", "_sid")
-            .agg(F.min("start").alias("_s"), F.max("last").alias("_l"), F.sum("n").alias("n"))
-            .select("manufacturer", F.timestamp_micros("_s").alias("session_start"),
+    frags = merge_intervals(read_batches(spark, out, SESSION_PARTS), ["manufacturer"], "start", "last", gap)
+    return (frags.groupBy("manufacturer", "session_start")
+            .agg(F.max("last").alias("_l"), F.sum("n").alias("n"))
+            .select("manufacturer", F.timestamp_micros("session_start").alias("session_start"),
                     F.timestamp_micros(F.col("_l") + gap).alias("session_end"), "n"))
 
 
