@@ -31,3 +31,8 @@ def test_topic_scan_reads_only_needed_columns(spark):
     p = plan(monitor.undecodable_messages_query(spark, sf_dir("sf0.01")))
     schema = p.split("ReadSchema: ")[1].split("\n")[0]
     assert schema == "struct<value:binary,topic:string,partition:int,offset:bigint>"
+
+
+def test_hot_counts_push_the_condition_into_the_scan(spark):
+    p = plan(sensors.hot_sensor_monitor_query(spark, sf_dir("sf0.01")))
+    assert "GreaterThan(temp,60.0)" in p.split("PushedFilters: ")[1].split("]")[0]

@@ -19,8 +19,9 @@ HOUR_US = 3_600_000_000
 
 
 def match_rows(df: DataFrame, cond: Column) -> DataFrame:
-    """Rows matching ``cond`` unchanged (null counts as no match)."""
-    return df.filter(F.coalesce(cond, F.lit(False)))
+    """Rows matching ``cond`` unchanged (null counts as no match); a plain
+    filter, so simple conditions are pushed into the scan."""
+    return df.filter(cond)
 
 
 def measure(df: DataFrame, col: str) -> DataFrame:
