@@ -45,13 +45,13 @@ def judged_events(log: DataFrame, bucket_ms: int = 3_600_000) -> DataFrame:
     Columns: partition, offset, event_id, name, event_ts, value, lower, upper,
     status (NaN kept in value and bounds).
     """
-    # Decoded events are written once to the checkpoint folder: the as-of join
-    # reads them twice, and decoding is the costliest step per message.  The
-    # updates are a small share of the log and are simply decoded again.
+    # Decoded events and bounds are written once to the checkpoint folder: the
+    # as-of join reads the events twice and the bounds three times, and
+    # decoding is the costliest step per message.
     ensure_checkpoint_dir(log.sparkSession)
     events = metric_events(log).select("partition", "offset", F.col("id").alias("event_id"),
                                        "name", "event_ts", "value").checkpoint()
-    bounds = th.valid_bounds(threshold_updates(log))
+    bounds = th.valid_bounds(threshold_updates(log)).checkpoint()
     return th.judge(th.with_latest_bounds(events, bounds, bucket_ms=bucket_ms))
 
 
