@@ -1,6 +1,7 @@
 """Small hand-built cases for the building blocks (all rows made up for the tests)."""
 
 import math
+from collections import Counter
 from datetime import datetime
 
 from pyspark.sql import functions as F
@@ -97,3 +98,21 @@ def test_parser_options(spark):
     timed = spark.createDataFrame([("r/b.csv", 1, "b,latency,2024-01-01T00:00:01.500,41")], "file string, line_no int, value string")
     assert replay.classify_timed_lines(timed).first().timestamp == 1704067201500
     assert replay.classify_timed_lines(timed, zone="Europe/Berlin").first().timestamp == 1704067201500 - 3600 * 1000
+
+
+def test_text_lines_stream_to_parquet(spark, scratch):
+    import os
+    src = os.path.join(scratch, "lines")
+    os.makedirs(src)
+    # Two made-up text files.
+    for i, body in enumerate(["a b a\n\nA a,\n", " a\na  b\n"]):
+        with open(os.path.join(src, f"f{i}.txt"), "w") as f:
+            f.write(body)
+    assert sorted(r.value for r in files.read_lines(spark, src).collect()) == sorted(["a b a", "", "A a,", " a", "a  b"])
+    stream = files.read_lines(spark, src, stream=True, max_files_per_trigger=1)
+    words = stream.select(F.explode(space_tokens(F.col("value"))).alias("word"))
+    out, ck = os.path.join(scratch, "out"), os.path.join(scratch, "ck")
+    q = files.write_results(words, "parquet", out, ck, {"availableNow": True})
+    q.awaitTermination()
+    got = Counter(r.word for r in spark.read.parquet(out).collect())
+    assert got == Counter(["a", "b", "a", "", "A", "a,", "", "a", "a", "", "b"])
