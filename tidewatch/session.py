@@ -38,10 +38,15 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     Jobs that cut lineage or keep stored tables write below this folder, which on
     a cluster must be shared storage reachable from every executor.  The setting
-    is read from the session; callers that run without one (tests, notebooks)
-    must set it first.
+    is read from the session (and handed to the SparkContext so that
+    ``DataFrame.checkpoint`` uses it); without one, a cluster job fails and a
+    local-mode job gets a fresh local folder.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.sparkContext.getCheckpointDir()
+    if configured and not root:
+        spark.sparkContext.setCheckpointDir(configured)
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
