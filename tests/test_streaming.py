@@ -169,3 +169,21 @@ def test_arrival_time_word_count_keeps_totals(spark, scratch):
     got = {r.word: r.n for r in runs.arrival_time_word_count_query(spark, base).groupBy("word").agg(F.sum("n").alias("n")).collect()}
     want = {r.word: r.n for r in text.windowed_word_count_query(spark, base).groupBy("word").agg(F.sum("n").alias("n")).collect()}
     assert got == want
+
+
+def test_watermarked_hot_counts_close_windows_once(spark, scratch):
+    folders, schema = land(spark, scratch, "sensor_readings", "timestamp", reverse=False)
+    # A made-up reading far in the future moves the watermark past every window.
+    closer = os.path.join(scratch, "staged", "closer")
+    spark.createDataFrame([(0, 20.0, 4_102_444_800_000)], schema).coalesce(1).write.parquet(closer)
+    out, ck = os.path.join(scratch, "out"), os.path.join(scratch, "ck")
+
+    def run(stream):
+        agg = jobs.hot_counts_watermarked(stream.filter(F.col("timestamp") > 0), delay="100 days")
+        return agg.writeStream.format("parquet").option("path", out).option("checkpointLocation", ck) \
+            .outputMode("append").trigger(availableNow=True).start()
+    feed(spark, scratch, folders + [closer], schema, run)
+    got = normalized(tuple(r) for r in spark.read.parquet(out).collect())
+    want = normalized(tuple(r) for r in sensors.hot_sensor_monitor_query(spark, sf_dir("sf0.01"))
+                      .filter(F.col("first_ts") > 0).collect())
+    assert got == want

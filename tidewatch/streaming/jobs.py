@@ -243,3 +243,24 @@ MONITOR_ROWS = T.StructType([T.StructField("partition", T.IntegerType()), T.Stru
 
 def threshold_monitor_result(spark: SparkSession, out: str) -> DataFrame:
     return read_batches(spark, out, MONITOR_ROWS)
+
+
+def hot_counts_watermarked(readings: DataFrame, delay: str = "1 minute", size: str = "1 minute",
+                           more_than: int = 4) -> DataFrame:
+    """Hot-reading bursts as a native windowed stream aggregation (append mode).
+
+    Event time comes from ``timestamp`` with a watermark ``delay``; a window is
+    emitted once, with its final count, when the watermark passes its end, and
+    its state is dropped.  Rows later than the watermark are not counted (use
+    :func:`sensor_bursts_job` when any lateness must count).  Hot rows are
+    counted inside the aggregate rather than filtered first, so cool readings
+    still advance event time.
+    """
+    hot = is_hot(F.col("temp"))
+    return (readings.withColumn("event_time", ms_to_ts(F.col("timestamp")))
+            .withWatermark("event_time", delay)
+            .groupBy("device_id", F.window("event_time", size).alias("w"))
+            .agg(F.min(F.when(hot, F.col("timestamp"))).alias("first_ts"), F.count_if(hot).alias("n"))
+            .filter(F.col("n") > more_than)
+            .select("device_id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+                    "first_ts", "n"))
