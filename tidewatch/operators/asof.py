@@ -30,13 +30,15 @@ _MIN_LONG = -(1 << 63)
 
 def asof_latest(left: DataFrame, right: DataFrame, keys: list[str], left_ts: str,
                 right_ts: str, right_order: list[str], carry: list[str],
-                bucket: int = 3_600_000) -> DataFrame:
+                bucket: int = 3_600_000, salt: int = 1) -> DataFrame:
     """``left`` plus ``carry`` columns of its as-of right row.
 
     ``left_ts`` and ``right_ts`` are long columns in one unit (for example epoch
     milliseconds); ``bucket`` is the time-bucket width in that unit.  Right rows
     tie-break on ``right_order`` ascending after time, and a right row whose time
-    equals the left time applies to it.
+    equals the left time applies to it.  ``salt`` > 1 additionally spreads the
+    left rows of each (key, bucket) over that many join keys by a hash of the
+    row, copying the (small) right intervals of the bucket to each of them.
     """
     def b(c: str) -> Column:
         return F.floor(F.col(c) / F.lit(bucket))
@@ -73,6 +75,10 @@ def asof_latest(left: DataFrame, right: DataFrame, keys: list[str], left_ts: str
     ri = intervals.select(*[F.col(k).alias(f"_rk_{k}") for k in keys],
                           F.col("_b").alias("_rb"), "_rts", "_next", "_v")
     cond: Column = F.col("_b") == F.col("_rb")
+    if salt > 1:
+        l = l.withColumn("_salt", F.pmod(F.xxhash64(*[F.col(c) for c in left.columns]), F.lit(salt)))
+        ri = ri.withColumn("_rsalt", F.explode(F.sequence(F.lit(0), F.lit(salt - 1)).cast("array<bigint>")))
+        cond = cond & (F.col("_salt") == F.col("_rsalt"))
     for k in keys:
         cond = cond & (F.col(k) == F.col(f"_rk_{k}"))
     cond = cond & (F.col("_rts") <= F.col(left_ts)) & (

@@ -42,15 +42,16 @@ def valid_bounds(updates: DataFrame) -> DataFrame:
 
 
 def with_latest_bounds(events: DataFrame, bounds: DataFrame, ts: str = "event_ts",
-                       bucket_ms: int = 3_600_000) -> DataFrame:
+                       bucket_ms: int = 3_600_000, salt: int = 1) -> DataFrame:
     """Attach ``lower`` and ``upper`` of the bounds in force at each event's time.
 
     ``bounds`` has name, ts, id, lower, upper; the latest by (ts, id) with
     ts <= the event's wins, so an update wins a tie with an event.  Updates never
-    expire.  Events keep their own columns and appear exactly once.
+    expire.  Events keep their own columns and appear exactly once.  ``salt``
+    spreads the events of one metric-hour over several join tasks.
     """
     return asof_latest(events, bounds, keys=["name"], left_ts=ts, right_ts="ts",
-                       right_order=["id"], carry=["lower", "upper"], bucket=bucket_ms)
+                       right_order=["id"], carry=["lower", "upper"], bucket=bucket_ms, salt=salt)
 
 
 def classify(value: Column, lower: Column, upper: Column) -> Column:
