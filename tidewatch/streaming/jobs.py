@@ -223,7 +223,7 @@ def threshold_monitor_job(log: DataFrame, out: str, alerts_out: str, state: str,
                         if batch_id == 0 else decoded.sparkSession.read.parquet(f"{state}/batch={batch_id - 1}"))
             bounds = previous.unionByName(updates)
             judged = th.judge(asof_latest(events, bounds, ["name"], "broker_ms", "broker_ms", ["ts", "id"],
-                                          ["lower", "upper"])).persist()
+                                          ["lower", "upper"], salt=8)).persist()
             write_batch(monitor_rows(judged), out, batch_id)
             write_batch(alert_messages(judged).drop("source_partition", "source_offset")
                         .withColumn("topic", F.lit(topics.ALERT_TOPIC)), alerts_out, batch_id)
