@@ -44,3 +44,13 @@ def test_metric_csv_messages_decode_back(spark):
         key, value = msgs[(r.file, r.line_no)]
         assert key == r.name.encode("utf-8")
         assert decode(value) == (None, 11, r.id, r.name, r.timestamp, r.data)
+
+
+def test_chronological_output_reads_back_in_order(spark, scratch):
+    import pyarrow.parquet as pq
+    from tidewatch.plans import metrics
+
+    out = os.path.join(scratch, "chrono")
+    metrics.write_chronological(metrics.chronological_metric_events_query(spark, sf_dir("sf0.01")), out)
+    seq = pq.read_table(out).column("seq").to_pylist()
+    assert seq == list(range(1, len(seq) + 1))
