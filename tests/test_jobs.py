@@ -54,3 +54,13 @@ def test_chronological_output_reads_back_in_order(spark, scratch):
     metrics.write_chronological(metrics.chronological_metric_events_query(spark, sf_dir("sf0.01")), out)
     seq = pq.read_table(out).column("seq").to_pylist()
     assert seq == list(range(1, len(seq) + 1))
+
+
+def test_hot_sensor_monitor_writes_side_output(spark, scratch):
+    from tidewatch.plans import sensors
+
+    base = sf_dir("sf0.01")
+    hot, bursts = os.path.join(scratch, "hot"), os.path.join(scratch, "bursts")
+    sensors.run_hot_sensor_monitor(spark, base, hot, bursts)
+    assert spark.read.parquet(hot).count() == sensors.hot_readings_query(spark, base).count()
+    assert spark.read.parquet(bursts).count() == sensors.hot_sensor_monitor_query(spark, base).count() > 0
