@@ -24,7 +24,7 @@ MIN_GRAM, MAX_GRAM = 3, 7
 BUCKETS = 1 << 18
 DIMENSIONS = 8
 WINDOW_WORDS = 8
-MAX_PER_CLASS = 800
+MAX_PER_CLASS = 1000
 #: An n-gram that fewer words of the training texts hold says nothing about new texts.
 MIN_USES = 12
 TOXIC_FROM = 0.7
@@ -69,12 +69,14 @@ class Windows:
         length = np.array([len(t) for t in texts], np.int64)
         self.starts = np.cumsum(length + WINDOW_WORDS) - length - WINDOW_WORDS
         self.text = np.repeat(np.arange(len(texts)), length + WINDOW_WORDS)
+        self.silent = np.arange(len(self.words)) >= (self.starts + length)[self.text]
 
     def worst(self, value: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Per text, the largest mean of a window, and where it starts; silence has the value 0."""
         total = np.concatenate([[0.0], np.cumsum(value[self.words]), np.zeros(WINDOW_WORDS)])
         total[len(self.words) + 1:] = total[len(self.words)]
         means = (total[WINDOW_WORDS:-1] - total[:-WINDOW_WORDS - 1]) / WINDOW_WORDS
+        means[self.silent] = 0.0  # a window from here would reach into the next text
         best = np.maximum.reduceat(means, self.starts)
         at = np.flatnonzero(means == best[self.text])
         return best, at[np.searchsorted(self.text[at], np.arange(len(self.starts)))]
