@@ -20,6 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidewatch.llm.batches import by_length
 from tidewatch.session import scratch_path, ship_package
 from tidewatch.sources.tables import read_table
 
@@ -51,6 +52,9 @@ class WordEncoder:
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """Per UTF-8 text, its ids as little-endian 32-bit integers."""
+        return [ids for part in by_length(texts) for ids in self._encode_part(part)]
+
+    def _encode_part(self, texts: list[bytes]) -> list[bytes]:
         if len(self.known) > self.remembered:
             self.known.clear()
         split = [text.split() for text in texts]

@@ -16,6 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewatch.llm.batches import by_length
 from tidewatch.llm.training import Adam, is_held_out, labelled_sample, sigmoid
 from tidewatch.session import ship_package
 from tidewatch.sources.tables import read_table
@@ -91,8 +92,9 @@ class ToxicityModel:
 
     def score(self, texts) -> np.ndarray:
         """A score from 0 to 1 for each text."""
-        if not len(texts):
-            return np.zeros(0)
+        return np.concatenate([np.zeros(0), *map(self._score_part, by_length(texts))])
+
+    def _score_part(self, texts: list) -> np.ndarray:
         if len(self.number) > REMEMBERED_WORDS:
             self.number, self.value = {}, np.zeros(1)
         split = [_WORD.findall((t or "").lower()) for t in texts]
