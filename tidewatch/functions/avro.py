@@ -122,7 +122,8 @@ def decode_frame(value: bytes | None, schema_ids: tuple[int, ...]) -> tuple:
     """One framed message -> (reason, schema_id, id, name, timestamp, data).
 
     ``reason`` is null for a decodable message, otherwise the first that
-    applies of null_value, bad_magic, unknown_schema and bad_body.
+    applies of null_value, bad_magic, unknown_schema and bad_body.  An unknown
+    schema id that does not fit a signed 32-bit column is reported as null.
     """
     if value is None:
         return ("null_value", None, None, None, None, None)
@@ -130,7 +131,7 @@ def decode_frame(value: bytes | None, schema_ids: tuple[int, ...]) -> tuple:
         return ("bad_magic", None, None, None, None, None)
     sid = int.from_bytes(value[1:5], "big")
     if sid not in schema_ids:
-        return ("unknown_schema", sid, None, None, None, None)
+        return ("unknown_schema", sid if sid < 1 << 31 else None, None, None, None, None)
     b = bytes(value[5:])
     try:
         id_, i = _read_string(b, 0)

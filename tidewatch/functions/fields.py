@@ -19,8 +19,8 @@ from pyspark.sql import types as T
 
 from tidewatch.functions.times import real_date
 
-INT_RE = r"^[+-]?[0-9]+$"
-DECIMAL_RE = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+INT_RE = r"^[+-]?[0-9]+\z"
+DECIMAL_RE = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # A comma outside double quotes: followed by an even number of quotes.
 _UNQUOTED_COMMA = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
 
@@ -80,8 +80,8 @@ def as_size(g_factor: int = 1024 ** 3) -> Callable[[Column], tuple[Column, Colum
     """Integer sizes, or a decimal with suffix ``g`` times ``g_factor``, truncated."""
     def parse(text: Column) -> tuple[Column, Column]:
         plain = F.when(text.rlike(INT_RE), text.try_cast("long"))
-        num = F.regexp_extract(text, r"^([0-9]+\.?[0-9]*|\.[0-9]+)g$", 1)
-        scaled = F.when(text.rlike(r"^([0-9]+\.?[0-9]*|\.[0-9]+)g$"),
+        num = F.regexp_extract(text, r"^([0-9]+\.?[0-9]*|\.[0-9]+)g\z", 1)
+        scaled = F.when(text.rlike(r"^([0-9]+\.?[0-9]*|\.[0-9]+)g\z"),
                         F.floor(num.try_cast("decimal(30,9)") * F.lit(Decimal(g_factor))).try_cast("long"))
         value = F.coalesce(plain, scaled)
         return value, ~_blank(text) & value.isNull()
@@ -90,7 +90,7 @@ def as_size(g_factor: int = 1024 ** 3) -> Callable[[Column], tuple[Column, Colum
 
 def as_month_day_year(text: Column) -> tuple[Column, Column]:
     """M/d/yyyy with a four-digit year and a real date."""
-    pat = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})$"
+    pat = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})\z"
     parts = [F.regexp_extract(text, pat, i).try_cast("int") for i in (1, 2, 3)]
     value = F.when(text.rlike(pat), real_date(parts[2], parts[0], parts[1]))
     return value, ~_blank(text) & value.isNull()

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 WHITESPACE = " \t\n\r\f\u000b"
 
 # A decimal or exponent number, or the special values NaN and (signed) Infinity.
-_NUMBER_RE = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$|^NaN$|^[+-]?Infinity$"
+_NUMBER_RE = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z|^NaN\z|^[+-]?Infinity\z"
 
 
 def trimmed(col: Column) -> Column:

@@ -13,7 +13,7 @@ def space_tokens(line: Column) -> Column:
     tokens at the end are dropped; an empty line is one "" token and a line of
     spaces only has none.  Case, tabs, punctuation and Unicode are untouched.
     """
-    stripped = F.regexp_replace(line, " +$", "")
+    stripped = F.regexp_replace(line, r" +\z", "")
     return (F.when(line == "", F.array(F.lit("")))
             .when(stripped == "", F.array().cast("array<string>"))
             .otherwise(F.split(stripped, " ", -1)))

@@ -44,7 +44,7 @@ def wall_clock_instant(text: Column, zone: str, millis: bool = False, sep: str =
     taken by position.
     """
     frac = r"\.[0-9]{3}" if millis else ""
-    layout = rf"^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}{sep}[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}{frac}$"
+    layout = rf"^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}{sep}[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}{frac}\z"
 
     def part(pos: int, length: int) -> Column:
         return F.substring(text, pos, length).try_cast("int")

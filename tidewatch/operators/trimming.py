@@ -62,7 +62,7 @@ def _stats(values: DataFrame, key: str, value: str) -> list:
 
 
 def trimmed_bands(values: DataFrame, key: str, value: str, k: float = 3.0,
-                  max_rounds: int = 1000, local_limit: int = LOCAL_LIMIT) -> DataFrame:
+                  local_limit: int = LOCAL_LIMIT) -> DataFrame:
     """One row per key with at least 2 values: key, rounds, kept, mean, std,
     lower = mean - k*std and upper = mean + k*std of the final kept set."""
     from tidewatch.session import ship_package
@@ -77,18 +77,17 @@ def trimmed_bands(values: DataFrame, key: str, value: str, k: float = 3.0,
     large = sizes.filter(F.col("_n") > local_limit).select(key)
     if large.isEmpty():
         return local
-    return local.unionByName(_trim_distributed(vals.join(large, key), key, value, k, max_rounds))
+    return local.unionByName(_trim_distributed(vals.join(large, key), key, value, k))
 
 
-def _trim_distributed(vals: DataFrame, key: str, value: str, k: float, max_rounds: int) -> DataFrame:
+def _trim_distributed(vals: DataFrame, key: str, value: str, k: float) -> DataFrame:
     vals = vals.checkpoint()
     state = (vals.groupBy(key).agg(*_stats(vals, key, value))
              .withColumn("rounds", F.lit(1)).checkpoint())
     # Each round reads only the checkpointed values and the previous step.
     finished = []
     active = state.count()
-    rounds = 1
-    while active and rounds <= max_rounds:
+    while active:
         # Keys whose kept values are all equal cannot drop anything.
         done_now = state.filter(F.col("lo") == F.col("hi"))
         live = state.filter(F.col("lo") != F.col("hi"))
@@ -111,7 +110,6 @@ def _trim_distributed(vals: DataFrame, key: str, value: str, k: float, max_round
                          F.col("new_lo").alias("lo"), F.col("new_hi").alias("hi"),
                          (F.col("rounds") + 1).alias("rounds")))
         active = state.count()
-        rounds += 1
     out = finished[0]
     for f in finished[1:]:
         out = out.unionByName(f)

@@ -12,7 +12,7 @@ from tidewatch.functions.times import day_start_ms, ms_to_ts, utc_day
 from tidewatch.operators import messages as msg
 from tidewatch.operators import thresholds as th
 from tidewatch.operators.keyed import join_on
-from tidewatch.operators.merge import fold_batches, keep_latest, replace_by_key, stage_batches
+from tidewatch.operators.merge import fold_batches, keep_latest, replace_by_key
 from tidewatch.operators.ordering import global_sequence, next_value, previous_value
 from tidewatch.operators.quantiles import exact_quantiles
 from tidewatch.operators.sessions import session_starts
@@ -210,11 +210,9 @@ def merge_current_bounds(stored: DataFrame | None, batch: DataFrame) -> DataFram
 
 
 def upsert_current_bounds_query(spark: SparkSession, base: str) -> DataFrame:
-    """Bounds in force per metric, maintained by merging valid updates one topic partition at a time."""
-    root = scratch_path(spark, "current-bounds")
-    u = _valid_updates(spark, base).withColumn("source_partition", F.col("partition"))
-    batches = stage_batches(spark, u, "source_partition", f"{root}/batches", newest_first=True)
-    return fold_batches(spark, f"{root}/table", batches, merge_current_bounds)
+    """Bounds in force per metric, from all valid updates;
+    later increments go through :func:`merge_current_bounds` with the stored table."""
+    return merge_current_bounds(None, _valid_updates(spark, base))
 
 
 def merge_alert_rows(stored: DataFrame | None, run: DataFrame) -> DataFrame:

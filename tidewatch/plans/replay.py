@@ -27,7 +27,7 @@ def classify_csv_lines(lines: DataFrame) -> DataFrame:
     """Metric CSV lines with ``line`` (trailing CR removed), ``fields`` and ``role``:
     'skipped' (empty or the file's first non-empty line), 'accepted' (at least
     four fields after unquoting) or 'rejected'."""
-    clean = lines.withColumn("line", F.regexp_replace("value", "\r$", ""))
+    clean = lines.withColumn("line", F.regexp_replace("value", r"\r\z", ""))
     first = (clean.filter(F.col("line") != "").groupBy("file").agg(F.min("line_no").alias("_hdr")))
     tagged = join_on(clean, first, ["file"], "left").withColumn("fields", fl.split_quoted(F.col("line")))
     role = (F.when((F.col("line") == "") | (F.col("line_no") == F.col("_hdr")), "skipped")
@@ -75,7 +75,7 @@ def classify_timed_lines(lines: DataFrame, zone: str = "UTC") -> DataFrame:
     """Timed lines with fields (trailing empty fields dropped), timestamp (epoch
     ms of the local time read in ``zone``) and reason ('fields', 'time' or null
     when accepted)."""
-    fields = fl.split_plain(F.regexp_replace("value", ",+$", ""))
+    fields = fl.split_plain(F.regexp_replace("value", r",+\z", ""))
     t = wall_clock_instant(fl.field(F.col("fields"), 2), zone, millis=True, sep="T")
     return (lines.withColumn("fields", fields)
             .withColumn("timestamp", F.when(F.size("fields") >= 4, F.unix_millis(t)))

@@ -6,11 +6,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewatch.functions.times import utc_day
-from tidewatch.operators.merge import fold_batches, stage_batches
 from tidewatch.operators.windows import windowed_hits
 from tidewatch.operators.sessions import session_starts
-from tidewatch.session import scratch_path
 from tidewatch.sources import tables
 
 READINGS = "sensor_readings"
@@ -78,12 +75,9 @@ def merge_latest_readings(stored: DataFrame | None, batch: DataFrame) -> DataFra
 
 
 def device_latest_reading_query(spark: SparkSession, base: str) -> DataFrame:
-    """Latest reading and reading count per device, merged one day of readings at a time
-    (newest day first, so merges also meet older data)."""
-    root = scratch_path(spark, "latest-reading")
-    r = readings(spark, base).withColumn("day", utc_day(F.col("timestamp")))
-    batches = stage_batches(spark, r, "day", f"{root}/batches", newest_first=True)
-    return fold_batches(spark, f"{root}/table", batches, merge_latest_readings)
+    """Latest reading and reading count per device, in one keyed aggregation;
+    later increments go through :func:`merge_latest_readings` with the stored table."""
+    return merge_latest_readings(None, readings(spark, base))
 
 
 # Expected results in DuckDB SQL (used by the tests).  DuckDB does not treat every
