@@ -19,6 +19,9 @@ def test_run_threshold_monitor_writes_alerts_and_quarantine(spark, scratch):
     assert len(written) == judged
     assert all(r.key is None and r.topic == "alerts.topic" and bytes(r.value)[:5] == bytes.fromhex("000000000d")
                for r in written)
+    assert len({(r.partition, r.offset) for r in written}) == judged and all(r.timestamp for r in written)
+    monitor.run_threshold_monitor(spark, tables.table_path(base, "metric_messages"), alerts, quarantine)
+    assert spark.read.parquet(alerts).count() == judged
     q = spark.read.parquet(quarantine)
     assert q.count() == monitor.undecodable_messages_query(spark, base).count() > 0
 
@@ -35,6 +38,16 @@ def test_run_telemetry_ingest_reads_back_accepted_rows(spark, scratch):
     assert spark.read.parquet(quarantine).count() == parsed.filter("error is not null").count()
 
 
+def test_only_a_quote_that_opens_a_field_quotes_it(spark):
+    from tidewatch.functions.fields import split_quoted
+
+    cases = {'1,rack 12",5,hit': ["1", 'rack 12"', "5", "hit"], '"a,b",,"say ""x"""': ["a,b", "", 'say "x"'],
+             '"a"b,c"': ['"a"b', 'c"'], '"open,x': ['"open', "x"], "": [""], '""': [""], "a,": ["a", ""]}
+    df = spark.createDataFrame([(k,) for k in cases], "line string")
+    got = {r.line: r.f for r in df.select("line", split_quoted(F.col("line")).alias("f")).collect()}
+    assert got == cases
+
+
 def test_metric_csv_messages_decode_back(spark):
     base = sf_dir("sf0.01")
     lines = tables.read_table(spark, base, "metric_csv_lines")

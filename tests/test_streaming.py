@@ -12,7 +12,7 @@ from tidewatch.plans import ingest, sensors, text
 from tidewatch.streaming import jobs
 from tidewatch.streaming.engine import drain, file_stream
 from tests.conftest import sf_dir
-from tests.envelopes import load_messages, parse_number
+from tests.envelopes import decode, load_messages, parse_number
 from tests.oracle import normalized
 
 DRAIN = {"availableNow": True}
@@ -64,7 +64,6 @@ def test_sensor_bursts_stream(spark, scratch):
 
 
 def test_vehicle_sessions_stream(spark, scratch):
-    # Files land whole, so cut by file rather than by row.
     df = spark.read.parquet(os.path.join(sf_dir("sf0.01"), "vehicle_sale_lines.parquet"))
     files = sorted(r[0] for r in df.select("file").distinct().collect())
     folders = []
@@ -72,8 +71,8 @@ def test_vehicle_sessions_stream(spark, scratch):
         path = os.path.join(scratch, "staged", f"part-{i}")
         df.filter(F.col("file").isin(chunk)).coalesce(1).write.parquet(path)
         folders.append(path)
-    out, q, ck = (os.path.join(scratch, x) for x in ("out", "q", "ck"))
-    feed(spark, scratch, folders, df.schema, lambda s: jobs.vehicle_sessions_job(s, out, q, ck, trigger=DRAIN))
+    out, q, first, ck = (os.path.join(scratch, x) for x in ("out", "q", "first", "ck"))
+    feed(spark, scratch, folders, df.schema, lambda s: jobs.vehicle_sessions_job(s, out, q, first, ck, trigger=DRAIN))
     assert (normalized(tuple(r) for r in jobs.vehicle_sessions_result(spark, out).collect())
             == normalized(tuple(r) for r in ingest.vehicle_session_count_query(spark, sf_dir("sf0.01")).collect()))
 
@@ -107,24 +106,54 @@ def expected_by_arrival(base):
     return out
 
 
+def shuffled(folders):
+    """Three files in an order that is neither theirs nor its reverse."""
+    return [folders[1], folders[0], folders[2]]
+
+
 def test_threshold_monitor_stream(spark, scratch):
     folders, schema = land(spark, scratch, "metric_messages", "timestamp", reverse=False)
-    out, al, st, ck = (os.path.join(scratch, x) for x in ("out", "alerts", "state", "ck"))
-    feed(spark, scratch, folders, schema, lambda s: jobs.threshold_monitor_job(s, out, al, st, ck, DRAIN))
-    got = {(r.partition, r.offset): r.status for r in jobs.threshold_monitor_result(spark, out).collect()}
+    ev, bd, al, ck = (os.path.join(scratch, x) for x in ("events", "bounds", "alerts", "ck"))
+    feed(spark, scratch, shuffled(folders), schema, lambda s: jobs.threshold_monitor_job(s, ev, bd, al, ck, DRAIN))
+    got = {(r.partition, r.offset): r.status for r in jobs.threshold_monitor_result(spark, ev, bd).collect()}
     assert got == expected_by_arrival(sf_dir("sf0.01"))
-    assert spark.read.parquet(al).count() == len(got)
+    alerts = spark.read.parquet(al)
+    assert alerts.count() == alerts.select("partition", "offset").distinct().count() == len(got)
+
+
+def test_files_spread_over_batches_load_as_whole_ones(spark, scratch):
+    from tidewatch.plans import replay
+    # Cut by line number, so that every file has lines in every batch; the header comes second.
+    folders, schema = land(spark, scratch, "metric_csv_lines", "line_no", reverse=False)
+    out, topic, q, first, ck = (os.path.join(scratch, x) for x in ("out", "topic", "q", "first", "ck"))
+    feed(spark, scratch, shuffled(folders), schema,
+         lambda s: jobs.metric_csv_job(s, out, topic, q, first, ck, DRAIN))
+    base = sf_dir("sf0.01")
+    loaded = spark.read.parquet(out)
+    got = sorted((r.file, r.line_no, r.name, sorted(r.data.items())) for r in loaded.collect())
+    assert got == sorted((r.file, r.line_no, r.name, sorted(r.data.items()))
+                         for r in replay.metric_csv_publish_query(spark, base).collect())
+    assert spark.read.parquet(q).count() == replay.metric_csv_rejects_query(spark, base).count()
+    published = {decode(bytes(r.value))[2] for r in spark.read.parquet(topic).collect()}
+    assert published == {r.id for r in loaded.collect()}
 
 
-def test_sequence_matches_stream(spark, scratch):
+@pytest.mark.parametrize("live", [True, False])
+def test_sequence_matches_stream(spark, scratch, live):
     from tidewatch.plans import stations
-    from tidewatch.streaming.sequences import sequence_matches_job
+    from tidewatch.streaming import sequences
 
     folders, schema = land(spark, scratch, "station_events", "ts", reverse=False)
     out, ck = os.path.join(scratch, "out"), os.path.join(scratch, "ck")
-    feed(spark, scratch, folders, schema, lambda s: sequence_matches_job(s, out, ck, DRAIN))
-    got = {(r.station_id, r.a_event_id, r.b_event_id, r.c_event_id, r.a_ts, r.c_ts)
-           for r in spark.read.parquet(out).collect()}
+    if live:
+        feed(spark, scratch, folders, schema, lambda s: sequences.sequence_matches_job(s, out, ck, "0 seconds", DRAIN))
+        found = spark.read.parquet(out)
+    else:
+        feed(spark, scratch, shuffled(folders), schema, lambda s: sequences.station_rows_job(s, out, ck, DRAIN))
+        found = sequences.sequence_matches_result(spark, out)
+    rows = [(r.station_id, r.a_event_id, r.b_event_id, r.c_event_id, r.a_ts, r.c_ts) for r in found.collect()]
+    got = set(rows)
+    assert len(rows) == len(got)
     bound = F.col("c_ts") <= F.col("a_ts") + F.expr("INTERVAL 1 HOUR")
     want = {(r.station_id, r.a_event_id, r.b_event_id, r.c_event_id, r.a_ts, r.c_ts)
             for r in stations.station_sequence_alerts_query(spark, sf_dir("sf0.01")).filter(bound).collect()}
@@ -155,8 +184,8 @@ def test_telemetry_and_metric_csv_streams(spark, scratch):
     assert spark.read.parquet(topic).count() == accepted
 
     folders, schema = _land_by_file(spark, os.path.join(scratch, "m"), "metric_csv_lines")
-    out, topic, q, ck = (os.path.join(scratch, "m", x) for x in ("out", "topic", "q", "ck"))
-    feed(spark, os.path.join(scratch, "m"), folders, schema, lambda s: jobs.metric_csv_job(s, out, topic, q, ck, DRAIN))
+    out, topic, q, first, ck = (os.path.join(scratch, "m", x) for x in ("out", "topic", "q", "first", "ck"))
+    feed(spark, os.path.join(scratch, "m"), folders, schema, lambda s: jobs.metric_csv_job(s, out, topic, q, first, ck, DRAIN))
     got = {(r.file, r.line_no): (r.name, r.data) for r in spark.read.parquet(out).collect()}
     want = {(r.file, r.line_no): (r.name, r.data) for r in replay.metric_csv_publish_query(spark, base).collect()}
     assert got == want

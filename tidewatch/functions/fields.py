@@ -2,8 +2,8 @@
 
 Each typed-field helper returns ``(value, bad)``: the parsed value (null for a
 missing or empty cell) and a flag that is true when the cell holds text that
-does not parse.  A non-empty cell whose value comes out null is rejected.  :func:`typed_record` combines a list of field specs into typed
-columns plus one ``error`` column naming the first field that failed; a line
+does not parse.  A non-empty cell whose value comes out null is rejected.
+:func:`typed_record` combines a list of field specs into typed columns plus one ``error`` column naming the first field that failed; a line
 with an error gets all typed fields null.
 """
 
@@ -21,8 +21,7 @@ from tidewatch.functions.times import real_date
 
 INT_RE = r"^[+-]?[0-9]+\z"
 DECIMAL_RE = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
-# A comma outside double quotes: followed by an even number of quotes.
-_UNQUOTED_COMMA = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+_QUOTED = r'"(?:[^"]++|"")*+"'
 
 
 def split_plain(line: Column, sep: str = ",") -> Column:
@@ -33,12 +32,13 @@ def split_plain(line: Column, sep: str = ",") -> Column:
 def split_quoted(line: Column) -> Column:
     """Split a CSV line with double-quote quoting and unquote each field.
 
-    A field wrapped in quotes loses them and "" inside becomes one quote; any
-    other field is kept exactly.
+    A field wrapped in quotes may hold commas; it loses the quotes, and "" inside
+    becomes one quote.  Any other field is kept exactly, quotes within it too.
     """
-    parts = F.split(line, _UNQUOTED_COMMA, -1)
+    # With a comma in front, every field starts with one.
+    parts = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(rf",({_QUOTED}(?=,|\z)|[^,]*+)"), F.lit(1))
     return F.transform(parts, lambda f: F.when(
-        f.rlike(r'^".*"$'), F.regexp_replace(F.regexp_extract(f, r'^"(.*)"$', 1), '""', '"')).otherwise(f))
+        f.rlike(rf"^{_QUOTED}\z"), F.replace(f.substr(F.lit(2), F.length(f) - 2), F.lit('""'), F.lit('"'))).otherwise(f))
 
 
 def field(arr: Column, i: int) -> Column:
@@ -98,7 +98,7 @@ def as_month_day_year(text: Column) -> tuple[Column, Column]:
 
 def as_iso_date(text: Column) -> tuple[Column, Column]:
     """yyyy-MM-dd of a real date."""
-    pat = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})$"
+    pat = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})\z"
     parts = [F.regexp_extract(text, pat, i).try_cast("int") for i in (1, 2, 3)]
     value = F.when(text.rlike(pat), real_date(parts[0], parts[1], parts[2]))
     return value, ~_blank(text) & value.isNull()

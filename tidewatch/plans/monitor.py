@@ -134,11 +134,13 @@ def encode_alert_messages_query(spark: SparkSession, base: str) -> DataFrame:
 def run_threshold_monitor(spark: SparkSession, log_path: str, alert_topic_path: str,
                           quarantine_path: str) -> DataFrame:
     """Batch run of the monitor: quarantine undecodable messages, append one
-    framed alert per event to the alert topic and return the judged rows."""
+    framed alert per event to the alert topic and return the judged rows.
+
+    A run over a log that was judged before adds only what is new since then."""
     log = topics.read_topic(spark, log_path)
-    (msg.undecodable(msg.decode_messages(log, keep_value=True))
-     .select("topic", "partition", "offset", "value", "reason")
-     .write.mode("append").parquet(quarantine_path))
+    damaged = (msg.undecodable(msg.decode_messages(log, keep_value=True))
+               .select("topic", "partition", "offset", "value", "reason"))
+    tables.append_new(damaged, quarantine_path, ["topic", "partition", "offset"])
     judged = judged_events(log)
-    topics.write_topic(alert_messages(judged), alert_topic_path, topics.ALERT_TOPIC)
+    topics.write_topic(alert_messages(judged), alert_topic_path, topics.ALERT_TOPIC, once=True)
     return monitor_rows(judged)

@@ -23,11 +23,16 @@ TIMED_LINES = "timed_metric_lines"
 
 # ------------------------------------------------------------ headed CSV loads
 
+def without_return(line: Column) -> Column:
+    """The line without the carriage return that belongs to its line break."""
+    return F.regexp_replace(line, r"\r\z", "")
+
+
 def classify_csv_lines(lines: DataFrame) -> DataFrame:
     """Metric CSV lines with ``line`` (trailing CR removed), ``fields`` and ``role``:
     'skipped' (empty or the file's first non-empty line), 'accepted' (at least
     four fields after unquoting) or 'rejected'."""
-    clean = lines.withColumn("line", F.regexp_replace("value", r"\r\z", ""))
+    clean = lines.withColumn("line", without_return(F.col("value")))
     first = (clean.filter(F.col("line") != "").groupBy("file").agg(F.min("line_no").alias("_hdr")))
     tagged = join_on(clean, first, ["file"], "left").withColumn("fields", fl.split_quoted(F.col("line")))
     role = (F.when((F.col("line") == "") | (F.col("line_no") == F.col("_hdr")), "skipped")

@@ -19,14 +19,18 @@ RECOMMENDED_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", app: str = "tidewatch",
-                  shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
-    """Create (or reuse) a session with :data:`RECOMMENDED_CONF` applied."""
-    builder = SparkSession.builder.master(master).appName(app)
-    conf = dict(RECOMMENDED_CONF)
-    conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
-    conf.update(extra or {})
-    for k, v in conf.items():
+def build_session(master: str | None = None, app: str = "tidewatch",
+                  shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
+    """Create (or reuse) a session with :data:`RECOMMENDED_CONF` applied.
+
+    Without ``master`` and ``shuffle_partitions``, those of spark-submit hold.
+    """
+    builder = SparkSession.builder.appName(app)
+    if master:
+        builder = builder.master(master)
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    for k, v in (RECOMMENDED_CONF | (extra or {})).items():
         builder = builder.config(k, v)
     spark = builder.getOrCreate()
     ship_package(spark)

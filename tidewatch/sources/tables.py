@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 def table_path(base: str, name: str) -> str:
@@ -35,6 +37,22 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     return df.repartition(target) if current < target else df
 
 
+def read_if_there(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The Parquet folder ``path``, or no rows if nothing has been written there yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
+def append_new(rows: DataFrame, path: str, keys: list[str]) -> None:
+    """Append the rows whose ``keys`` the folder does not hold yet, so that a rerun adds nothing twice."""
+    there = read_if_there(rows.sparkSession, path, rows.schema).select(*keys)
+    rows.join(there, keys, "left_anti").select(*rows.columns).write.mode("append").parquet(path)
+
+
 def table_glob(base: str, name: str) -> str:
     """A path pattern a file stream source accepts for the table's files.
 

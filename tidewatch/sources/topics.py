@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidewatch.sources.tables import read_if_there
+
 TOPIC_ROW = T.StructType([
     T.StructField("key", T.BinaryType()),
     T.StructField("value", T.BinaryType()),
@@ -70,11 +72,31 @@ def as_topic_rows(df: DataFrame, topic: str, key: str | None = None, value: str
     return df.select(k.alias("key"), F.col(value).cast("binary").alias("value"), F.lit(topic).alias("topic"))
 
 
-def write_topic(df: DataFrame, path: str, topic: str, key: str | None = None,
-                value: str = "value", kafka_options: dict | None = None) -> None:
-    """Append messages to a topic (batch)."""
+def with_positions(rows: DataFrame, append: int) -> DataFrame:
+    """Topic rows with the partition, offset and timestamp that a broker would add.
+
+    Each task writes a partition of its own, and the offsets of the n-th append
+    follow those of all earlier ones; like a broker's they may have gaps.
+    """
+    place = F.monotonically_increasing_id()  # the task in the upper bits, its row count in the lower 33
+    return rows.select("key", "value", "topic", F.shiftright(place, 33).cast("int").alias("partition"),
+                       (place % (1 << 33) + (append << 33)).alias("offset"),
+                       F.current_timestamp().alias("timestamp"))
+
+
+def write_topic(df: DataFrame, path: str, topic: str, key: str | None = None, value: str = "value",
+                kafka_options: dict | None = None, once: bool = False) -> None:
+    """Append messages to a topic (batch).
+
+    With ``once``, messages whose value the topic folder already holds are left
+    out: a job whose messages carry stable ids can then run again.
+    """
     rows = as_topic_rows(df, topic, key, value)
     if kafka_options:
         rows.write.format("kafka").options(**kafka_options).save()
-    else:
-        rows.write.mode("append").parquet(path)
+        return
+    there = read_if_there(df.sparkSession, path, TOPIC_ROW)
+    if once:
+        rows = rows.join(there.filter(F.col("topic") == topic).select("value"), "value", "left_anti")
+    last = there.agg(F.max("offset")).first()[0]
+    with_positions(rows, 0 if last is None else (last >> 33) + 1).write.mode("append").parquet(path)

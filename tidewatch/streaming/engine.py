@@ -4,9 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegerType, StructType
+
+from tidewatch.sources.tables import read_if_there
 
 BatchHandler = Callable[[DataFrame, int], None]
 
@@ -42,12 +45,28 @@ def write_batch(df: DataFrame, folder: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{folder.rstrip('/')}/batch={batch_id}")
 
 
-def read_batches(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
-    """All partial results written so far (empty when there are none)."""
-    try:
-        return spark.read.schema(schema).parquet(folder).drop("batch")
-    except Exception:
-        return spark.createDataFrame([], schema)
+def read_batches(spark: SparkSession, folder: str, schema: StructType, before: int | None = None) -> DataFrame:
+    """All partial results written so far, or by batches ``before`` one (empty when there are none)."""
+    rows = read_if_there(spark, folder, StructType([*schema.fields]).add("batch", IntegerType()))
+    return (rows if before is None else rows.filter(F.col("batch") < before)).drop("batch")
+
+
+def with_first_lines(lines: DataFrame, folder: str, batch_id: int, can_be_first: Column) -> DataFrame:
+    """A batch of file lines, and the first line that earlier batches saw of each of its files.
+
+    Parsers take a file's first line for its header and load the others.  When a
+    file is spread over batches, its first line so far, kept in ``folder``, is
+    judged again together with the lines that follow, so that every line but the
+    file's true first one is loaded, and only once, in whatever order they arrive.
+    """
+    def first(df: DataFrame) -> DataFrame:
+        row = F.struct(*[F.col(c) for c in lines.columns])
+        return df.filter(can_be_first).groupBy("file").agg(F.min_by(row, "line_no").alias("_l")).select("_l.*")
+
+    known = first(read_batches(lines.sparkSession, folder, lines.schema, before=batch_id))
+    both = lines.unionByName(known.join(lines.select("file").distinct(), "file", "left_semi").select(*lines.columns))
+    write_batch(first(both), folder, batch_id)
+    return both
 
 
 def drain(query: StreamingQuery) -> None:

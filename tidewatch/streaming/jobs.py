@@ -8,6 +8,8 @@ output table.
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -19,14 +21,13 @@ from tidewatch.functions.times import ms_to_ts
 from tidewatch.operators import messages as msg
 from tidewatch.operators.asof import asof_latest
 from tidewatch.operators import thresholds as th
-from tidewatch.operators.merge import keep_latest
 from tidewatch.operators.sessions import merge_intervals, session_starts
 from tidewatch.plans import ingest, replay
 from tidewatch.plans.monitor import alert_messages, monitor_rows
 from tidewatch.plans.sensors import is_hot
 from tidewatch.sources import topics
 from tidewatch.sources.tables import spread
-from tidewatch.streaming.engine import read_batches, start, write_batch
+from tidewatch.streaming.engine import read_batches, start, with_first_lines, write_batch
 
 # ------------------------------------------------------------ word counts
 
@@ -121,8 +122,8 @@ def telemetry_ingest_job(lines: DataFrame, out: str, topic_out: str, quarantine:
         try:
             write_batch(parsed, out, batch_id)
             ok = fl.rows_where(parsed, F.col("error").isNull())
-            write_batch(topics.as_topic_rows(ingest.sample_messages(ok), topics.TELEMETRY_TOPIC, value="message"),
-                        topic_out, batch_id)
+            rows = topics.as_topic_rows(ingest.sample_messages(ok), topics.TELEMETRY_TOPIC, value="message")
+            write_batch(topics.with_positions(rows, batch_id), topic_out, batch_id)
             write_batch(fl.rows_where(parsed, F.col("error").isNotNull()).select("file", "line_no", "error"),
                         quarantine, batch_id)
         finally:
@@ -130,18 +131,20 @@ def telemetry_ingest_job(lines: DataFrame, out: str, topic_out: str, quarantine:
     return start(lines, handle, checkpoint, trigger or {"processingTime": "5 seconds"})
 
 
-def metric_csv_job(lines: DataFrame, out: str, topic_out: str, quarantine: str, checkpoint: str,
+def metric_csv_job(lines: DataFrame, out: str, topic_out: str, quarantine: str, first_lines: str, checkpoint: str,
                    trigger: dict | None = None) -> StreamingQuery:
     """Load headed metric CSV files as they land: envelopes to ``out``, framed
     Avro events keyed by name to the event topic folder, rejects to ``quarantine``.
-    Files are expected to land whole, so each file's header is in its batch."""
+    ``first_lines`` keeps each file's first line, as a file may be spread over batches."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        classified = replay.classify_csv_lines(spread(batch)).persist()
+        lines = with_first_lines(batch, first_lines, batch_id, replay.without_return(F.col("value")) != "")
+        classified = replay.classify_csv_lines(spread(lines)).persist()
         try:
-            env = replay.csv_envelopes(classified)
+            # One load time for both outputs, as the ids depend on it.
+            env = replay.csv_envelopes(classified, F.lit(time.time_ns() // 1_000_000))
             write_batch(env, out, batch_id)
-            msgs = replay.event_messages(env).select("key", "value", F.lit(topics.EVENT_TOPIC).alias("topic"))
-            write_batch(msgs, topic_out, batch_id)
+            msgs = topics.as_topic_rows(replay.event_messages(env), topics.EVENT_TOPIC, key="key")
+            write_batch(topics.with_positions(msgs, batch_id), topic_out, batch_id)
             write_batch(fl.rows_where(classified, F.col("role") == "rejected").select("file", "line_no", "value"),
                         quarantine, batch_id)
         finally:
@@ -153,15 +156,20 @@ SESSION_PARTS = T.StructType([T.StructField("manufacturer", T.StringType()), T.S
                               T.StructField("last", T.LongType()), T.StructField("n", T.LongType())])
 
 
-def vehicle_sessions_job(lines: DataFrame, out: str, quarantine: str, checkpoint: str, gap_seconds: int = 5,
-                         trigger: dict | None = None) -> StreamingQuery:
+def vehicle_sessions_job(lines: DataFrame, out: str, quarantine: str, first_lines: str, checkpoint: str,
+                         gap_seconds: int = 5, trigger: dict | None = None) -> StreamingQuery:
     """Per batch, parse vehicle-sales files and keep per-manufacturer session
     fragments (first and last arrival, rows); fragments of different batches
-    are merged when the result is read."""
+    are merged when the result is read.
+
+    ``first_lines`` keeps each file's first line, as a file may be spread over
+    batches.  Lines equal to the first line are skipped, so a file's header
+    should arrive no later than its data."""
     gap = gap_seconds * 1_000_000
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        parsed = ingest.parse_vehicle_sales(spread(batch)).persist()
+        lines = with_first_lines(batch, first_lines, batch_id, F.lit(True))
+        parsed = ingest.parse_vehicle_sales(spread(lines)).persist()
         try:
             write_batch(fl.rows_where(parsed, F.col("error").isNotNull()).select("file", "line_no", "error"),
                         quarantine, batch_id)
@@ -188,61 +196,57 @@ def vehicle_sessions_result(spark: SparkSession, out: str, gap_seconds: int = 5)
 
 # ------------------------------------------------------------ threshold monitor
 
-STATE = T.StructType([T.StructField("name", T.StringType()), T.StructField("broker_ms", T.LongType()),
-                      T.StructField("ts", T.LongType()), T.StructField("id", T.StringType()),
-                      T.StructField("lower", T.DoubleType()), T.StructField("upper", T.DoubleType())])
+EVENTS = T.StructType([T.StructField("partition", T.IntegerType()), T.StructField("offset", T.LongType()),
+                       T.StructField("event_id", T.StringType()), T.StructField("name", T.StringType()),
+                       T.StructField("event_ts", T.LongType()), T.StructField("value", T.DoubleType()),
+                       T.StructField("broker_ms", T.LongType())])
+BOUNDS = T.StructType([T.StructField("name", T.StringType()), T.StructField("broker_ms", T.LongType()),
+                       T.StructField("ts", T.LongType()), T.StructField("id", T.StringType()),
+                       T.StructField("lower", T.DoubleType()), T.StructField("upper", T.DoubleType())])
 
 
-def threshold_monitor_job(log: DataFrame, out: str, alerts_out: str, state: str, checkpoint: str,
+def threshold_monitor_job(log: DataFrame, events_out: str, bounds_out: str, alerts_out: str, checkpoint: str,
                           trigger: dict | None = None) -> StreamingQuery:
-    """The monitor over both topics as one stream, bounds applied in arrival
-    (broker time) order.
-
-    The bounds in force per metric are kept as a table, one version per batch:
-    a batch's events see the previous version plus the batch's own valid
-    updates (as-of join on broker time, then envelope time and id), and the
-    next version keeps the latest update per metric.  Judged rows and framed
-    Avro alerts are written per batch.
+    """The monitor over both topics as one stream, bounds applied in broker-time order.
+
+    Every batch stores its decoded events and valid bounds and writes one framed
+    Avro alert per event, judged by all bounds that have arrived by then.
+    :func:`threshold_monitor_result` judges the stored events again, so that bounds
+    which arrive in a later batch than the events they govern count as well.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
         decoded = msg.decode_messages(spread(batch)).persist()
-        # Materialize once up front: the as-of join reads the decoded rows from
-        # several branches, which would otherwise each decode uncached parts.
-        decoded.count()
         try:
             events = (msg.decodable(decoded, "event", topics.EVENT_TOPIC)
                       .withColumn("value", th.payload_number(th.VALUE_KEY))
                       .select("partition", "offset", F.col("id").alias("event_id"), "name", "event_ts", "value",
                               F.unix_millis("broker_ts").alias("broker_ms")))
-            updates = (msg.decodable(decoded, "threshold", topics.THRESHOLD_TOPIC)
-                       .select("name", F.unix_millis("broker_ts").alias("broker_ms"), F.col("event_ts").alias("ts"),
-                               "id", th.payload_number(th.LOWER_KEY).alias("lower"),
-                               th.payload_number(th.UPPER_KEY).alias("upper"))
-                       .filter(F.col("lower").isNotNull() & F.col("upper").isNotNull()))
-            previous = (read_batches(decoded.sparkSession, state, STATE).filter(F.lit(False))
-                        if batch_id == 0 else decoded.sparkSession.read.parquet(f"{state}/batch={batch_id - 1}"))
-            bounds = previous.unionByName(updates)
-            judged = th.judge(asof_latest(events, bounds, ["name"], "broker_ms", "broker_ms", ["ts", "id"],
-                                          ["lower", "upper"], salt=8)).persist()
-            write_batch(monitor_rows(judged), out, batch_id)
-            write_batch(alert_messages(judged).drop("source_partition", "source_offset")
-                        .withColumn("topic", F.lit(topics.ALERT_TOPIC)), alerts_out, batch_id)
-            write_batch(keep_latest(None, bounds, ["name"], ["broker_ms", "ts", "id"]), state, batch_id)
-            judged.unpersist()
+            bounds = (msg.decodable(decoded, "threshold", topics.THRESHOLD_TOPIC)
+                      .select("name", F.unix_millis("broker_ts").alias("broker_ms"), F.col("event_ts").alias("ts"),
+                              "id", th.payload_number(th.LOWER_KEY).alias("lower"),
+                              th.payload_number(th.UPPER_KEY).alias("upper"))
+                      .filter(F.col("lower").isNotNull() & F.col("upper").isNotNull()))
+            write_batch(events, events_out, batch_id)
+            write_batch(bounds, bounds_out, batch_id)
         finally:
             decoded.unpersist()
+        stored = spark.read.schema(EVENTS).parquet(f"{events_out}/batch={batch_id}")
+        alerts = alert_messages(_judged_by_arrival(stored, read_batches(spark, bounds_out, BOUNDS)))
+        write_batch(topics.with_positions(topics.as_topic_rows(alerts, topics.ALERT_TOPIC), batch_id),
+                    alerts_out, batch_id)
     return start(log, handle, checkpoint, trigger or {"processingTime": "1 second"})
 
 
-MONITOR_ROWS = T.StructType([T.StructField("partition", T.IntegerType()), T.StructField("offset", T.LongType()),
-                             T.StructField("event_id", T.StringType()), T.StructField("name", T.StringType()),
-                             T.StructField("event_ts", T.LongType()), T.StructField("value", T.DoubleType()),
-                             T.StructField("lower_bound", T.DoubleType()),
-                             T.StructField("upper_bound", T.DoubleType()), T.StructField("status", T.StringType())])
+def threshold_monitor_result(spark: SparkSession, events_out: str, bounds_out: str) -> DataFrame:
+    """Every stored event with the bounds that were in force when the broker received it."""
+    return monitor_rows(_judged_by_arrival(read_batches(spark, events_out, EVENTS),
+                                           read_batches(spark, bounds_out, BOUNDS)))
 
 
-def threshold_monitor_result(spark: SparkSession, out: str) -> DataFrame:
-    return read_batches(spark, out, MONITOR_ROWS)
+def _judged_by_arrival(events: DataFrame, bounds: DataFrame) -> DataFrame:
+    return th.judge(asof_latest(events, bounds, ["name"], "broker_ms", "broker_ms", ["ts", "id"],
+                                ["lower", "upper"], salt=8))
 
 
 def hot_counts_watermarked(readings: DataFrame, delay: str = "1 minute", size: str = "1 minute",

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidewatch.session import scratch_path
 from tidewatch.sources import tables
-from tidewatch.streaming import jobs
+from tidewatch.streaming import jobs, sequences
 from tidewatch.streaming.engine import drain, file_stream
 
 DRAIN = {"availableNow": True}
@@ -67,7 +67,7 @@ def metric_csv_file_stream_query(spark: SparkSession, base: str) -> DataFrame:
     """Metric CSV files loaded as a stream into envelopes."""
     root = scratch_path(spark, "metric-csv-stream")
     drain(jobs.metric_csv_job(_source(spark, base, "metric_csv_lines"), f"{root}/out", f"{root}/topic",
-                              f"{root}/quarantine", f"{root}/checkpoint", DRAIN))
+                              f"{root}/quarantine", f"{root}/first-lines", f"{root}/checkpoint", DRAIN))
     return spark.read.parquet(f"{root}/out").drop("batch")
 
 
@@ -75,22 +75,21 @@ def vehicle_sessions_stream_query(spark: SparkSession, base: str) -> DataFrame:
     """Per-manufacturer arrival sessions computed as a stream of vehicle-sales files."""
     root = scratch_path(spark, "vehicle-stream")
     drain(jobs.vehicle_sessions_job(_source(spark, base, "vehicle_sale_lines"), f"{root}/out",
-                                    f"{root}/quarantine", f"{root}/checkpoint", trigger=DRAIN))
+                                    f"{root}/quarantine", f"{root}/first-lines", f"{root}/checkpoint",
+                                    trigger=DRAIN))
     return jobs.vehicle_sessions_result(spark, f"{root}/out")
 
 
 def threshold_monitor_stream_query(spark: SparkSession, base: str) -> DataFrame:
     """The threshold monitor as a stream over both topics, bounds in arrival order."""
     root = scratch_path(spark, "monitor-stream")
-    drain(jobs.threshold_monitor_job(_source(spark, base, "metric_messages"), f"{root}/out", f"{root}/alerts",
-                                     f"{root}/state", f"{root}/checkpoint", DRAIN))
-    return jobs.threshold_monitor_result(spark, f"{root}/out")
+    drain(jobs.threshold_monitor_job(_source(spark, base, "metric_messages"), f"{root}/events", f"{root}/bounds",
+                                     f"{root}/alerts", f"{root}/checkpoint", DRAIN))
+    return jobs.threshold_monitor_result(spark, f"{root}/events", f"{root}/bounds")
 
 
 def sequence_matches_stream_query(spark: SparkSession, base: str) -> DataFrame:
     """Humid -> large sub -> end sequences within one hour, detected as a stream."""
-    from tidewatch.streaming.sequences import OUTPUT, sequence_matches_job
-
     root = scratch_path(spark, "sequence-stream")
-    drain(sequence_matches_job(_source(spark, base, "station_events"), f"{root}/out", f"{root}/checkpoint", DRAIN))
-    return spark.read.schema(OUTPUT).parquet(f"{root}/out")
+    drain(sequences.station_rows_job(_source(spark, base, "station_events"), f"{root}/out", f"{root}/checkpoint", DRAIN))
+    return sequences.sequence_matches_result(spark, f"{root}/out")

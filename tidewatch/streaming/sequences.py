@@ -1,6 +1,11 @@
 """Continuous detection of the humid -> large sub -> end sequence per station.
 
-Per station, the state buffers the rows that can still take part in a match
+There are two forms.  :func:`station_rows_job` stores the few columns that decide
+about matches, and :func:`sequence_matches_result` finds the matches of all stored
+rows, in whatever order they arrived.  :func:`sequence_matches_job` reports each
+match as soon as it is certain, for rows that arrive at most ``delay`` late.
+
+For the latter, per station, the state buffers the rows that can still take part in a match
 (event id, time and three role flags) plus the ids of A rows already reported.
 A match (A, B, C) is reported once the watermark has passed C's time: then no
 row that belongs before C can still arrive, so B is truly the row right after A
@@ -15,12 +20,14 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState
 
-from tidewatch.plans.stations import is_humid, is_large_sub
+from tidewatch.operators.patterns import match_alerts, match_sequence
+from tidewatch.plans.stations import ALERT_TEXT, is_humid, is_large_sub
+from tidewatch.streaming.engine import read_batches, start, write_batch
 
 HUMID, LARGE_SUB, END = 1, 2, 4
 
@@ -40,7 +47,9 @@ def role_rows(events: DataFrame) -> DataFrame:
     flags = (F.when(is_humid(), HUMID).otherwise(0)
              + F.when(F.coalesce(is_large_sub(F.col("kind"), F.col("volume")), F.lit(False)), LARGE_SUB).otherwise(0)
              + F.when(F.coalesce(F.col("name") == "end", F.lit(False)), END).otherwise(0))
-    return events.select("station_id", "ts", "event_id", F.unix_micros("ts").alias("t_us"),
+    # Watermarks count whole milliseconds; rounded up, the last row's watermark passes the row itself.
+    up = F.timestamp_millis(F.ceil(F.unix_micros("ts") / 1000))
+    return events.select("station_id", up.alias("ts"), "event_id", F.unix_micros("ts").alias("t_us"),
                          F.coalesce(flags, F.lit(0)).cast("int").alias("flags"))
 
 
@@ -106,7 +115,7 @@ def _advance(station, batches: Iterator[pd.DataFrame], state: GroupState, within
     yield out[[f.name for f in OUTPUT.fields]]
 
 
-def sequence_matches(events: DataFrame, within: str = "1 hour", delay: str = "0 seconds") -> DataFrame:
+def sequence_matches(events: DataFrame, delay: str, within: str = "1 hour") -> DataFrame:
     """Streaming matches per station whose C is at most ``within`` after A.
 
     ``delay`` is how far behind the latest event time rows may arrive and
@@ -129,9 +138,32 @@ def _interval_us(text: str) -> int:
     return int(float(amount) * scale * 1_000_000)
 
 
-def sequence_matches_job(events: DataFrame, out: str, checkpoint: str, trigger: dict | None = None,
-                         within: str = "1 hour", delay: str = "0 seconds"):
+STORED = T.StructType([T.StructField("station_id", T.StringType()), T.StructField("event_id", T.LongType()),
+                       T.StructField("t_us", T.LongType()), T.StructField("flags", T.IntegerType())])
+
+
+def station_rows_job(events: DataFrame, out: str, checkpoint: str, trigger: dict | None = None):
+    """Store every row's station, id, time and roles."""
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        write_batch(role_rows(batch).select(*STORED.names), out, batch_id)
+    return start(events, handle, checkpoint, trigger)
+
+
+def sequence_matches_result(spark: SparkSession, out: str, within: str = "1 hour") -> DataFrame:
+    """All matches among the stored rows whose end comes at most ``within`` after the humid row."""
+    has = lambda role: F.col("flags").bitwiseAND(F.lit(role)) != 0
+    found = match_sequence(read_batches(spark, out, STORED), "station_id", "t_us", "event_id",
+                           a=has(HUMID), b=has(LARGE_SUB), c=has(END))
+    near = found.filter(F.col("c_ts") - F.col("a_ts") <= _interval_us(within))
+    return match_alerts(near, ALERT_TEXT, "station_id").select(
+        "station_id", F.col("a_id").alias("a_event_id"), F.col("b_id").alias("b_event_id"),
+        F.col("c_id").alias("c_event_id"), F.timestamp_micros("a_ts").alias("a_ts"),
+        F.timestamp_micros("c_ts").alias("c_ts"), "message")
+
+
+def sequence_matches_job(events: DataFrame, out: str, checkpoint: str, delay: str, trigger: dict | None = None,
+                         within: str = "1 hour"):
     """Append reported matches to the Parquet folder ``out`` (exactly-once file sink)."""
-    writer = (sequence_matches(events, within, delay).writeStream.format("parquet")
+    writer = (sequence_matches(events, delay, within).writeStream.format("parquet")
               .option("path", out).option("checkpointLocation", checkpoint).outputMode("append"))
     return writer.trigger(**(trigger or {"processingTime": "5 seconds"})).start()
