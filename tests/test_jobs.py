@@ -5,7 +5,7 @@ import os
 from pyspark.sql import functions as F
 
 from tidewatch.plans import ingest, monitor, replay
-from tidewatch.sources import tables
+from tidewatch.sources import tables, topics
 from tests.conftest import sf_dir
 from tests.envelopes import decode
 
@@ -77,3 +77,47 @@ def test_hot_sensor_monitor_writes_side_output(spark, scratch):
     sensors.run_hot_sensor_monitor(spark, base, hot, bursts)
     assert spark.read.parquet(hot).count() == sensors.hot_readings_query(spark, base).count()
     assert spark.read.parquet(bursts).count() == sensors.hot_sensor_monitor_query(spark, base).count() > 0
+
+
+def test_timed_replay_publishes_in_time_order_and_once(spark, scratch):
+    base = sf_dir("sf0.01")
+    lines = tables.read_table(spark, base, "timed_metric_lines")
+    topic, quarantine = os.path.join(scratch, "topic"), os.path.join(scratch, "quarantine")
+    for _ in range(2):
+        replay.run_timed_replay(spark, lines, topic, quarantine)
+    sent = [decode(bytes(r.value)) for r in spark.read.parquet(topic).orderBy("partition", "offset").collect()]
+    want = replay.timed_metric_replay_query(spark, base).orderBy("seq").collect()
+    assert [(m[2], m[3], m[4]) for m in sent] == [(r.id, r.name, r.timestamp) for r in want]
+    assert spark.read.parquet(quarantine).count() == replay.timed_metric_rejects_query(spark, base).count()
+
+
+def test_metric_csv_load_can_run_again(spark, scratch):
+    base = sf_dir("sf0.01")
+    lines = tables.read_table(spark, base, "metric_csv_lines")
+    topic, quarantine = os.path.join(scratch, "topic"), os.path.join(scratch, "quarantine")
+    for _ in range(2):
+        replay.run_metric_csv_load(spark, lines, topic, quarantine, 1_741_000_000_000)
+    assert spark.read.parquet(topic).count() == replay.metric_csv_publish_query(spark, base).count()
+    assert spark.read.parquet(quarantine).count() == replay.metric_csv_rejects_query(spark, base).count()
+
+
+def test_derived_thresholds_come_back_as_bounds(spark, scratch):
+    from tidewatch.operators import thresholds
+    from tidewatch.plans import metrics
+
+    base, topic = sf_dir("sf0.01"), os.path.join(scratch, "topic")
+    for _ in range(2):
+        metrics.run_threshold_derivation(spark, base, topic)
+    bounds = thresholds.valid_bounds(monitor.threshold_updates(topics.read_topic(spark, topic)))
+    got = sorted((r["name"], r["lower"], r["upper"]) for r in bounds.collect())
+    want = metrics.derived_threshold_updates_query(spark, base).collect()
+    assert got == sorted((r["name"], r["lower"], r["upper"]) for r in want) and want
+
+
+def test_sequence_alerts_are_written_once(spark, scratch):
+    from tidewatch.plans import stations
+
+    base, out = sf_dir("sf0.01"), os.path.join(scratch, "alerts")
+    for _ in range(2):
+        stations.run_station_sequence_alerts(spark, base, out)
+    assert spark.read.parquet(out).count() == stations.station_sequence_alerts_query(spark, base).count() > 0

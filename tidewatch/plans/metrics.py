@@ -264,6 +264,13 @@ def threshold_update_messages(derived: DataFrame) -> DataFrame:
     return derived.select(F.encode("name", "UTF-8").alias("key"), value.alias("value"))
 
 
+def run_threshold_derivation(spark: SparkSession, base: str, topic_path: str) -> None:
+    """Publish the bounds derived from each day's values, for the monitor to apply on
+    the next day.  A rerun publishes only bounds that are new or have changed."""
+    topics.write_topic(threshold_update_messages(derived_threshold_updates_query(spark, base)), topic_path,
+                       topics.THRESHOLD_TOPIC, key="key", once=True)
+
+
 def metric_mean_shift_query(spark: SparkSession, base: str) -> DataFrame:
     """Day-over-day shift of each metric's mean in units of the previous day's standard deviation."""
     d = (daily_values(spark, base).groupBy("name", "day")

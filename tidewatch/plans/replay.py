@@ -15,7 +15,7 @@ from tidewatch.operators import thresholds as th
 from tidewatch.operators.keyed import join_on
 from tidewatch.operators.ordering import global_sequence
 from tidewatch.plans.monitor import threshold_updates, topic_log
-from tidewatch.sources import tables
+from tidewatch.sources import tables, topics
 
 CSV_LINES = "metric_csv_lines"
 TIMED_LINES = "timed_metric_lines"
@@ -57,10 +57,24 @@ def csv_envelopes(classified: DataFrame, loaded_ms: Column | None = None) -> Dat
                      fl.field(F.col("fields"), 1).alias("name"), "timestamp", data.alias("data"))
 
 
-def event_messages(envelopes: DataFrame) -> DataFrame:
-    """Envelopes as framed Avro metric events (schema 11) keyed by name."""
+def event_messages(envelopes: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Envelopes as framed Avro metric events (schema 11) keyed by name; ``keep`` names further columns."""
     value = avro.encode_envelope(avro.EVENT_SCHEMA_ID, F.col("id"), F.col("name"), F.col("timestamp"), F.col("data"))
-    return envelopes.select("file", "line_no", F.encode("name", "UTF-8").alias("key"), value.alias("value"))
+    return envelopes.select("file", "line_no", F.encode("name", "UTF-8").alias("key"), value.alias("value"), *keep)
+
+
+def run_metric_csv_load(spark: SparkSession, lines: DataFrame, topic_path: str, quarantine_path: str,
+                        loaded_ms: int) -> None:
+    """Publish the accepted lines of headed metric files and quarantine the others.
+
+    Event ids follow from the line and the load time, so a failed load can run
+    again with the same ``loaded_ms`` without publishing anything twice.
+    """
+    classified = classify_csv_lines(lines)
+    rejected = fl.rows_where(classified, F.col("role") == "rejected").select("file", "line_no", "value")
+    tables.append_new(rejected, quarantine_path, ["file", "line_no"])
+    topics.write_topic(event_messages(csv_envelopes(classified, F.lit(loaded_ms))), topic_path, topics.EVENT_TOPIC,
+                       key="key", once=True)
 
 
 def metric_csv_publish_query(spark: SparkSession, base: str) -> DataFrame:
@@ -117,6 +131,17 @@ def encode_replayed_events_query(spark: SparkSession, base: str) -> DataFrame:
     return event_messages(ev.withColumn("data", replay_envelope_data()))
 
 
+def run_timed_replay(spark: SparkSession, lines: DataFrame, topic_path: str, quarantine_path: str) -> None:
+    """Publish timed lines as metric events in the order of their times and quarantine
+    lines that cannot be replayed.  A rerun publishes only what is new."""
+    classified = classify_timed_lines(lines)
+    rejected = fl.rows_where(classified, F.col("reason").isNotNull()).select("file", "line_no", "value", "reason")
+    tables.append_new(rejected, quarantine_path, ["file", "line_no"])
+    events = timed_events(classified).withColumn("data", replay_envelope_data())
+    topics.write_topic(event_messages(events, ("timestamp", "id")).withColumnRenamed("timestamp", "at"), topic_path,
+                       topics.EVENT_TOPIC, key="key", once=True, order=("at", "id", "file", "line_no"))
+
+
 def replayed_metric_monitor_query(spark: SparkSession, base: str) -> DataFrame:
     """Replayed events judged against the bounds published on the threshold topic."""
     ev = (timed_events(classify_timed_lines(tables.read_table(spark, base, TIMED_LINES, spread_out=True)))
@@ -130,7 +155,6 @@ def replayed_metric_monitor_query(spark: SparkSession, base: str) -> DataFrame:
                                 (F.when(~F.isnan("upper"), F.col("upper")), "upper_bound")]], "status")
 
 
-
 # Expected results in DuckDB SQL (used by the tests).
 _TIMED_SQL = r"""
 WITH s AS (

@@ -34,6 +34,11 @@ def station_sequence_alerts_query(spark: SparkSession, base: str) -> DataFrame:
         F.col("c_id").alias("c_event_id"), "a_ts", "c_ts", "message")
 
 
+def run_station_sequence_alerts(spark: SparkSession, base: str, out: str) -> None:
+    """Append an alert for every sequence whose first event has none in ``out`` yet."""
+    tables.append_new(station_sequence_alerts_query(spark, base), out, ["a_event_id"])
+
+
 # Expected results in DuckDB SQL (used by the tests).  DuckDB does not treat every
 # NaN bit pattern read from Parquet as NaN, so NaN is recognised by its text form.
 STATION_SEQUENCE_ALERTS_SQL = """

@@ -66,10 +66,12 @@ def read_topic_stream(spark: SparkSession, path: str, topic: str | None = None,
     return messages_of(reader.parquet(path), topic)
 
 
-def as_topic_rows(df: DataFrame, topic: str, key: str | None = None, value: str = "value") -> DataFrame:
-    """Shape ``df`` as (key, value, topic) rows ready for a topic sink."""
+def as_topic_rows(df: DataFrame, topic: str, key: str | None = None, value: str = "value",
+                  keep: tuple[str, ...] = ()) -> DataFrame:
+    """Shape ``df`` as (key, value, topic) rows ready for a topic sink; ``keep`` names further columns."""
     k = F.col(key).cast("binary") if key else F.lit(None).cast("binary")
-    return df.select(k.alias("key"), F.col(value).cast("binary").alias("value"), F.lit(topic).alias("topic"))
+    return df.select(k.alias("key"), F.col(value).cast("binary").alias("value"), F.lit(topic).alias("topic"),
+                     *keep)
 
 
 def with_positions(rows: DataFrame, append: int) -> DataFrame:
@@ -85,18 +87,22 @@ def with_positions(rows: DataFrame, append: int) -> DataFrame:
 
 
 def write_topic(df: DataFrame, path: str, topic: str, key: str | None = None, value: str = "value",
-                kafka_options: dict | None = None, once: bool = False) -> None:
+                kafka_options: dict | None = None, once: bool = False, order: tuple[str, ...] = ()) -> None:
     """Append messages to a topic (batch).
 
+    ``order`` names columns of ``df`` (other than key, value and topic) that sort
+    the messages: read by partition and offset, a topic folder returns that order.
     With ``once``, messages whose value the topic folder already holds are left
     out: a job whose messages carry stable ids can then run again.
     """
-    rows = as_topic_rows(df, topic, key, value)
+    rows = as_topic_rows(df, topic, key, value, order)
     if kafka_options:
-        rows.write.format("kafka").options(**kafka_options).save()
+        (rows.orderBy(*order) if order else rows).drop(*order).write.format("kafka").options(**kafka_options).save()
         return
     there = read_if_there(df.sparkSession, path, TOPIC_ROW)
     if once:
         rows = rows.join(there.filter(F.col("topic") == topic).select("value"), "value", "left_anti")
+    if order:
+        rows = rows.orderBy(*order)
     last = there.agg(F.max("offset")).first()[0]
     with_positions(rows, 0 if last is None else (last >> 33) + 1).write.mode("append").parquet(path)
