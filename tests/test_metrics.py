@@ -200,14 +200,14 @@ def _daily(evs):
     return d
 
 
-def test_exact_quantiles_bracketed_path(spark, case):
+def test_exact_quantiles(spark, case):
     from tidewatch.operators.quantiles import exact_quantiles
     base, evs = case
     daily = _daily(evs)
     qs = {"p01": 0.01, "p50": 0.5, "p99": 0.99}
     got = {(r.name, r.day): (r.n, r.p01, r.p50, r.p99) for r in exact_quantiles(
         metrics._finite_values(spark, base).withColumn("day", F.floor(F.col("event_ts") / 86_400_000)),
-        ["name", "day"], "value", qs, local_limit=0).collect()}
+        ["name", "day"], "value", qs).collect()}
     want = {}
     for key, vals in daily.items():
         s = sorted(vals)

@@ -1,73 +1,31 @@
-"""Exact order statistics per group without collecting a group into one task.
-
-The q-quantile of a group of n values is the value at rank ceil(q * n) of the
-ascending order.  A first pass brackets that rank with ``percentile_approx``
-(a mergeable sketch, so hot groups are pre-aggregated on the map side); a
-second pass counts the values below the bracket and ranks only the values
-inside it, which are a ~1/accuracy share of the group.
-"""
+"""Exact order statistics per group without collecting a group into one task."""
 
 from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewatch.operators.keyed import join_on
-from tidewatch.session import ensure_checkpoint_dir
-
-ACCURACY = 100_000
-LOCAL_LIMIT = 1_000_000
+from tidewatch.operators.running import running
 
 
-def target_rank(q: float, n: str = "n"):
+def target_rank(q: float, n: str = "n") -> Column:
     """ceil(q * n) computed in exact decimal arithmetic, at least 1."""
     return F.greatest(F.lit(1), F.ceil(F.lit(Decimal(str(q))) * F.col(n)).cast("long"))
 
 
-def exact_quantiles(df: DataFrame, group: list[str], value: str, qs: dict[str, float],
-                    accuracy: int = ACCURACY, local_limit: int = LOCAL_LIMIT) -> DataFrame:
+def exact_quantiles(df: DataFrame, group: list[str], value: str, qs: dict[str, float]) -> DataFrame:
     """One row per group: ``group``, n and one column per entry of ``qs``.
 
-    Groups of at most ``local_limit`` values are ranked directly (one window
-    over the group); larger groups go through the bracketing passes.  The
-    input is read several times, so it is checkpointed first.
+    The q-quantile of n values is the value at rank ceil(q * n) in ascending order.
+    Equal values are counted before anything is sorted, and the counts are added up
+    over ranges of values, so neither a large group nor a frequent value lands in
+    one task.
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    df = df.select(*group, value).checkpoint()
-    sizes = df.groupBy(*group).agg(F.count(F.lit(1)).alias("n"))
-    small = sizes.filter(F.col("n") <= local_limit)
-    ranked = (join_on(df, small, group)
-              .withColumn("_rank", F.row_number().over(Window.partitionBy(*group).orderBy(value))))
-    picks = [F.max(F.when(F.col("_rank") == target_rank(q), F.col(value))).alias(name) for name, q in qs.items()]
-    direct = ranked.groupBy(*group, "n").agg(*picks)
-    large = sizes.filter(F.col("n") > local_limit).select(*group)
-    if large.isEmpty():
-        return direct
-    return direct.unionByName(_bracketed(join_on(df, large, group), group, value, qs, accuracy))
-
-
-def _bracketed(df: DataFrame, group: list[str], value: str, qs: dict[str, float], accuracy: int) -> DataFrame:
-    margin = 3.0 / accuracy
-    probes = []
-    for q in qs.values():
-        probes += [max(0.0, q - margin), min(1.0, q + margin)]
-    stats = df.groupBy(*group).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.percentile_approx(F.col(value), probes, accuracy).alias("_probe"))
-    result = stats.select(*group, "n")
-    for i, (name, q) in enumerate(qs.items()):
-        band = stats.select(*group, target_rank(q).alias("_r"),
-                            F.col("_probe")[2 * i].alias("_lo"), F.col("_probe")[2 * i + 1].alias("_hi"))
-        tagged = join_on(df.select(*group, value), band, group)
-        below = (tagged.groupBy(*group)
-                 .agg(F.count_if(F.col(value) < F.col("_lo")).alias("_below")))
-        inside = tagged.filter((F.col(value) >= F.col("_lo")) & (F.col(value) <= F.col("_hi")))
-        w = Window.partitionBy(*group).orderBy(value)
-        picked = (join_on(inside, below, group)
-                  .withColumn("_rank", F.row_number().over(w) + F.col("_below"))
-                  .filter(F.col("_rank") == F.col("_r"))
-                  .select(*group, F.col(value).alias(name)))
-        result = join_on(result, picked, group, "left")
-    return result
+    counts = df.groupBy(*group, value).agg(F.count(F.lit(1)).alias("_upto"))
+    ranked = running(counts, group, [value], ["_upto"])
+    sizes = ranked.groupBy(*group).agg(F.max("_upto").alias("n"))
+    picks = [F.min(F.when(F.col("_upto") >= target_rank(q), F.col(value))).alias(name) for name, q in qs.items()]
+    return join_on(ranked, sizes, group).groupBy(*group, "n").agg(*picks)

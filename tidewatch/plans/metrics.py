@@ -283,32 +283,50 @@ def metric_mean_shift_query(spark: SparkSession, base: str) -> DataFrame:
             .select("name", "day", "n", "mean", "std", "shift"))
 
 
+def learned_history(values: DataFrame) -> DataFrame:
+    """What is known of each metric before each of its days, from all finite values of earlier days.
+
+    Takes name, day and value; returns name, day, history (how many values),
+    expected (their mean), spread (population standard deviation), least and
+    largest.  Days are summed up first, so only one row per metric and day is
+    windowed.  Means are taken relative to the metric's first one, which keeps
+    small spreads of large values exact.
+    """
+    usable = F.when(is_finite(F.col("value")), F.col("value"))
+    daily = values.groupBy("name", "day").agg(
+        F.count(usable).alias("n"), F.avg(usable).alias("mean"), F.var_pop(usable).alias("var"),
+        F.min(usable).alias("least"), F.max(usable).alias("largest"))
+    by_day = Window.partitionBy("name").orderBy("day")
+    whole = by_day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    earlier = by_day.rowsBetween(Window.unboundedPreceding, -1)
+    n, off = F.col("n"), F.col("mean") - F.col("first")
+    return (daily.withColumn("first", F.first("mean", ignorenulls=True).over(whole))
+            .select("name", "day", "first", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("history"),
+                    F.sum(n * off).over(earlier).alias("_off"),
+                    F.sum(n * (F.col("var") + off * off)).over(earlier).alias("_square"),
+                    F.min("least").over(earlier).alias("least"), F.max("largest").over(earlier).alias("largest"))
+            .withColumn("_off", F.when(F.col("history") > 0, F.col("_off") / F.col("history")))
+            .withColumn("_square", F.when(F.col("history") > 0, F.col("_square") / F.col("history")))
+            .select("name", "day", "history", (F.col("first") + F.col("_off")).alias("expected"),
+                    F.sqrt(F.greatest(F.lit(0.0), F.col("_square") - F.col("_off") * F.col("_off"))).alias("spread"),
+                    "least", "largest"))
+
+
 def learned_metric_baseline_query(spark: SparkSession, base: str, k: float = 3.0,
                                   min_history: int = 30) -> DataFrame:
     """Score every event against a baseline learned from its metric's earlier days.
 
-    The baseline of a metric on day D is the mean and population standard
-    deviation of all its finite values on days before D (an expanding window
-    over daily partial sums, so only one row per metric and day is windowed).
-    Each event gets expected = that mean, the band expected +- k*std, its
-    z-score and whether it falls outside the band; days with fewer than
-    ``min_history`` earlier values have no baseline.
+    The baseline of a metric on a day is the mean and population standard
+    deviation of all its finite values on earlier days.  Each event gets expected =
+    that mean, the band expected +- k*std, its z-score and whether it falls outside
+    the band; days with fewer than ``min_history`` earlier values have no baseline.
     """
     ensure_checkpoint_dir(spark)
     ev = (_events(spark, base).filter(is_finite(F.col("value")))
           .withColumn("day", utc_day(F.col("event_ts")))
           .select("partition", "offset", "name", "event_ts", "day", "value")
           .checkpoint())
-    daily = (ev.groupBy("name", "day")
-             .agg(F.count(F.lit(1)).alias("n"), F.sum("value").alias("s"),
-                  F.sum(F.col("value") * F.col("value")).alias("ss")))
-    w = Window.partitionBy("name").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    hist = (daily.withColumn("hn", F.sum("n").over(w)).withColumn("hs", F.sum("s").over(w))
-            .withColumn("hss", F.sum("ss").over(w))
-            .filter(F.col("hn") >= min_history)
-            .withColumn("expected", F.col("hs") / F.col("hn"))
-            .withColumn("spread", F.sqrt(F.greatest(F.lit(0.0),
-                                                    F.col("hss") / F.col("hn") - F.col("expected") ** 2)))
+    hist = (learned_history(ev).filter(F.col("history") >= min_history)
             .select("name", "day", "expected", "spread"))
     z = F.when(F.col("spread") > 0, (F.col("value") - F.col("expected")) / F.col("spread"))
     return (join_on(ev, hist, ["name", "day"], "left")

@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewatch.functions.numeric import is_finite
 from tidewatch.operators.windows import windowed_mean
 from tidewatch.sources import tables
 
@@ -37,6 +38,27 @@ def variant_mean_gap_query(spark: SparkSession, base: str, control: str = "contr
                     "treatment_mean", (F.col("treatment_mean") - F.col("control_mean")).alias("gap")))
 
 
+def variant_effect_by_product_query(spark: SparkSession, base: str, control: str = "control",
+                                    treatment: str = "treatment") -> DataFrame:
+    """Per product, treatment mean minus control mean, and that effect in units of its standard error.
+
+    Products with fewer than two finite measures in either variant show no noise and are left out.
+    """
+    obs = (tables.read_table(spark, base, OBSERVATIONS)
+           .filter(is_finite(F.col("cev")) & F.col("variant").isin(control, treatment)))
+    c = F.when(F.col("variant") == control, F.col("cev"))
+    t = F.when(F.col("variant") == treatment, F.col("cev"))
+    return (obs.groupBy("product")
+            .agg(F.count(c).alias("control_n"), F.count(t).alias("treatment_n"),
+                 F.avg(c).alias("control_mean"), F.avg(t).alias("treatment_mean"),
+                 F.var_samp(c).alias("_c"), F.var_samp(t).alias("_t"))
+            .filter((F.col("control_n") >= 2) & (F.col("treatment_n") >= 2))
+            .withColumn("effect", F.col("treatment_mean") - F.col("control_mean"))
+            .withColumn("std_error", F.sqrt(F.col("_c") / F.col("control_n") + F.col("_t") / F.col("treatment_n")))
+            .withColumn("t", F.when(F.col("std_error") > 0, F.col("effect") / F.col("std_error")))
+            .drop("_c", "_t"))
+
+
 # Expected results in DuckDB SQL (used by the tests).  DuckDB does not treat every
 # NaN bit pattern read from Parquet as NaN, so NaN is recognised by its text form.
 VARIANT_AVERAGE_SQL = """
@@ -60,3 +82,21 @@ WHERE cev IS NOT NULL AND CAST(cev AS VARCHAR) NOT ILIKE '%nan%' AND variant IN
 GROUP BY epoch_us(ts) // 3600000000
 HAVING count(*) FILTER (WHERE variant = 'control') > 0 AND count(*) FILTER (WHERE variant = 'treatment') > 0
 """
+
+VARIANT_EFFECT_BY_PRODUCT_SQL = """
+WITH per_product AS (
+    SELECT product, count(*) FILTER (WHERE variant = 'control') AS control_n,
+           count(*) FILTER (WHERE variant = 'treatment') AS treatment_n,
+           avg(cev) FILTER (WHERE variant = 'control') AS control_mean,
+           avg(cev) FILTER (WHERE variant = 'treatment') AS treatment_mean,
+           var_samp(cev) FILTER (WHERE variant = 'control') AS c,
+           var_samp(cev) FILTER (WHERE variant = 'treatment') AS t
+    FROM (SELECT * FROM variant_observations
+          WHERE variant IN ('control', 'treatment') AND cev IS NOT NULL
+            AND NOT regexp_matches(CAST(cev AS VARCHAR), '(?i)nan|inf'))
+    GROUP BY product)
+SELECT product, control_n, treatment_n, control_mean, treatment_mean, treatment_mean - control_mean AS effect,
+       sqrt(c / control_n + t / treatment_n) AS std_error,
+       (treatment_mean - control_mean) / nullif(sqrt(c / control_n + t / treatment_n), 0) AS t
+FROM per_product WHERE control_n >= 2 AND treatment_n >= 2
+"""
