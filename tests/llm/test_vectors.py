@@ -54,6 +54,17 @@ def test_a_group_larger_than_the_lists(spark, monkeypatch):
     assert run(spark.createDataFrame(rows, "vec_id long, embedding array<double>")) == plain(rows)
 
 
+def test_links_between_groups_that_fill_their_lists(spark):
+    rng = np.random.default_rng(3)
+    a, b = np.linalg.qr(rng.standard_normal((64, 2)))[0].T
+    centres = np.repeat([a, 0.94 * a + np.sqrt(1 - 0.94 ** 2) * b], 40, axis=0)
+    rows = np.vstack([centres + 0.008 * rng.standard_normal((80, 64)), rng.standard_normal((400, 64))])
+    rows = [(i, v.tolist()) for i, v in enumerate(rows)]
+    want = plain(rows)
+    assert [n for _, n, _ in want[:80]] == [79] * 80
+    assert run(spark.createDataFrame(rows, "vec_id long, embedding array<double>")) == want
+
+
 def test_odd_rows(spark):
     a, b = [1.0, 0.0, 0.0], [0.0, 1.0, 0.0]
     rows = [(1, a), (2, a), (2, a), (3, [2.0, 0.0, 0.0]), (4, b), (5, None), (6, []), (7, [0.0] * 3),

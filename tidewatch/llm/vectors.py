@@ -4,9 +4,10 @@ Every vector keeps a list of its nearest vectors.  The lists start from blocks
 of rows that lie next to each other on random orders of the space, and improve
 by joins with the neighbours of neighbours.  A fixed set of probe vectors,
 compared with all rows, audits how many links the lists hold; refinement goes on
-until that recall is reached.  Vectors whose whole list lies above the threshold
-have more links than a list holds, so within the groups that the lists connect
-all vectors are compared once more, in double precision and in blocks.
+until that recall is reached.  A vector can have more links than its list holds,
+so every comparison also reports which of its rows hang together by links of any
+number.  Within the groups that this connects, all vectors are compared once
+more, in double precision and in blocks.
 """
 
 from __future__ import annotations
@@ -29,7 +30,7 @@ ORDERS = 8
 BLOCK_ROWS = 512
 PROBES = 512
 RECALL = 0.99
-LISTS = "node long, ids array<long>, sims array<float>"
+LISTS = "node long, ids array<long>, sims array<float>, joined array<long>"
 
 
 def near_vectors(vectors: DataFrame, threshold: float = THRESHOLD, id_col: str = "vec_id",
@@ -55,8 +56,7 @@ def near_vectors(vectors: DataFrame, threshold: float = THRESHOLD, id_col: str =
                .checkpoint())
     nodes = classes.filter("node IS NOT NULL").select("node", "copies", "v")
     near = _lists(nodes, threshold, list_size, recall, max_rounds, seed)
-    edges = near.select("node", F.explode(F.arrays_zip("ids", "sims")).alias("e")).filter(F.col("e.sims") >= threshold - 1e-5)
-    groups = connected_components(edges.select(F.col("node").alias("a"), F.col("e.ids").alias("b")))
+    groups = connected_components(near.select(F.col("node").alias("a"), F.explode("joined").alias("b")))
     counted = (chunk_pairs(chunked(groups.withColumnRenamed("component", "group").join(nodes, "node"), 2 * BLOCK_ROWS))
                .groupBy("group", "i", "j").applyInPandas(_counter(threshold), "node long, links long, first long").checkpoint())
     components = connected_components(counted.select(F.col("node").alias("a"), F.col("first").alias("b")))
@@ -87,7 +87,7 @@ def _lists(nodes: DataFrame, threshold: float, size: int, recall: float, max_rou
     truth = _probe_links(unit, threshold, seed)
     lists = None
     for turn in range(max_rounds):
-        fresh = _by_order(unit, size, seed + turn) if turn % 2 == 0 else _by_neighbours(unit, lists, size)
+        fresh = _by_order(unit, threshold, size, seed + turn) if turn % 2 == 0 else _by_neighbours(unit, lists, threshold, size)
         lists = _merged(fresh if lists is None else lists.unionByName(fresh), size).checkpoint()
         if truth is None:
             break
@@ -124,7 +124,7 @@ def _probe_links(unit: DataFrame, threshold: float, seed: int) -> DataFrame | No
     return unit.mapInPandas(count, "node long, n long").groupBy("node").agg(F.sum("n").alias("n")).filter("n > 0").checkpoint()
 
 
-def _by_order(unit: DataFrame, size: int, seed: int) -> DataFrame:
+def _by_order(unit: DataFrame, threshold: float, size: int, seed: int) -> DataFrame:
     """Lists from blocks of rows that are next to each other on several random orders.
 
     The order follows the signs of random projections, so that close vectors
@@ -145,14 +145,14 @@ def _by_order(unit: DataFrame, size: int, seed: int) -> DataFrame:
     def nearest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in _blocks(batches, BLOCK_ROWS):
             for _, rows in batch.groupby(batch["u"].map(len)):
-                yield _top(rows["node"].to_numpy(), np.stack(rows["u"]), size)
+                yield _top(rows["node"].to_numpy(), np.stack(rows["u"]), threshold, size)
 
     placed = unit.select("node", "u", F.posexplode(F.pandas_udf(place, "array<double>")("u")).alias("order", "place"))
     return (placed.repartitionByRange("order", "place").sortWithinPartitions("order", "place").select("node", "u")
             .mapInPandas(nearest, LISTS))
 
 
-def _by_neighbours(unit: DataFrame, lists: DataFrame, size: int) -> DataFrame:
+def _by_neighbours(unit: DataFrame, lists: DataFrame, threshold: float, size: int) -> DataFrame:
     """Lists from comparing the members of every list with each other."""
     members = lists.select(F.col("node").alias("via"), F.explode(F.array_append("ids", F.col("node"))).alias("node"))
 
@@ -161,7 +161,7 @@ def _by_neighbours(unit: DataFrame, lists: DataFrame, size: int) -> DataFrame:
             ends = np.flatnonzero(np.diff(rows["via"].to_numpy())) + 1
             node, u = rows["node"].to_numpy(), rows["u"].to_numpy()
             for a, b in zip([0, *ends], [*ends, len(rows)]):
-                yield _top(node[a:b], np.stack(u[a:b]), size)
+                yield _top(node[a:b], np.stack(u[a:b]), threshold, size)
 
     def packed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held = []
@@ -179,7 +179,7 @@ def _by_neighbours(unit: DataFrame, lists: DataFrame, size: int) -> DataFrame:
 
 
 def _merged(lists: DataFrame, size: int) -> DataFrame:
-    """The ``size`` nearest of all lists of a node."""
+    """The ``size`` nearest of all lists of a node, and all that it is joined to."""
     def merge(ids: pd.Series, sims: pd.Series) -> pd.DataFrame:
         best = []
         for i, s in zip(ids, sims):
@@ -190,20 +190,29 @@ def _merged(lists: DataFrame, size: int) -> DataFrame:
         return pd.DataFrame(best, columns=["ids", "sims"])
 
     all_of = lambda c: F.flatten(F.collect_list(c))
-    return (lists.groupBy("node").agg(all_of("ids").alias("ids"), all_of("sims").alias("sims"))
-            .select("node", F.pandas_udf(merge, "ids array<long>, sims array<float>")("ids", "sims").alias("m")).select("node", "m.*"))
+    return (lists.groupBy("node").agg(all_of("ids").alias("ids"), all_of("sims").alias("sims"),
+                                       F.array_distinct(all_of("joined")).alias("joined"))
+            .select("node", F.pandas_udf(merge, "ids array<long>, sims array<float>")("ids", "sims").alias("m"), "joined")
+            .select("node", "m.*", "joined"))
 
 
-def _top(node: np.ndarray, unit: np.ndarray, size: int) -> pd.DataFrame:
-    """Each row's nearest other nodes among the given ones."""
+def _top(node: np.ndarray, unit: np.ndarray, threshold: float, size: int) -> pd.DataFrame:
+    """Each row's nearest other nodes among the given ones.
+
+    ``joined`` holds one node for all rows that links connect here, so that links
+    beyond the nearest ``size`` count too.
+    """
     sims = unit @ unit.T
     sims[node[:, None] == node[None, :]] = -2
     k = min(size, len(node) - 1)
     if k < 1:
-        return pd.DataFrame({"node": node[:0], "ids": [], "sims": []})
+        return pd.DataFrame({"node": node[:0], "ids": [], "sims": [], "joined": []})
     at = np.argpartition(-sims, k - 1, axis=1)[:, :k]
     best = np.take_along_axis(sims, at, axis=1)
-    return pd.DataFrame({"node": node, "ids": list(node[at]), "sims": list(best)})
+    linked = sims >= threshold - 1e-5
+    first = node[smallest_reachable(linked)] if linked.any() else node
+    return pd.DataFrame({"node": node, "ids": list(node[at]), "sims": list(best),
+                         "joined": [[b] if a != b else [] for a, b in zip(node, first)]})
 
 
 def _counter(threshold: float):
