@@ -65,6 +65,18 @@ def test_links_between_groups_that_fill_their_lists(spark):
     assert run(spark.createDataFrame(rows, "vec_id long, embedding array<double>")) == want
 
 
+def test_few_isolated_pairs_among_many_blocks(spark, monkeypatch):
+    monkeypatch.setattr(vectors, "BLOCK_ROWS", 4)
+    monkeypatch.setattr(vectors, "PROBES", 100)
+    rows = np.random.default_rng(7).standard_normal((3000, 64))
+    rows /= np.linalg.norm(rows, axis=1, keepdims=True)
+    rows[:60] = 0.905 * rows[60:120] + np.sqrt(1 - 0.905 ** 2) * rows[:60]
+    rows = [(i, v.tolist()) for i, v in enumerate(rows)]
+    due = sum(n for _, n, _ in plain(rows))
+    assert due > 60
+    assert sum(n for _, n, _ in run(spark.createDataFrame(rows, "vec_id long, embedding array<double>"))) >= 0.95 * due
+
+
 def test_odd_rows(spark):
     a, b = [1.0, 0.0, 0.0], [0.0, 1.0, 0.0]
     rows = [(1, a), (2, a), (2, a), (3, [2.0, 0.0, 0.0]), (4, b), (5, None), (6, []), (7, [0.0] * 3),

@@ -2,12 +2,15 @@
 
 Every vector keeps a list of its nearest vectors.  The lists start from blocks
 of rows that lie next to each other on random orders of the space, and improve
-by joins with the neighbours of neighbours.  A fixed set of probe vectors,
-compared with all rows, audits how many links the lists hold; refinement goes on
-until that recall is reached.  A vector can have more links than its list holds,
+by joins with the neighbours of neighbours.  A vector can have more links than its list holds,
 so every comparison also reports which of its rows hang together by links of any
 number.  Within the groups that this connects, all vectors are compared once
 more, in double precision and in blocks.
+
+Two audits decide when the search may end.  Some probe vectors get an invented
+neighbour just at the threshold, the hardest link to find; so the audit works
+for tables with few links too, and larger tables get more random orders.  Then
+the links counted for the probes are held against a comparison with all rows.
 """
 
 from __future__ import annotations
@@ -30,12 +33,12 @@ ORDERS = 8
 BLOCK_ROWS = 512
 PROBES = 512
 RECALL = 0.99
-LISTS = "node long, ids array<long>, sims array<float>, joined array<long>"
+LISTS = "node long, ids array<long>, sims array<float>, joined array<long>, met boolean"
 
 
 def near_vectors(vectors: DataFrame, threshold: float = THRESHOLD, id_col: str = "vec_id",
                  vector_col: str = "embedding", list_size: int = LIST_SIZE, recall: float = RECALL,
-                 max_rounds: int = 8, seed: int = 11) -> DataFrame:
+                 seed: int = 11) -> DataFrame:
     """One row per row of ``vectors``: ``vec_id``, ``n_links``, ``component_id`` and ``kept``.
 
     ``n_links`` counts the other rows whose cosine is ``threshold`` or more,
@@ -55,10 +58,7 @@ def near_vectors(vectors: DataFrame, threshold: float = THRESHOLD, id_col: str =
                .groupBy("key").agg(F.min("vec_id").alias("node"), F.count(F.lit(1)).alias("copies"), F.first("v").alias("v"))
                .checkpoint())
     nodes = classes.filter("node IS NOT NULL").select("node", "copies", "v")
-    near = _lists(nodes, threshold, list_size, recall, max_rounds, seed)
-    groups = connected_components(near.select(F.col("node").alias("a"), F.explode("joined").alias("b")))
-    counted = (chunk_pairs(chunked(groups.withColumnRenamed("component", "group").join(nodes, "node"), 2 * BLOCK_ROWS))
-               .groupBy("group", "i", "j").applyInPandas(_counter(threshold), "node long, links long, first long").checkpoint())
+    counted = _counted_links(nodes, threshold, list_size, recall, seed)
     components = connected_components(counted.select(F.col("node").alias("a"), F.col("first").alias("b")))
     links = counted.groupBy("node").agg(F.sum("links").alias("links"))
     of_class = (classes.drop("v").join(links, "node", "left").join(components, "node", "left")
@@ -81,30 +81,57 @@ def _usable(v):
     return v.isNotNull() & finite & F.exists(v, lambda x: x != 0)
 
 
-def _lists(nodes: DataFrame, threshold: float, size: int, recall: float, max_rounds: int, seed: int) -> DataFrame:
-    """Neighbour lists that hold ``recall`` of the probes' links, as far as a list has room."""
-    unit = nodes.select("node", F.pandas_udf(_unit, "array<float>")("v").alias("u")).checkpoint()
-    truth = _probe_links(unit, threshold, seed)
-    lists = None
-    for turn in range(max_rounds):
-        fresh = _by_order(unit, threshold, size, seed + turn) if turn % 2 == 0 else _by_neighbours(unit, lists, threshold, size)
-        lists = _merged(fresh if lists is None else lists.unionByName(fresh), size).checkpoint()
-        if truth is None:
-            break
-        hits = F.size(F.filter("sims", lambda s: s >= threshold))
-        held, due = (truth.join(lists, "node", "left")
-                     .select(F.least(F.coalesce(hits, F.lit(0)), F.col("n")).alias("held"), F.least("n", F.lit(size)).alias("due"))
-                     .agg(F.sum("held"), F.sum("due")).first())
-        if turn and (held or 0) >= recall * (due or 0):
-            break
-    return lists
-
-
-def _probe_links(unit: DataFrame, threshold: float, seed: int) -> DataFrame | None:
-    """``node`` and ``n``, the number of links, of at most :data:`PROBES` vectors, by brute force."""
+def _counted_links(nodes: DataFrame, threshold: float, size: int, recall: float, seed: int) -> DataFrame:
+    """``node``, ``links`` and ``first`` of every comparison within the groups that a search finds.
+
+    The search goes on until the probes have ``recall`` of their links on
+    average.  Once it has cost as much as comparing all rows, that is done.
+    """
+    unit = nodes.select("node", "copies", F.pandas_udf(_unit, "array<float>")("v").alias("u")).checkpoint()
     probes = unit.orderBy(F.xxhash64(F.lit(seed), "node")).limit(PROBES).toPandas()
-    if probes.empty:
-        return None
+    truth = _probe_links(unit, probes, threshold)
+    invented = _at_threshold(probes, threshold, seed)
+    placed = unit.select("node", "u", F.lit(False).alias("invented")).unionByName(
+        unit.sparkSession.createDataFrame(invented, "node long, u array<float>, invented boolean"))
+    n_rows, n_orders, turn, lists = unit.count(), 0, 0, None
+    while n_orders * BLOCK_ROWS < n_rows or turn == 1:
+        if turn % 2 == 0:
+            fresh, n_orders = _by_order(placed, threshold, size, seed + turn), n_orders + ORDERS
+        else:
+            fresh = _by_neighbours(unit, lists, threshold, size)
+        lists = _merged(fresh if lists is None else lists.unionByName(fresh), size).checkpoint()
+        turn += 1
+        if turn > 1 and lists.filter("met").count() >= recall * len(invented):
+            groups = connected_components(lists.select(F.col("node").alias("a"), F.explode("joined").alias("b")))
+            counted = _compared(groups.withColumnRenamed("component", "group"), nodes, threshold)
+            links = counted.groupBy("node").agg(F.sum("links").alias("links"))
+            held = (truth.join(links, "node", "left")
+                    .agg(F.avg(F.least(F.coalesce("links", F.lit(0)), F.col("n")) / F.col("n"))).first()[0])
+            if held is None or held >= recall:
+                return counted
+    return _compared(unit.select("node", F.size("u").cast("long").alias("group")), nodes, threshold)
+
+
+def _compared(groups: DataFrame, nodes: DataFrame, threshold: float) -> DataFrame:
+    return (chunk_pairs(chunked(groups.join(nodes, "node"), 2 * BLOCK_ROWS))
+            .groupBy("group", "i", "j").applyInPandas(_counter(threshold), "node long, links long, first long").checkpoint())
+
+
+def _at_threshold(probes: pd.DataFrame, threshold: float, seed: int) -> list[tuple]:
+    """For each probe, an invented vector whose cosine with it is ``threshold``."""
+    rng, out = np.random.default_rng(seed), []
+    for node, u in zip(probes["node"], probes["u"]):
+        if len(u) > 1:
+            u = np.asarray(u, np.float64)
+            across = rng.standard_normal(len(u))
+            across -= (across @ u) * u
+            across *= np.sqrt(max(0, 1 - threshold ** 2) / (across @ across))
+            out.append((int(node), (threshold * u + across).tolist(), True))
+    return out
+
+
+def _probe_links(unit: DataFrame, probes: pd.DataFrame, threshold: float) -> DataFrame:
+    """``node`` and ``n``, the number of links, of the probes that have any, by brute force."""
     ids, by_length = probes["node"].to_numpy(), {}
     for i, u in enumerate(probes["u"]):
         by_length.setdefault(len(u), []).append(i)
@@ -116,9 +143,10 @@ def _probe_links(unit: DataFrame, threshold: float, seed: int) -> DataFrame | No
             lengths = batch["u"].map(len).to_numpy()
             for n, (at, probe) in blocks.items():
                 if (lengths == n).any():
-                    own = batch["node"].to_numpy()[lengths == n]
-                    hit = np.stack(batch["u"][lengths == n]) @ probe.T >= threshold
-                    total[at] += (hit & (own[:, None] != ids[at][None, :])).sum(axis=0)
+                    own, copies = (batch[c].to_numpy()[lengths == n] for c in ("node", "copies"))
+                    # Single precision: what may lie below the threshold is not asked for.
+                    hit = np.stack(batch["u"][lengths == n]) @ probe.T >= threshold + 1e-5
+                    total[at] += copies @ (hit & (own[:, None] != ids[at][None, :]))
         yield pd.DataFrame({"node": ids, "n": total})
 
     return unit.mapInPandas(count, "node long, n long").groupBy("node").agg(F.sum("n").alias("n")).filter("n > 0").checkpoint()
@@ -129,6 +157,7 @@ def _by_order(unit: DataFrame, threshold: float, size: int, seed: int) -> DataFr
 
     The order follows the signs of random projections, so that close vectors
     mostly share a long prefix; rows that share it all are ordered by one more.
+    Invented rows enter no list; ``met`` tells that one came upon a link.
     """
     def place(us: pd.Series) -> pd.Series:
         out = np.empty(len(us), object)
@@ -145,10 +174,14 @@ def _by_order(unit: DataFrame, threshold: float, size: int, seed: int) -> DataFr
     def nearest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in _blocks(batches, BLOCK_ROWS):
             for _, rows in batch.groupby(batch["u"].map(len)):
-                yield _top(rows["node"].to_numpy(), np.stack(rows["u"]), threshold, size)
-
-    placed = unit.select("node", "u", F.posexplode(F.pandas_udf(place, "array<double>")("u")).alias("order", "place"))
-    return (placed.repartitionByRange("order", "place").sortWithinPartitions("order", "place").select("node", "u")
+                node, u, invented = rows["node"].to_numpy(), np.stack(rows["u"]), rows["invented"].to_numpy(bool)
+                yield _top(node[~invented], u[~invented], threshold, size)
+                met = node[invented][(u[invented] @ u[~invented].T >= threshold - 1e-5).any(axis=1)]
+                none = pd.Series([[]] * len(met), dtype=object)
+                yield pd.DataFrame({"node": met, "ids": none, "sims": none, "joined": none, "met": True})
+
+    placed = unit.select("node", "u", "invented", F.posexplode(F.pandas_udf(place, "array<double>")("u")).alias("order", "place"))
+    return (placed.repartitionByRange("order", "place").sortWithinPartitions("order", "place").select("node", "u", "invented")
             .mapInPandas(nearest, LISTS))
 
 
@@ -191,9 +224,9 @@ def _merged(lists: DataFrame, size: int) -> DataFrame:
 
     all_of = lambda c: F.flatten(F.collect_list(c))
     return (lists.groupBy("node").agg(all_of("ids").alias("ids"), all_of("sims").alias("sims"),
-                                       F.array_distinct(all_of("joined")).alias("joined"))
-            .select("node", F.pandas_udf(merge, "ids array<long>, sims array<float>")("ids", "sims").alias("m"), "joined")
-            .select("node", "m.*", "joined"))
+                                       F.array_distinct(all_of("joined")).alias("joined"), F.max("met").alias("met"))
+            .select("node", F.pandas_udf(merge, "ids array<long>, sims array<float>")("ids", "sims").alias("m"), "joined", "met")
+            .select("node", "m.*", "joined", "met"))
 
 
 def _top(node: np.ndarray, unit: np.ndarray, threshold: float, size: int) -> pd.DataFrame:
@@ -206,13 +239,14 @@ def _top(node: np.ndarray, unit: np.ndarray, threshold: float, size: int) -> pd.
     sims[node[:, None] == node[None, :]] = -2
     k = min(size, len(node) - 1)
     if k < 1:
-        return pd.DataFrame({"node": node[:0], "ids": [], "sims": [], "joined": []})
+        none = pd.Series(dtype=object)
+        return pd.DataFrame({"node": node[:0], "ids": none, "sims": none, "joined": none, "met": False})
     at = np.argpartition(-sims, k - 1, axis=1)[:, :k]
     best = np.take_along_axis(sims, at, axis=1)
     linked = sims >= threshold - 1e-5
     first = node[smallest_reachable(linked)] if linked.any() else node
     return pd.DataFrame({"node": node, "ids": list(node[at]), "sims": list(best),
-                         "joined": [[b] if a != b else [] for a, b in zip(node, first)]})
+                         "joined": [[b] if a != b else [] for a, b in zip(node, first)], "met": False})
 
 
 def _counter(threshold: float):
