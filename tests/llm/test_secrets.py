@@ -58,6 +58,15 @@ def test_keys_must_parse(key):
     assert kinds(armoured.replace(text, "not a key at all\n")) == []
 
 
+@pytest.mark.parametrize("end", ["\n", "\r\n"])
+def test_keys_inside_json_strings(end):
+    body = base64.encodebytes(RSA_KEY).decode()
+    armoured = f"-----BEGIN PRIVATE KEY-----\n{body}-----END PRIVATE KEY-----\n".replace("\n", end)
+    text = json.dumps({"type": "service_account", "private_key": armoured})
+    assert [text[a:b][:10] + text[a:b][-8:] for k, a, b in secrets.find_spans(text) if k == "private_key"] == ["-----BEGINKEY-----"]
+    assert "private_key" in kinds(json.dumps(text).replace("/", "\\/"))
+
+
 def test_openssh_fields_must_fit():
     field = lambda b: len(b).to_bytes(4, "big") + b
     key = secrets.OPENSSH_MAGIC + field(b"none") * 2 + field(b"") + (1).to_bytes(4, "big") + field(b"p" * 50) + field(b"q" * 90)

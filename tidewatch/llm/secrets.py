@@ -121,7 +121,8 @@ def _armoured_keys(text: str):
         if m[1] == "BEGIN":
             begin = m
         elif begin:
-            body = text[begin.end():m.start()]
+            # In JSON and source strings, line ends and slashes are written with a backslash.
+            body = re.sub(r"\\+/", "/", re.sub(r"\\+[rn]", "\n", text[begin.end():m.start()]))
             # Encrypted keys carry header lines ("Name: value") before a blank line.
             body = re.split(r"\n\s*\n", body.strip(), maxsplit=1)[-1] if ":" in body else body
             if is_private_key(_from_base64("".join(body.split()))) or "ENCRYPTED" in text[begin.start():begin.end() + 80]:
