@@ -22,6 +22,14 @@ def test_article_elements_win_over_their_surroundings():
     assert main_text("<article><p>Tiny.</p></article>") == "Tiny."
 
 
+def test_dropped_elements_end_without_their_end_tag():
+    assert main_text(f"<html><head><title>T</title><meta charset=x><body><p>{LONG}") == LONG
+    assert main_text(f"<head><title>T</title><p>{LONG}") == main_text(f"<head><title>T</title>{LONG}") == LONG
+    assert main_text(f'<ul><li class="menu"><ul><li>a<li>b</ul>c<li class="menu">d</ul><p>{LONG}') == LONG
+    assert main_text(f'<div><p class="share">Share<p>{LONG}</div><p class="share">Share<div>{LONG}</div>') == f"{LONG}\n\n{LONG}"
+    assert main_text(f'<div><span class="ad">Buy</div><table><tr><td class="menu">a<td>{LONG}</table>') == LONG
+
+
 def test_odd_pages(spark):
     assert main_text(None) == main_text("") == main_text("<p> </p>") == main_text("<nav>a</nav>") == ""
     assert main_text("plain text &lt; markup") == "plain text < markup"

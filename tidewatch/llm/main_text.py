@@ -29,6 +29,14 @@ CONTAINERS = {"article", "body", "div", "main", "section", "table", "td"}
 BLOCKS = CONTAINERS | {"address", "blockquote", "caption", "center", "dd", "details", "dl", "dt", "fieldset", "figcaption",
                        "figure", "h1", "h2", "h3", "h4", "h5", "h6", "header", "hgroup", "hr", "html", "li", "ol", "p",
                        "pre", "summary", "tbody", "tfoot", "th", "thead", "tr", "ul"}
+HEAD_CONTENT = {"base", "basefont", "bgsound", "head", "link", "meta", "noscript", "script", "style", "template", "title"}
+CELLS, ROW_GROUPS = {"td", "th"}, {"tbody", "tfoot", "thead"}
+#: Elements whose end tag may be left out, with the start tags that end them.
+ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "p": (BLOCKS | {"aside", "dialog", "footer", "form", "menu", "nav"}) - {"html", "body", "caption"},
+            **dict.fromkeys(CELLS, CELLS | {"tr"} | ROW_GROUPS), "tr": {"tr"} | ROW_GROUPS, **dict.fromkeys(ROW_GROUPS, ROW_GROUPS)}
+#: How far up a start tag ends elements; other tags only end the innermost block.
+SCOPES = {"li": {"ul", "ol", "menu", "table"}, **dict.fromkeys(("dt", "dd"), {"dl", "table"}),
+          **dict.fromkeys(CELLS | {"tr"} | ROW_GROUPS, {"table"})}
 #: Words in a class, id or role that mark an element as no part of the article.
 ASIDE_NAMES = re.compile(
     r"(?i)(?<![a-z])(ads?|adverts?|advertisements?|advertising|alert|banner|breadcrumbs?|comments?|complementary|consent|"
@@ -44,11 +52,14 @@ class PageLines(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.lines, self.words = [], []  # lines: (text, element, whether inside an article)
         self.open, self.n_open = [(0, "html")], 0
-        self.skipped, self.depth = "", 0
+        self.tags, self.skipped, self.skipped_at = [], "", 0  # tags: the open blocks, and what is skipped
 
     def handle_starttag(self, tag, attrs):
+        self._end_implied(tag)
+        if tag not in VOID and (tag in BLOCKS or tag in DROPPED or tag == self.skipped):
+            self.tags.append(tag)
         if self.skipped:
-            self.depth += tag == self.skipped
+            pass
         elif tag in VOID:
             self.words.append(" ")
             if tag == "hr":
@@ -56,7 +67,9 @@ class PageLines(HTMLParser):
         elif tag in DROPPED or self._is_aside(tag, attrs):
             self.end_line()
             self.lines += [("", 0, False)] * WINDOW
-            self.skipped, self.depth = tag, 1
+            if tag not in BLOCKS and tag not in DROPPED:
+                self.tags.append(tag)
+            self.skipped, self.skipped_at = tag, len(self.tags) - 1
         elif tag in BLOCKS:
             self.end_line()
             if tag in CONTAINERS:
@@ -69,11 +82,16 @@ class PageLines(HTMLParser):
             self.handle_starttag(tag, attrs)
 
     def handle_endtag(self, tag):
+        at = self._opened_at(tag)
+        if at is not None:
+            del self.tags[at:]
         if self.skipped:
-            self.depth -= tag == self.skipped
-            if not self.depth:
-                self.skipped = ""
-        elif tag in BLOCKS:
+            if at is None or at > self.skipped_at:
+                return
+            self.skipped = ""
+            if at == self.skipped_at:
+                return
+        if tag in BLOCKS:
             self.end_line()
             if tag in CONTAINERS and any(t == tag for _, t in self.open[1:]):
                 while self.open.pop()[1] != tag:
@@ -81,6 +99,8 @@ class PageLines(HTMLParser):
                 self.lines.append(("", 0, False))
 
     def handle_data(self, data):
+        if self.skipped == "head" and self.tags[-1] == "head" and data.strip():
+            self._end_implied("body")
         if not self.skipped:
             self.words.append(data)
 
@@ -91,6 +111,29 @@ class PageLines(HTMLParser):
             if text:
                 self.lines.append((text, self.open[-1][0], self._in_article()))
 
+    def _end_implied(self, tag):
+        """End the elements that the start of ``tag`` ends in HTML, without a tag of their own."""
+        if "head" in self.tags and (tag == "body" or self.tags[-1] == "head" and tag not in HEAD_CONTENT):
+            del self.tags[self.tags.index("head"):]
+        scope = SCOPES.get(tag)
+        for at in range(len(self.tags) - 1, -1, -1):
+            if tag in ENDED_BY.get(self.tags[at], ()):
+                del self.tags[at:]
+            elif self.tags[at] in (scope or BLOCKS | DROPPED):
+                break
+        if self.skipped and len(self.tags) <= self.skipped_at:
+            self.skipped = ""
+
+    def _opened_at(self, tag):
+        """Where the element that an end tag ends is in ``tags``; cells and tables hold back tags of other kinds."""
+        if tag in BLOCKS or tag in DROPPED or tag == self.skipped:
+            for at in range(len(self.tags) - 1, -1, -1):
+                if self.tags[at] == tag:
+                    return at
+                if self.tags[at] in ("td", "th", "table") and tag not in ("td", "th", "tr", "tbody", "tfoot", "thead", "table", "body", "html"):
+                    return None
+        return None
+
     def _in_article(self):
         return any(t in ("article", "main") for _, t in self.open)
 
