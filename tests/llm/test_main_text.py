@@ -30,6 +30,15 @@ def test_dropped_elements_end_without_their_end_tag():
     assert main_text(f'<div><span class="ad">Buy</div><table><tr><td class="menu">a<td>{LONG}</table>') == LONG
 
 
+def test_names_and_teasers_do_not_cost_the_article():
+    for name in ("content has-sidebar", "post no-comments", "elementor-widget-text-editor", "sidebar-container"):
+        assert main_text(f'<nav>Menu</nav><div class="{name}"><p>{LONG}</p><div class="ad">Buy</div></div>') == LONG
+    for name in ("nav-item", "sidebar left", "comments-area", "cookie_notice"):
+        assert main_text(f'<div class="{name}"><p>{LONG}</p></div><div><p>{LONG} {LONG}</p></div>') == f"{LONG} {LONG}"
+    cards = f"<article><p>{LONG}</p></article>" * 3
+    assert f"{LONG} {LONG} {LONG}" in main_text(f"<div><p>{LONG} {LONG} {LONG}</p></div><section>{cards}</section>")
+
+
 def test_odd_pages(spark):
     assert main_text(None) == main_text("") == main_text("<p> </p>") == main_text("<nav>a</nav>") == ""
     assert main_text("plain text &lt; markup") == "plain text < markup"

@@ -37,26 +37,43 @@ ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "p": (BLOCKS |
 #: How far up a start tag ends elements; other tags only end the innermost block.
 SCOPES = {"li": {"ul", "ol", "menu", "table"}, **dict.fromkeys(("dt", "dd"), {"dl", "table"}),
           **dict.fromkeys(CELLS | {"tr"} | ROW_GROUPS, {"table"})}
-#: Words in a class, id or role that mark an element as no part of the article.
-ASIDE_NAMES = re.compile(
-    r"(?i)(?<![a-z])(ads?|adverts?|advertisements?|advertising|alert|banner|breadcrumbs?|comments?|complementary|consent|"
-    r"contentinfo|cookies?|disqus|footer|login|masthead|menu|modal|nav|navbar|navigation|newsletter|notices?|popup|promo|"
-    r"promos|promoted|related|replies|respond|share|sharing|sidebar|signup|social|sponsored|sponsors?|subscribe|toolbar|"
-    r"widget)(?![a-z])")
+#: Names in a class, id or role that mark an element as no part of the article.
+ASIDE_NAMES = set(
+    "ad ads advert adverts advertisement advertisements advertising alert banner breadcrumb breadcrumbs comment comments "
+    "complementary consent contentinfo cookie cookies disqus footer login masthead menu modal nav navbar navigation "
+    "newsletter notice notices popup promo promos promoted related replies respond share sharing sidebar signup social "
+    "sponsored sponsor sponsors subscribe toolbar widget".split())
+#: Words that may stand next to these in one name, as in "nav-item" or "sidebar-left".
+NEUTRAL_WORDS = set(
+    "area article bar block bottom box button buttons container form global group holder icons inner item items left link "
+    "links list main outer overlay page panel post posts primary right secondary section site slot small top unit wrap "
+    "wrapper".split())
+
+
+def is_aside_name(name: str) -> bool:
+    """Whether a whole name, not only a part of it, marks what is no part of an article."""
+    words = [w for w in re.split(r"[^a-z]+", name.lower()) if w]
+    return any(w in ASIDE_NAMES for w in words) and all(w in ASIDE_NAMES or w in NEUTRAL_WORDS for w in words)
 
 
 class PageLines(HTMLParser):
-    """Lines of a page with the element that each stands in; dropped elements leave a gap."""
+    """Lines of a page with the element that each stands in; dropped elements leave a gap.
+
+    Elements dropped for their name are read like others; ``without_asides`` empties
+    their lines once it is known that they do not hold most of the page's text.
+    """
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.lines, self.words = [], []  # lines: (text, element, whether inside an article)
         self.open, self.n_open = [(0, "html")], 0
         self.tags, self.skipped, self.skipped_at = [], "", 0  # tags: the open blocks, and what is skipped
+        self.asides, self.aside_of = [0], {}  # the aside around each aside, and around lines
+        self.inside = []  # open asides: (number, place in tags, tag)
 
     def handle_starttag(self, tag, attrs):
         self._end_implied(tag)
-        if tag not in VOID and (tag in BLOCKS or tag in DROPPED or tag == self.skipped):
+        if tag not in VOID and self._is_tracked(tag):
             self.tags.append(tag)
         if self.skipped:
             pass
@@ -64,14 +81,15 @@ class PageLines(HTMLParser):
             self.words.append(" ")
             if tag == "hr":
                 self.end_line()
-        elif tag in DROPPED or self._is_aside(tag, attrs):
+        elif tag in DROPPED or tag == "header" and not self._in_article():
             self.end_line()
             self.lines += [("", 0, False)] * WINDOW
-            if tag not in BLOCKS and tag not in DROPPED:
-                self.tags.append(tag)
             self.skipped, self.skipped_at = tag, len(self.tags) - 1
-        elif tag in BLOCKS:
-            self.end_line()
+        else:
+            if self._is_aside(tag, attrs):
+                self._start_aside(tag)
+            if tag in BLOCKS:
+                self.end_line()
             if tag in CONTAINERS:
                 self.n_open += 1
                 self.open.append((self.n_open, tag))
@@ -85,6 +103,7 @@ class PageLines(HTMLParser):
         at = self._opened_at(tag)
         if at is not None:
             del self.tags[at:]
+            self._end_asides()
         if self.skipped:
             if at is None or at > self.skipped_at:
                 return
@@ -109,6 +128,8 @@ class PageLines(HTMLParser):
             text = " ".join("".join(self.words).split())
             self.words = []
             if text:
+                if self.inside:
+                    self.aside_of[len(self.lines)] = self.inside[-1][0]
                 self.lines.append((text, self.open[-1][0], self._in_article()))
 
     def _end_implied(self, tag):
@@ -123,10 +144,11 @@ class PageLines(HTMLParser):
                 break
         if self.skipped and len(self.tags) <= self.skipped_at:
             self.skipped = ""
+        self._end_asides()
 
     def _opened_at(self, tag):
         """Where the element that an end tag ends is in ``tags``; cells and tables hold back tags of other kinds."""
-        if tag in BLOCKS or tag in DROPPED or tag == self.skipped:
+        if self._is_tracked(tag):
             for at in range(len(self.tags) - 1, -1, -1):
                 if self.tags[at] == tag:
                     return at
@@ -138,10 +160,36 @@ class PageLines(HTMLParser):
         return any(t in ("article", "main") for _, t in self.open)
 
     def _is_aside(self, tag, attrs):
-        if tag == "header":
-            return not self._in_article()
-        return tag not in ("html", "body", "main") and any(
-            name in ("class", "id", "role") and value and ASIDE_NAMES.search(value) for name, value in attrs)
+        return tag not in ("html", "body", "main", "header") and any(
+            name in ("class", "id", "role") and value and any(map(is_aside_name, value.split())) for name, value in attrs)
+
+    def _is_tracked(self, tag):
+        return tag in BLOCKS or tag in DROPPED or any(tag == kind for _, _, kind in self.inside)
+
+    def _start_aside(self, tag):
+        self.end_line()
+        self.lines += [("", 0, False)] * WINDOW
+        if not self._is_tracked(tag):
+            self.tags.append(tag)
+        self.asides.append(self.inside[-1][0] if self.inside else 0)
+        self.inside.append((len(self.asides) - 1, len(self.tags) - 1, tag))
+
+    def _end_asides(self):
+        while self.inside and len(self.tags) <= self.inside[-1][1]:
+            self.end_line()
+            self.inside.pop()
+
+    def without_asides(self):
+        """The lines, with those of asides emptied, unless the aside holds most of the text."""
+        sizes = [0] * len(self.asides)
+        for line, aside in self.aside_of.items():
+            sizes[aside] += len(self.lines[line][0])
+        for aside in range(len(sizes) - 1, 0, -1):
+            sizes[self.asides[aside]] += sizes[aside]
+        total, gone = sum(len(text) for text, _, _ in self.lines), [False]
+        for aside in range(1, len(sizes)):
+            gone.append(gone[self.asides[aside]] or 2 * sizes[aside] <= total)
+        return [("", 0, False) if gone[self.aside_of.get(i, 0)] else line for i, line in enumerate(self.lines)]
 
 
 def main_text(html: str | None) -> str:
@@ -150,7 +198,7 @@ def main_text(html: str | None) -> str:
     page.feed(html or "")
     page.close()
     page.end_line()
-    lines, regions = page.lines, []
+    lines, regions = page.without_asides(), []
     sizes = [len(text) for text, _, _ in lines] + [0] * WINDOW
     start, surge = None, 0
     for i in range(len(lines) + 1):
@@ -165,7 +213,9 @@ def main_text(html: str | None) -> str:
         return ""
     least = min(SURGE_CHARS, max(regions)[0])
     kept = {i for surge, a, b in regions if surge >= least for i in range(a, b) if lines[i][0]}
-    if any(lines[i][2] for i in kept):
+    surge_in, surge_out = (max(sum(len(text) for text, _, inside in lines[i:i + WINDOW] if inside == within)
+                               for i in range(len(lines))) for within in (True, False))
+    if surge_in >= surge_out and any(lines[i][2] for i in kept):
         kept = {i for i in kept if lines[i][2]}
     elements = {lines[i][1] for i in kept}
     return "\n\n".join(text for i, (text, element, _) in enumerate(lines) if text and (i in kept or element in elements))
