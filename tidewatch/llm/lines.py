@@ -1,7 +1,8 @@
 """Remove lines that many documents share, keeping each in one document.
 
-The lines' hashes are range-partitioned and sorted by document and position, so
-that the first row of a hash is the occurrence that stays.  Decisions come back
+The lines' hashes are range-partitioned by hash and document, so that the
+documents of a hash are counted where they lie.  The document with the largest id
+keeps its lines.  Decisions come back
 as sparse bitmaps per document, not as text: ``dropped`` maps the index of a
 64-line block to the bits of the lines that go, and holds only blocks where a
 line goes.  Everything runs as built-in expressions.
