@@ -128,9 +128,14 @@ def token_files_query(spark: SparkSession, base: str, tokenizer_file: str | None
     return with_checksum(read_tokens(spark, path))
 
 
+def tokenizer_path(name: str) -> str:
+    """A vocabulary file in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def default_tokenizer() -> str:
-    """The word-level BPE vocabulary in the folder that ``TOKENIZER_DIR`` names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    """The word-level BPE vocabulary."""
+    return tokenizer_path("word_bpe_49k.json")
 
 
 _ENCODERS: dict[int, WordEncoder] = {}
