@@ -129,11 +129,15 @@ class BytePairs:
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Per text, its ids as little-endian 32-bit integers; null and empty texts have none."""
-        return [ids for part in by_length(texts) for ids in self._encode_part(part)]
+        out = []
+        for part in by_length(texts):
+            if len(part) == 1:  # possibly a very long text
+                out.append(b"".join(self._encode_part([piece])[0] for piece in _pieces(part[0] or "")))
+            else:
+                out += self._encode_part(part)
+        return out
 
     def _encode_part(self, texts: list[str | None]) -> list[bytes]:
-        if sum(len(t or "") for t in texts) > MOST:  # one very long text
-            return [b"".join(self._encode_part([piece])[0] for piece in _pieces(texts[0]))]
         if len(self.known) > REMEMBERED_WORDS:
             self.known.clear()
         split = [self._words(text or "") for text in texts]
@@ -242,10 +246,11 @@ def byte_characters() -> list[str]:
     return [chr(b if b in shown else next(free)) for b in range(256)]
 
 
-def _pieces(text: str, most: int = MOST):
+def _pieces(text: str):
+    """A text in parts of about :data:`MOST` characters that end between words."""
     start = 0
     while start < len(text):
-        cut = CUT.search(text, start + most)
+        cut = CUT.search(text, start + MOST)
         end = cut.start() if cut else len(text)
         yield text[start:end]
         start = end
