@@ -2,15 +2,19 @@ import os
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from tests.conftest import sf_dir
-from tidewatch.llm import token_files
+from tidewatch.llm import batches, token_files
 
 TOKENIZER = token_files.default_tokenizer()
+WHOLE = Tokenizer.from_file(TOKENIZER)
+BY_WORD = token_files.WordEncoder(WHOLE.to_str())
 
 
 def whole(tokenizer, text):
@@ -30,9 +34,24 @@ def test_round_trip_equals_whole_text_encoding(spark):
 @settings(max_examples=150, deadline=None)
 @given(st.text(alphabet=st.one_of(st.characters(codec="utf-8"), st.sampled_from(" \t\n\x0b\x1c\x85\xa0ΣσςİıÁ'st<|endoftext|>")), max_size=40))
 def test_word_by_word_equals_whole_text(text):
-    encoder = token_files.WordEncoder(open(TOKENIZER, encoding="utf-8").read())
-    want = Tokenizer.from_file(TOKENIZER).encode(text, add_special_tokens=False).ids
-    assert np.frombuffer(encoder.encode([text.encode()])[0], "<i4").tolist() == want
+    want = WHOLE.encode(text, add_special_tokens=False).ids
+    lengths, ids = BY_WORD.encode(pa.array([None, text, "", text]))
+    assert lengths.tolist() == [0, len(want), 0, len(want)] and ids.tolist() == want + want
+
+
+def test_bounded_parts_and_forgotten_words_change_nothing(monkeypatch):
+    texts = pa.array([f"word{i % 7} other{i}  Été\n" * (i % 5) for i in range(300)])
+    vocabulary = open(TOKENIZER, encoding="utf-8").read()
+    want = token_files.WordEncoder(vocabulary).encode(texts)
+    monkeypatch.setattr(token_files, "ranges_by_length", lambda sizes: batches.ranges_by_length(sizes, 90))
+    got = token_files.WordEncoder(vocabulary, remembered=5).encode(texts[3:])
+    assert got[0].tolist() == want[0][3:].tolist() and got[1].tolist() == want[1][want[0][:3].sum():].tolist()
+
+
+def test_tokenizers_that_keep_white_space_are_refused():
+    with open(token_files.tokenizer_path("byte_bpe_50k.json"), encoding="utf-8") as f:
+        with pytest.raises(ValueError):
+            token_files.WordEncoder(f.read())
 
 
 def test_odd_rows_and_file_layout(spark, scratch):

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 
+import numpy as np
+
 MOST = 2_000_000
 
 
@@ -23,3 +25,13 @@ def by_length(texts: Sequence, most: int = MOST) -> Iterator[list]:
         size += length
     if part:
         yield part
+
+
+def ranges_by_length(lengths: np.ndarray, most: int = MOST) -> Iterator[tuple[int, int]]:
+    """The same parts as ``(start, end)`` positions, from the lengths of the texts."""
+    ends, start = np.cumsum(lengths), 0
+    while start < len(ends):
+        before = ends[start] - lengths[start]
+        end = max(start + 1, int(np.searchsorted(ends, before + most, side="right")))
+        yield start, end
+        start = end

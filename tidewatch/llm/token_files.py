@@ -12,15 +12,17 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidewatch.llm.batches import by_length
+from tidewatch.llm.batches import ranges_by_length
 from tidewatch.session import scratch_path, ship_package
 from tidewatch.sources.tables import read_table
 
@@ -36,32 +38,63 @@ _ARROW_SCHEMA = pa.schema([
 
 
 class WordEncoder:
-    """Encodes texts word by word, remembering each word's ids.
+    """Encodes texts by their distinct words, remembering each word's ids.
 
-    This gives the tokenizer's own ids for tokenizers that never join characters
-    across ASCII white space (they split there and drop it), several times faster
-    than encoding whole texts, as most words of a text were seen before.
+    A batch of texts is split and its words are numbered by Arrow; only words that
+    are new go to the tokenizer, and numpy puts the ids of all texts together.  This
+    gives the tokenizer's own ids for tokenizers that never join characters across
+    ASCII white space (they split there and drop it); others are refused.
     """
 
     def __init__(self, tokenizer_json: str, remembered: int = REMEMBERED_WORDS):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
-        self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.remembered, self.known = remembered, {}
+        self.tokenizer, self.remembered = Tokenizer.from_str(tokenizer_json), remembered
+        self._forget()
+        words = ["Ab", "12", "\u00e9", ".", "'s"]
+        apart = [i for w in words for i in self._ids(w)]
+        if any(self._ids(gap.join(words)) != apart for gap in (" ", "\t", "\n\n ")):
+            raise ValueError("the tokenizer does not split texts at white space and drop it")
 
-    def encode(self, texts: list[bytes]) -> list[bytes]:
-        """Per UTF-8 text, its ids as little-endian 32-bit integers."""
-        return [ids for part in by_length(texts) for ids in self._encode_part(part)]
+    def _ids(self, text: str) -> list[int]:
+        return self.tokenizer.encode(text, add_special_tokens=False).ids
 
-    def _encode_part(self, texts: list[bytes]) -> list[bytes]:
+    def _forget(self) -> None:
+        self.known: dict[str, int] = {"": 0}
+        self.starts, self.lengths, self.ids = np.zeros(1, np.int64), np.zeros(1, np.int64), np.zeros(0, "<i4")
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The number of ids of each text, and the ids of all texts, one after the other; null texts have none."""
+        sizes = pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False)
+        parts = [self._encode_part(texts[a:b]) for a, b in ranges_by_length(sizes)]
+        lengths, ids = zip(*parts) if parts else ([np.zeros(0, np.int64)], [np.zeros(0, "<i4")])
+        return np.concatenate(lengths), np.concatenate(ids)
+
+    def _encode_part(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         if len(self.known) > self.remembered:
-            self.known.clear()
-        split = [text.split() for text in texts]
-        fresh = [w for w in set().union(*split) if w not in self.known]
-        encoded = self.tokenizer.encode_batch([w.decode() for w in fresh], add_special_tokens=False)
-        self.known.update((w, np.array(e.ids, "<i4").tobytes()) for w, e in zip(fresh, encoded))
-        return [b"".join(map(self.known.__getitem__, words)) for words in split]
+            self._forget()
+        split = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
+        words = split.flatten().dictionary_encode()
+        distinct = self._numbers(words.dictionary.to_pylist())
+        word = distinct[words.indices.to_numpy()]
+        lengths = self.lengths[word]
+        ends = np.concatenate([[0], np.cumsum(lengths)])
+        place = np.repeat(self.starts[word] - ends[:-1], lengths) + np.arange(ends[-1])
+        borders = split.offsets.to_numpy() - split.offsets[0].as_py()
+        return np.diff(ends[borders]), self.ids[place]
+
+    def _numbers(self, words: list[str]) -> np.ndarray:
+        """Each word's number in the table of known words, after adding those that are new."""
+        fresh = [w for w in words if w not in self.known]
+        if fresh:
+            encoded = [e.ids for e in self.tokenizer.encode_batch(fresh, add_special_tokens=False)]
+            lengths = np.fromiter(map(len, encoded), np.int64, len(encoded))
+            self.known.update(zip(fresh, range(len(self.known), len(self.known) + len(fresh))))
+            self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(lengths) - lengths])
+            self.lengths = np.concatenate([self.lengths, lengths])
+            self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(encoded), "<i4", int(lengths.sum()))])
+        return np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
 
 
 def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int,
@@ -75,22 +108,21 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int,
     ship_package(spark)
     with open(tokenizer_file, encoding="utf-8") as f:
         tokenizer = spark.sparkContext.broadcast(f.read())
-    end = np.array([end_id], "<i4").tobytes()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, part, start = _encoder(tokenizer.value), TaskContext.get().partitionId(), 0
         for batch in batches:
-            ids = [x + end for x in encoder.encode([t or b"" for t in batch["text"].to_pylist()])]
-            lengths = np.array([len(x) // 4 for x in ids], np.int64)
+            lengths, ids = encoder.encode(batch["text"])
+            ids = np.insert(ids, np.cumsum(lengths), end_id)
+            lengths = lengths + 1
             ends = np.cumsum(lengths)
             yield pa.RecordBatch.from_arrays([
-                pa.array(np.full(len(ids), part, np.int32)), batch["doc_id"], pa.array(start + ends - lengths),
+                pa.array(np.full(len(lengths), part, np.int32)), batch["doc_id"], pa.array(start + ends - lengths),
                 pa.array(lengths), pa.ListArray.from_arrays(
-                    pa.array(np.concatenate([[0], ends]).astype(np.int32)),
-                    pa.array(np.frombuffer(b"".join(ids), "<i4")))], schema=_ARROW_SCHEMA)
+                    pa.array(np.concatenate([[0], ends]).astype(np.int32)), pa.array(ids))], schema=_ARROW_SCHEMA)
             start += int(lengths.sum())
 
-    text = F.col(text_col).cast("binary")
+    text = F.col(text_col).cast("string")
     (docs.select(F.col(id_col).cast("long").alias("doc_id"), text.alias("text"))
      .repartitionByRange("doc_id")
      .sortWithinPartitions("doc_id", F.xxhash64("text"))
