@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from tests.conftest import sf_dir
-from tidewatch.llm import blocks, minhash
+from tidewatch.llm import blocks, graph, minhash
 from tidewatch.llm.graph import connected_components
 
 
@@ -79,7 +79,9 @@ def test_sketches_estimate_similarity():
     assert got[0, 1] == pytest.approx(0.5, abs=0.12) and got[0, 0] == 1 and got[2, 2] == 1
 
 
-def test_components_of_chains_and_stars(spark):
+@pytest.mark.parametrize("part_links", [500_000, 20])
+def test_components_of_chains_and_stars(spark, monkeypatch, part_links):
+    monkeypatch.setattr(graph, "PART_LINKS", part_links)
     links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 140)] + [(139, 90), (7, 7), (None, 3)]
     got = dict(map(tuple, connected_components(spark.createDataFrame(links, "a long, b long")).collect()))
     assert got == {**{i: 0 for i in range(41)}, **{i: 90 for i in [90, *range(100, 140)]}}
