@@ -16,7 +16,9 @@ FILE = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 @pytest.fixture(scope="module")
 def pairs():
     with open(FILE, encoding="utf-8") as f:
-        return byte_bpe.BytePairs(f.read())
+        pairs = byte_bpe.BytePairs(f.read())
+    pairs.prepare()
+    return pairs
 
 
 @pytest.fixture(scope="module")

@@ -16,9 +16,10 @@ import heapq
 import json
 import re
 import zlib
+from collections.abc import Iterator
+from hashlib import sha256
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -39,7 +40,7 @@ NEVER = int(np.iinfo(np.int64).max)
 #: Bytes beyond which a word is merged with a queue.
 LONG_WORD = 100
 #: Words whose ids a worker remembers; beyond it, it starts afresh.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 250_000
 
 
 class BytePairs:
@@ -66,12 +67,15 @@ class BytePairs:
             self.bytes_of[i] = token.encode() if token in self.special else as_bytes(token)
         for token, i in self.special.items():
             self.bytes_of[i] = token.encode()
-        self.byte_ids = [vocab[c] for c in byte_characters()]
         self._specials = re.compile("|".join(map(re.escape, sorted(self.special, key=len, reverse=True))) or r"(?!)")
-        self._read_merges(model["merges"], vocab)
         self.known: dict[str, bytes] = {}
+        self.proposed: dict[bytes, int] = {}
 
-    def _read_merges(self, merges: list, vocab: dict[str, int]) -> None:
+    def prepare(self) -> None:
+        """Read the merges, which only encoding needs."""
+        model = json.loads(self._json)["model"]
+        merges, vocab = model["merges"], model["vocab"]
+        self.byte_ids = [vocab[c] for c in byte_characters()]
         pairs = [m.split(" ") if isinstance(m, str) else m for m in merges]
         left, right, made = (np.array([vocab[t] for t in ts], np.int64) for ts in
                              ([a for a, _ in pairs], [b for _, b in pairs], [a + b for a, b in pairs]))
@@ -129,6 +133,8 @@ class BytePairs:
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Per text, its ids as little-endian 32-bit integers; null and empty texts have none."""
+        if not self.proposed:
+            self.prepare()
         out = []
         for part in by_length(texts):
             if len(part) == 1:  # possibly a very long text
@@ -279,7 +285,7 @@ def token_text(ids: Column, tokenizer_file: str) -> Column:
 
     def decode(lists: pa.Array) -> pa.Array:
         pairs = _pairs(vocabulary.value)
-        return pa.array([pairs.decode(x.as_py() or []) for x in lists], pa.string())
+        return pa.array([pairs.decode(ids.tolist()) for ids in _each(lists)], pa.string())
 
     return F.arrow_udf(decode, "string").asNondeterministic()(ids)
 
@@ -295,14 +301,19 @@ def round_trip_query(spark: SparkSession, base: str, tokenizer_file: str | None
     path = tokenizer_file or tokenizer_path("byte_bpe_50k.json")
     encoded = encoded_documents(read_table(spark, base, "documents"), path)
     return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
-                          F.pandas_udf(_sha256, "string")("ids").alias("ids_sha256"),
+                          F.arrow_udf(_sha256, "string")("ids").alias("ids_sha256"),
                           F.sha2(token_text(F.col("ids"), path).cast("binary"), 256).alias("decoded_sha256"))
 
 
-def _sha256(ids: pd.Series) -> pd.Series:
-    from hashlib import sha256
+def _sha256(lists: pa.Array) -> pa.Array:
+    """Checksums of lists of ids as little-endian 32-bit integers."""
+    return pa.array([sha256(ids.astype("<u4").tobytes()).hexdigest() for ids in _each(lists)], pa.string())
+
 
-    return pd.Series([sha256(np.asarray(x, "<u4").tobytes()).hexdigest() for x in ids], dtype=object)
+def _each(lists: pa.Array) -> Iterator[np.ndarray]:
+    """The lists of an Arrow array as numpy arrays; null ones are empty."""
+    values, ends = lists.values.to_numpy(), lists.offsets.to_numpy()
+    return (values[a:b] for a, b in zip(ends[:-1], ends[1:]))
 
 
 def _broadcast(tokenizer_file: str):
