@@ -31,7 +31,7 @@ PIECE = 4 << 20
 #: Counted terms that a task holds before it passes them on.
 HELD_TERMS = 300_000
 #: Cells of one matrix of sources and terms.
-CELLS = 1 << 20
+CELLS = 1 << 17
 #: Combinations of two sources and a term that are looked at in one step.
 STEP = 1 << 20
 
