@@ -9,7 +9,8 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tidewatch.plans import ingest, sensors, text
-from tidewatch.streaming import jobs
+from tidewatch.operators import thresholds as th
+from tidewatch.streaming import clock, jobs, monitor
 from tidewatch.streaming.engine import drain, file_stream
 from tests.conftest import sf_dir
 from tests.envelopes import decode, load_messages, parse_number
@@ -111,14 +112,32 @@ def shuffled(folders):
     return [folders[1], folders[0], folders[2]]
 
 
-def test_threshold_monitor_stream(spark, scratch):
+def closing(spark, scratch, schema, **values):
+    """A folder with a made-up last row, which moves the watermark past everything."""
+    path = os.path.join(scratch, "staged", "closing")
+    clock.close(spark, path, schema, **values)
+    return path
+
+
+@pytest.mark.parametrize("delay", ["0 seconds", "30 days"])
+def test_threshold_monitor_stream(spark, scratch, delay):
     folders, schema = land(spark, scratch, "metric_messages", "timestamp", reverse=False)
-    ev, bd, al, ck = (os.path.join(scratch, x) for x in ("events", "bounds", "alerts", "ck"))
-    feed(spark, scratch, shuffled(folders), schema, lambda s: jobs.threshold_monitor_job(s, ev, bd, al, ck, DRAIN))
-    got = {(r.partition, r.offset): r.status for r in jobs.threshold_monitor_result(spark, ev, bd).collect()}
-    assert got == expected_by_arrival(sf_dir("sf0.01"))
-    alerts = spark.read.parquet(al)
-    assert alerts.count() == alerts.select("partition", "offset").distinct().count() == len(got)
+    ev, al, ck = (os.path.join(scratch, x) for x in ("events", "alerts", "ck"))
+    last = closing(spark, scratch, schema, timestamp=F.lit(clock.END_OF_TIME))
+    feed(spark, scratch, shuffled(folders) + [last], schema, lambda s: monitor.threshold_monitor_job(s, ev, al, ck, DRAIN, delay))
+    want = expected_by_arrival(sf_dir("sf0.01"))
+    got = [((r.partition, r.offset), r.status) for r in monitor.threshold_monitor_result(spark, ev).collect()]
+    assert len(got) == len(want) and dict(got) == want
+    # The last alert published for each event says the same.
+    alerts = {}
+    for r in sorted(spark.read.parquet(al).collect(), key=lambda r: r.batch):
+        _, _, id_, name, ts, data = decode(b"\0\0\0\0\x0b" + bytes(r.value)[5:])
+        alerts[id_] = data.get("STATUS")
+    ids = {r.id: (r.partition, r.offset) for r in spark.createDataFrame(list(want), "partition int, offset long")
+           .select("partition", "offset", th.alert_id("partition", "offset").alias("id")).collect()}
+    assert {ids[i]: status for i, status in alerts.items()} == want
+    if delay != "0 seconds":  # nothing had to be corrected
+        assert spark.read.parquet(al).count() == len(want)
 
 
 def test_files_spread_over_batches_load_as_whole_ones(spark, scratch):

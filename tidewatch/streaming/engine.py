@@ -45,10 +45,14 @@ def write_batch(df: DataFrame, folder: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{folder.rstrip('/')}/batch={batch_id}")
 
 
-def read_batches(spark: SparkSession, folder: str, schema: StructType, before: int | None = None) -> DataFrame:
-    """All partial results written so far, or by batches ``before`` one (empty when there are none)."""
+def read_batches(spark: SparkSession, folder: str, schema: StructType, before: int | None = None,
+                 keep_batch: bool = False) -> DataFrame:
+    """All results written so far, or by batches ``before`` one (empty when there are none).
+
+    With ``keep_batch``, the column ``batch`` tells which batch wrote a row."""
     rows = read_if_there(spark, folder, StructType([*schema.fields]).add("batch", IntegerType()))
-    return (rows if before is None else rows.filter(F.col("batch") < before)).drop("batch")
+    rows = rows if before is None else rows.filter(F.col("batch") < before)
+    return rows if keep_batch else rows.drop("batch")
 
 
 def with_first_lines(lines: DataFrame, folder: str, batch_id: int, can_be_first: Column) -> DataFrame:

@@ -18,12 +18,8 @@ from pyspark.sql.streaming import StreamingQuery
 from tidewatch.functions import fields as fl
 from tidewatch.functions.text import space_tokens
 from tidewatch.functions.times import ms_to_ts
-from tidewatch.operators import messages as msg
-from tidewatch.operators.asof import asof_latest
-from tidewatch.operators import thresholds as th
 from tidewatch.operators.sessions import merge_intervals, session_starts
 from tidewatch.plans import ingest, replay
-from tidewatch.plans.monitor import alert_messages, monitor_rows
 from tidewatch.plans.sensors import is_hot
 from tidewatch.sources import topics
 from tidewatch.sources.tables import spread
@@ -194,61 +190,6 @@ def vehicle_sessions_result(spark: SparkSession, out: str, gap_seconds: int = 5)
                     F.timestamp_micros(F.col("_l") + gap).alias("session_end"), "n"))
 
 
-# ------------------------------------------------------------ threshold monitor
-
-EVENTS = T.StructType([T.StructField("partition", T.IntegerType()), T.StructField("offset", T.LongType()),
-                       T.StructField("event_id", T.StringType()), T.StructField("name", T.StringType()),
-                       T.StructField("event_ts", T.LongType()), T.StructField("value", T.DoubleType()),
-                       T.StructField("broker_ms", T.LongType())])
-BOUNDS = T.StructType([T.StructField("name", T.StringType()), T.StructField("broker_ms", T.LongType()),
-                       T.StructField("ts", T.LongType()), T.StructField("id", T.StringType()),
-                       T.StructField("lower", T.DoubleType()), T.StructField("upper", T.DoubleType())])
-
-
-def threshold_monitor_job(log: DataFrame, events_out: str, bounds_out: str, alerts_out: str, checkpoint: str,
-                          trigger: dict | None = None) -> StreamingQuery:
-    """The monitor over both topics as one stream, bounds applied in broker-time order.
-
-    Every batch stores its decoded events and valid bounds and writes one framed
-    Avro alert per event, judged by all bounds that have arrived by then.
-    :func:`threshold_monitor_result` judges the stored events again, so that bounds
-    which arrive in a later batch than the events they govern count as well.
-    """
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        decoded = msg.decode_messages(spread(batch)).persist()
-        try:
-            events = (msg.decodable(decoded, "event", topics.EVENT_TOPIC)
-                      .withColumn("value", th.payload_number(th.VALUE_KEY))
-                      .select("partition", "offset", F.col("id").alias("event_id"), "name", "event_ts", "value",
-                              F.unix_millis("broker_ts").alias("broker_ms")))
-            bounds = (msg.decodable(decoded, "threshold", topics.THRESHOLD_TOPIC)
-                      .select("name", F.unix_millis("broker_ts").alias("broker_ms"), F.col("event_ts").alias("ts"),
-                              "id", th.payload_number(th.LOWER_KEY).alias("lower"),
-                              th.payload_number(th.UPPER_KEY).alias("upper"))
-                      .filter(F.col("lower").isNotNull() & F.col("upper").isNotNull()))
-            write_batch(events, events_out, batch_id)
-            write_batch(bounds, bounds_out, batch_id)
-        finally:
-            decoded.unpersist()
-        stored = spark.read.schema(EVENTS).parquet(f"{events_out}/batch={batch_id}")
-        alerts = alert_messages(_judged_by_arrival(stored, read_batches(spark, bounds_out, BOUNDS)))
-        write_batch(topics.with_positions(topics.as_topic_rows(alerts, topics.ALERT_TOPIC), batch_id),
-                    alerts_out, batch_id)
-    return start(log, handle, checkpoint, trigger or {"processingTime": "1 second"})
-
-
-def threshold_monitor_result(spark: SparkSession, events_out: str, bounds_out: str) -> DataFrame:
-    """Every stored event with the bounds that were in force when the broker received it."""
-    return monitor_rows(_judged_by_arrival(read_batches(spark, events_out, EVENTS),
-                                           read_batches(spark, bounds_out, BOUNDS)))
-
-
-def _judged_by_arrival(events: DataFrame, bounds: DataFrame) -> DataFrame:
-    return th.judge(asof_latest(events, bounds, ["name"], "broker_ms", "broker_ms", ["ts", "id"],
-                                ["lower", "upper"], salt=8))
-
-
 def hot_counts_watermarked(readings: DataFrame, delay: str = "1 minute", size: str = "1 minute",
                            more_than: int = 4) -> DataFrame:
     """Hot-reading bursts as a native windowed stream aggregation (append mode).

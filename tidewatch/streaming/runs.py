@@ -10,10 +10,12 @@ trigger over a folder that keeps receiving files.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidewatch.session import scratch_path
 from tidewatch.sources import tables
-from tidewatch.streaming import jobs, sequences
+from tidewatch.streaming import jobs, monitor, sequences
+from tidewatch.streaming.clock import END_OF_TIME, closable, close
 from tidewatch.streaming.engine import drain, file_stream
 
 DRAIN = {"availableNow": True}
@@ -24,6 +26,14 @@ def _source(spark: SparkSession, base: str, table: str) -> DataFrame:
     return file_stream(spark, tables.table_glob(base, table), schema)
 
 
+def _drain_and_close(spark: SparkSession, base: str, table: str, closing: str, ts: str, run) -> None:
+    """Run a job over a table's stream, then once more with a last row that lets it close what it still holds."""
+    source = closable(_source(spark, base, table), closing)
+    drain(run(source))
+    close(spark, closing, source.schema, **{ts: F.lit(END_OF_TIME)})
+    drain(run(closable(_source(spark, base, table), closing)))
+
+
 def word_count_stream_query(spark: SparkSession, base: str) -> DataFrame:
     """Five-second word counts computed as a stream over the text lines."""
     root = scratch_path(spark, "word-count-stream")
@@ -83,9 +93,9 @@ def vehicle_sessions_stream_query(spark: SparkSession, base: str) -> DataFrame:
 def threshold_monitor_stream_query(spark: SparkSession, base: str) -> DataFrame:
     """The threshold monitor as a stream over both topics, bounds in arrival order."""
     root = scratch_path(spark, "monitor-stream")
-    drain(jobs.threshold_monitor_job(_source(spark, base, "metric_messages"), f"{root}/events", f"{root}/bounds",
-                                     f"{root}/alerts", f"{root}/checkpoint", DRAIN))
-    return jobs.threshold_monitor_result(spark, f"{root}/events", f"{root}/bounds")
+    _drain_and_close(spark, base, "metric_messages", f"{root}/closing", "timestamp", lambda log: monitor.threshold_monitor_job(
+        log, f"{root}/events", f"{root}/alerts", f"{root}/checkpoint", DRAIN))
+    return monitor.threshold_monitor_result(spark, f"{root}/events")
 
 
 def sequence_matches_stream_query(spark: SparkSession, base: str) -> DataFrame:
