@@ -157,26 +157,21 @@ def test_files_spread_over_batches_load_as_whole_ones(spark, scratch):
     assert published == {r.id for r in loaded.collect()}
 
 
-@pytest.mark.parametrize("live", [True, False])
-def test_sequence_matches_stream(spark, scratch, live):
+@pytest.mark.parametrize("order", [[0, 1, 2, 3], [2, 0, 3, 1]])
+def test_sequence_matches_stream(spark, scratch, order):
     from tidewatch.plans import stations
     from tidewatch.streaming import sequences
 
-    folders, schema = land(spark, scratch, "station_events", "ts", reverse=False)
-    out, ck = os.path.join(scratch, "out"), os.path.join(scratch, "ck")
-    if live:
-        feed(spark, scratch, folders, schema, lambda s: sequences.sequence_matches_job(s, out, ck, "0 seconds", DRAIN))
-        found = spark.read.parquet(out)
-    else:
-        feed(spark, scratch, shuffled(folders), schema, lambda s: sequences.station_rows_job(s, out, ck, DRAIN))
-        found = sequences.sequence_matches_result(spark, out)
-    rows = [(r.station_id, r.a_event_id, r.b_event_id, r.c_event_id, r.a_ts, r.c_ts) for r in found.collect()]
-    got = set(rows)
-    assert len(rows) == len(got)
+    # In order of time, and dealt out so that each file has rows between those of the others.
+    folders, schema = land(spark, scratch, "station_events", "ts" if order[0] == 0 else F.col("event_id") % 4, parts=4, reverse=False)
+    out, found, ck = (os.path.join(scratch, x) for x in ("rows", "found", "ck"))
+    last = closing(spark, scratch, schema, ts=F.lit(clock.END_OF_TIME))
+    feed(spark, scratch, [folders[i] for i in order] + [last], schema,
+         lambda s: sequences.sequence_matches_job(s, out, found, ck, DRAIN, delay="0 seconds"))
+    rows = [tuple(r) for r in sequences.sequence_matches_result(spark, found).drop("message").collect()]
     bound = F.col("c_ts") <= F.col("a_ts") + F.expr("INTERVAL 1 HOUR")
-    want = {(r.station_id, r.a_event_id, r.b_event_id, r.c_event_id, r.a_ts, r.c_ts)
-            for r in stations.station_sequence_alerts_query(spark, sf_dir("sf0.01")).filter(bound).collect()}
-    assert got == want and len(want) > 0
+    want = {tuple(r) for r in stations.station_sequence_alerts_query(spark, sf_dir("sf0.01")).filter(bound).drop("message").collect()}
+    assert set(rows) == want and len(rows) == len(want) > 0
 
 
 def _land_by_file(spark, scratch, table):

@@ -101,5 +101,6 @@ def threshold_monitor_stream_query(spark: SparkSession, base: str) -> DataFrame:
 def sequence_matches_stream_query(spark: SparkSession, base: str) -> DataFrame:
     """Humid -> large sub -> end sequences within one hour, detected as a stream."""
     root = scratch_path(spark, "sequence-stream")
-    drain(sequences.station_rows_job(_source(spark, base, "station_events"), f"{root}/out", f"{root}/checkpoint", DRAIN))
-    return sequences.sequence_matches_result(spark, f"{root}/out")
+    _drain_and_close(spark, base, "station_events", f"{root}/closing", "ts", lambda events: sequences.sequence_matches_job(
+        events, f"{root}/rows", f"{root}/found", f"{root}/checkpoint", DRAIN))
+    return sequences.sequence_matches_result(spark, f"{root}/found")

@@ -1,169 +1,176 @@
 """Continuous detection of the humid -> large sub -> end sequence per station.
 
-There are two forms.  :func:`station_rows_job` stores the few columns that decide
-about matches, and :func:`sequence_matches_result` finds the matches of all stored
-rows, in whatever order they arrived.  :func:`sequence_matches_job` reports each
-match as soon as it is certain, for rows that arrive at most ``delay`` late.
-
-For the latter, per station, the state buffers the rows that can still take part in a match
-(event id, time and three role flags) plus the ids of A rows already reported.
-A match (A, B, C) is reported once the watermark has passed C's time: then no
-row that belongs before C can still arrive, so B is truly the row right after A
-and C truly the first end after B.  Rows older than the watermark minus the
-time bound can no longer start a reportable match and are evicted, so state
-stays bounded by the rows of one bound per station.  An event-time timeout
-brings a station back when the watermark passes its earliest pending C.
+A match (A, B, C) is certain once the watermark has passed C: then no row can still
+come between its parts.  Per station, the state keeps the rows of the last two time
+bounds, with what was reported about them, and reports a match when it is certain,
+or takes it back when a late row turns out to lie inside it.
+
+Rows later than one time bound are left to a path of their own.  They can only change
+matches that began shortly before them, so each batch looks up the stored rows of
+those stations and times, matches them again and replaces what was reported.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState
 
 from tidewatch.operators.patterns import match_alerts, match_sequence
 from tidewatch.plans.stations import ALERT_TEXT, is_humid, is_large_sub
+from tidewatch.session import ship_package
+from tidewatch.streaming.clock import with_clock
 from tidewatch.streaming.engine import read_batches, start, write_batch
 
 HUMID, LARGE_SUB, END = 1, 2, 4
 
-OUTPUT = T.StructType([
-    T.StructField("station_id", T.StringType()), T.StructField("a_event_id", T.LongType()),
-    T.StructField("b_event_id", T.LongType()), T.StructField("c_event_id", T.LongType()),
-    T.StructField("a_ts", T.TimestampType()), T.StructField("c_ts", T.TimestampType()),
-    T.StructField("message", T.StringType())])
-
-STATE = T.StructType([
-    T.StructField("ids", T.ArrayType(T.LongType())), T.StructField("ts", T.ArrayType(T.LongType())),
-    T.StructField("flags", T.ArrayType(T.IntegerType())), T.StructField("reported", T.ArrayType(T.LongType()))])
-
-
-def role_rows(events: DataFrame) -> DataFrame:
-    """station_id, ts (for the watermark), event_id, t_us and the role flags of each row."""
-    flags = (F.when(is_humid(), HUMID).otherwise(0)
-             + F.when(F.coalesce(is_large_sub(F.col("kind"), F.col("volume")), F.lit(False)), LARGE_SUB).otherwise(0)
-             + F.when(F.coalesce(F.col("name") == "end", F.lit(False)), END).otherwise(0))
-    # Watermarks count whole milliseconds; rounded up, the last row's watermark passes the row itself.
-    up = F.timestamp_millis(F.ceil(F.unix_micros("ts") / 1000))
-    return events.select("station_id", up.alias("ts"), "event_id", F.unix_micros("ts").alias("t_us"),
-                         F.coalesce(flags, F.lit(0)).cast("int").alias("flags"))
-
-
-def _matches(ids, ts, flags, within_us):
-    """(a_index, b_index, c_index) of every match in a sorted buffer."""
-    out = []
-    next_end = [None] * len(ids)
-    nearest = None
-    for i in range(len(ids) - 1, -1, -1):
-        next_end[i] = nearest
-        if flags[i] & END:
-            nearest = i
-    for i in range(len(ids) - 1):
-        if flags[i] & HUMID and flags[i + 1] & LARGE_SUB and next_end[i + 1] is not None:
-            j = next_end[i + 1]
-            if ts[j] - ts[i] <= within_us:
-                out.append((i, i + 1, j))
-    return out
-
-
-def _advance(station, batches: Iterator[pd.DataFrame], state: GroupState, within_us: int):
-    if state.exists:
-        ids, ts, flags, reported = state.get
-        ids, ts, flags, reported = list(ids), list(ts), list(flags), set(reported)
-    else:
-        ids, ts, flags, reported = [], [], [], set()
-    wm_us = max(state.getCurrentWatermarkMs(), 0) * 1000
-    for pdf in batches:
-        fresh = pdf[pdf["t_us"] >= wm_us] if wm_us > 0 else pdf
-        ids += fresh["event_id"].tolist()
-        ts += fresh["t_us"].tolist()
-        flags += fresh["flags"].tolist()
-    order = sorted(range(len(ids)), key=lambda k: (ts[k], ids[k]))
-    ids, ts, flags = [ids[k] for k in order], [ts[k] for k in order], [flags[k] for k in order]
-    rows, pending = [], []
-    for a, b, c in _matches(ids, ts, flags, within_us):
-        if ids[a] in reported:
-            continue
-        if wm_us > 0 and ts[c] <= wm_us:
-            reported.add(ids[a])
-            rows.append((station[0], ids[a], ids[b], ids[c], ts[a], ts[c]))
-        else:
-            pending.append(ts[c])
-    keep = [k for k in range(len(ids)) if ts[k] >= wm_us - within_us]
-    ids, ts, flags = [ids[k] for k in keep], [ts[k] for k in keep], [flags[k] for k in keep]
-    reported &= set(ids)
-    if ids:
-        state.update((ids, ts, flags, sorted(reported)))
-        wake = min(pending) if pending else max(ts) + within_us
-        state.setTimeoutTimestamp(max(wake // 1000 - 1, state.getCurrentWatermarkMs() + 1))
-    else:
-        state.remove()
-    cols = list(zip(*rows)) or [()] * 6
-    out = pd.DataFrame({"station_id": pd.Series(cols[0], dtype=object),
-                        "a_event_id": pd.Series(cols[1], dtype="int64"),
-                        "b_event_id": pd.Series(cols[2], dtype="int64"),
-                        "c_event_id": pd.Series(cols[3], dtype="int64"),
-                        "a_ts": pd.to_datetime(pd.Series(cols[4], dtype="int64"), unit="us", utc=True),
-                        "c_ts": pd.to_datetime(pd.Series(cols[5], dtype="int64"), unit="us", utc=True)})
-    out["message"] = [f"station {s}: humid event {a}, then large sub event {b}, then end event {c}"
-                      for s, a, b, c in zip(out["station_id"], out["a_event_id"], out["b_event_id"],
-                                            out["c_event_id"])]
-    yield out[[f.name for f in OUTPUT.fields]]
+#: Rows as stored: id, time in microseconds and role flags.
+ROW = {"event_id": "long", "t_us": "long", "flags": "int"}
+#: What was found for a humid row: its match, or nulls where an earlier one no longer holds.
+FINDING = {"a_event_id": "long", "b_event_id": "long", "c_event_id": "long", "a_us": "long", "c_us": "long"}
+#: ``late`` marks rows that the state no longer looks at.
+OUTPUT = ", ".join(f"{n} {k}" for n, k in ({"station_id": "string"} | ROW | {"late": "boolean"} | FINDING).items())
+STATE = "event_id array<long>, t_us array<long>, flags array<int>, reported array<long>, ends array<long>"
 
 
-def sequence_matches(events: DataFrame, delay: str, within: str = "1 hour") -> DataFrame:
-    """Streaming matches per station whose C is at most ``within`` after A.
+def _schema(columns: dict[str, str]) -> T.StructType:
+    kinds = {"long": T.LongType(), "int": T.IntegerType()}
+    return T.StructType([T.StructField("station_id", T.StringType()), *[T.StructField(n, kinds[k]) for n, k in columns.items()]])
 
-    ``delay`` is how far behind the latest event time rows may arrive and
-    still count; later rows are dropped.
-    """
-    from tidewatch.session import ship_package
 
+def role_rows(events: DataFrame, delay: str) -> DataFrame:
+    """station_id, event_id, time and role flags of each row, under a watermark that drops none."""
+    flag = lambda condition, value: F.when(condition, value).otherwise(0)
+    flags = (flag(is_humid(), HUMID) + flag(is_large_sub(F.col("kind"), F.col("volume")), LARGE_SUB) + flag(F.col("name") == "end", END))
+    rows = events.select("station_id", "ts", "event_id", F.unix_micros("ts").alias("t_us"), flags.cast("int").alias("flags"))
+    return with_clock(rows, F.col("ts"), delay, use=F.col("station_id").isNotNull() & F.col("ts").isNotNull())
+
+
+def sequence_matches(events: DataFrame, delay: str, within: str = "1 hour") -> DataFrame:
+    """Every row once, late ones marked, and the findings about humid rows as they become certain."""
     ship_package(events.sparkSession)
     within_us = _interval_us(within)
 
-    def fn(key, batches, state):
-        return _advance(key, batches, state, within_us)
-    return (role_rows(events).withWatermark("ts", delay).groupBy("station_id")
-            .applyInPandasWithState(fn, OUTPUT, STATE, "append", "EventTimeTimeout"))
+    def advance(key, batches, state):
+        return _advance(key[0], batches, state, within_us)
+    return role_rows(events, delay).groupBy("station_id").applyInPandasWithState(advance, OUTPUT, STATE, "append", "EventTimeTimeout")
+
+
+def _advance(station: str, batches: Iterator[pd.DataFrame], state: GroupState, within_us: int) -> Iterator[pd.DataFrame]:
+    passed = state.getCurrentWatermarkMs() * 1000
+    held = state.get if state.exists else ([], [], [], [], [])
+    rows = pd.DataFrame(dict(zip(ROW, held)), dtype="int64")
+    reported = dict(zip(held[3], held[4]))
+    new = [] if state.hasTimedOut else [b[list(ROW)] for b in batches]
+    if new:
+        fresh = pd.concat(new)
+        yield _output(station, fresh.assign(late=fresh["t_us"] < passed - within_us))
+        rows = pd.concat([rows, fresh[fresh["t_us"] >= passed - 2 * within_us]])
+    rows = rows.sort_values(["t_us", "event_id"])
+    ids, t = rows["event_id"].to_numpy(), rows["t_us"].to_numpy()
+    a, b, c = matches(t, rows["flags"].to_numpy(), within_us)
+    certain = t[c] < passed
+    found = {ids[i]: (ids[j], ids[k], t[i], t[k]) for i, j, k in zip(a[certain], b[certain], c[certain])}
+    # The end of a match tells it apart from another one of the same humid row: the row after that can change only with it.
+    news = [(i, *f) for i, f in found.items() if reported.get(i) != _mark(f)]
+    gone = [(i, None, None, None, None) for i in reported if i not in found]
+    if news or gone:
+        yield _output(station, pd.DataFrame(news + gone, columns=list(FINDING)).astype("Int64"))
+
+    keep = t >= passed - 2 * within_us
+    kept = set(ids[keep].tolist())
+    reported = {int(i): int(_mark(f)) for i, f in found.items() if i in kept}
+    if not len(kept):
+        state.remove()
+        return
+    state.update((ids[keep].tolist(), t[keep].tolist(), rows["flags"].to_numpy()[keep].tolist(), list(reported), list(reported.values())))
+    waiting = t[c][~certain]
+    wake = waiting.min() if len(waiting) else t[keep].min() + 2 * within_us
+    state.setTimeoutTimestamp(int(max(wake, passed) // 1000 + 1))
+
+
+def _mark(finding: tuple) -> int:
+    """One number for the other two rows of a match."""
+    return hash((int(finding[0]), int(finding[1])))
+
+
+def _output(station: str, rows: pd.DataFrame) -> pd.DataFrame:
+    return rows.assign(station_id=station).reindex(columns=["station_id", *ROW, "late", *FINDING]).astype(
+        {c: "Int64" for c in [*ROW, *FINDING]} | {"late": "boolean"})
+
+
+def matches(t: np.ndarray, flags: np.ndarray, within_us: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Positions of the three parts of every match in rows sorted by time."""
+    ends = np.flatnonzero(flags & END)
+    a = np.flatnonzero((flags[:-1] & HUMID != 0) & (flags[1:] & LARGE_SUB != 0))
+    after = np.searchsorted(ends, a + 1, side="right")
+    a, after = a[after < len(ends)], after[after < len(ends)]
+    c = ends[after]
+    near = t[c] - t[a] <= within_us
+    return a[near], a[near] + 1, c[near]
 
 
 def _interval_us(text: str) -> int:
     amount, unit = text.split()
-    scale = {"second": 1, "seconds": 1, "minute": 60, "minutes": 60, "hour": 3600, "hours": 3600}[unit]
+    scale = {"second": 1, "minute": 60, "hour": 3600, "day": 86_400}[unit.removesuffix("s")]
     return int(float(amount) * scale * 1_000_000)
 
 
-STORED = T.StructType([T.StructField("station_id", T.StringType()), T.StructField("event_id", T.LongType()),
-                       T.StructField("t_us", T.LongType()), T.StructField("flags", T.IntegerType())])
+def sequence_matches_job(events: DataFrame, rows_out: str, found_out: str, checkpoint: str, trigger: dict | None = None,
+                         delay: str = "1 minute", within: str = "1 hour") -> StreamingQuery:
+    """Report sequences whose end comes at most ``within`` after the humid row, ``delay`` after they are complete.
 
+    Rows may arrive in any order.  Those more than ``delay`` late may take back or change a match
+    that was reported before; :func:`sequence_matches_result` gives the last word on each.
+    """
+    span = _interval_us(within)
 
-def station_rows_job(events: DataFrame, out: str, checkpoint: str, trigger: dict | None = None):
-    """Store every row's station, id, time and roles."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(role_rows(batch).select(*STORED.names), out, batch_id)
-    return start(events, handle, checkpoint, trigger)
-
-
-def sequence_matches_result(spark: SparkSession, out: str, within: str = "1 hour") -> DataFrame:
-    """All matches among the stored rows whose end comes at most ``within`` after the humid row."""
-    has = lambda role: F.col("flags").bitwiseAND(F.lit(role)) != 0
-    found = match_sequence(read_batches(spark, out, STORED), "station_id", "t_us", "event_id",
-                           a=has(HUMID), b=has(LARGE_SUB), c=has(END))
-    near = found.filter(F.col("c_ts") - F.col("a_ts") <= _interval_us(within))
-    return match_alerts(near, ALERT_TEXT, "station_id").select(
-        "station_id", F.col("a_id").alias("a_event_id"), F.col("b_id").alias("b_event_id"),
-        F.col("c_id").alias("c_event_id"), F.timestamp_micros("a_ts").alias("a_ts"),
-        F.timestamp_micros("c_ts").alias("c_ts"), "message")
-
-
-def sequence_matches_job(events: DataFrame, out: str, checkpoint: str, delay: str, trigger: dict | None = None,
-                         within: str = "1 hour"):
-    """Append reported matches to the Parquet folder ``out`` (exactly-once file sink)."""
-    writer = (sequence_matches(events, delay, within).writeStream.format("parquet")
-              .option("path", out).option("checkpointLocation", checkpoint).outputMode("append"))
-    return writer.trigger(**(trigger or {"processingTime": "5 seconds"})).start()
+        batch = batch.persist()
+        try:
+            write_batch(batch.filter("event_id IS NOT NULL").select("station_id", *ROW), rows_out, batch_id)
+            found = batch.filter("a_event_id IS NOT NULL").select("station_id", *FINDING)
+            late = batch.filter("late").select("station_id", F.floor(F.col("t_us") / span).alias("at"), "t_us")
+            first, last = late.agg(F.min("t_us"), F.max("t_us")).first()
+            if first is not None:
+                # A late row may change matches that begin in its own span of time or the one before.
+                stored = read_batches(batch.sparkSession, rows_out, _schema(ROW), before=batch_id + 1).filter(
+                    F.col("t_us").between(first - 2 * span, last + 2 * span)).withColumn("at", F.floor(F.col("t_us") / span))
+                spans = lambda *steps: late.select("station_id", F.explode(F.array(*[F.col("at") + s for s in steps])).alias("at")).distinct()
+                near = stored.join(spans(-1, 0, 1), ["station_id", "at"], "left_semi")
+                begun = near.join(spans(-1, 0), ["station_id", "at"], "left_semi").filter(_has(HUMID))
+                again = begun.select("station_id", F.col("event_id").alias("a_event_id")).join(
+                    _matched(near, span).drop("station_id"), "a_event_id", "left")
+                found = found.unionByName(again.select("station_id", *FINDING))
+            write_batch(found, found_out, batch_id)
+        finally:
+            batch.unpersist()
+    return start(sequence_matches(events, delay, within), handle, checkpoint, trigger)
+
+
+def _has(role: int) -> F.Column:
+    return F.col("flags").bitwiseAND(F.lit(role)) != 0
+
+
+def _matched(rows: DataFrame, within_us: int) -> DataFrame:
+    found = match_sequence(rows, "station_id", "t_us", "event_id", a=_has(HUMID), b=_has(LARGE_SUB), c=_has(END))
+    return found.filter(F.col("c_ts") - F.col("a_ts") <= within_us).select(
+        "station_id", F.col("a_id").alias("a_event_id"), F.col("b_id").alias("b_event_id"), F.col("c_id").alias("c_event_id"),
+        F.col("a_ts").alias("a_us"), F.col("c_ts").alias("c_us"))
+
+
+def sequence_matches_result(spark: SparkSession, found_out: str) -> DataFrame:
+    """Every match that holds, as last reported."""
+    rows = read_batches(spark, found_out, _schema(FINDING), keep_batch=True)
+    last = F.max_by(F.struct("station_id", *FINDING), "batch")
+    found = rows.groupBy("a_event_id").agg(last.alias("f")).select("f.*").filter("b_event_id IS NOT NULL")
+    named = found.select("station_id", *[F.col(f"{x}_event_id").alias(f"{x}_id") for x in "abc"], "a_us", "c_us")
+    return match_alerts(named, ALERT_TEXT, "station_id").select(
+        "station_id", F.col("a_id").alias("a_event_id"), F.col("b_id").alias("b_event_id"), F.col("c_id").alias("c_event_id"),
+        F.timestamp_micros("a_us").alias("a_ts"), F.timestamp_micros("c_us").alias("c_ts"), "message")
