@@ -41,7 +41,9 @@ def feed(spark, scratch, folders, schema, run):
         for f in os.listdir(folder):
             if f.endswith(".parquet"):
                 os.link(os.path.join(folder, f), os.path.join(source, f"{i}-{f}"))
-        drain(run(file_stream(spark, source, schema, max_files_per_trigger=1)))
+        started = run(file_stream(spark, source, schema, max_files_per_trigger=1))
+        for query in started if isinstance(started, list) else [started]:
+            drain(query)
 
 
 def test_word_count_stream(spark, scratch):
@@ -53,15 +55,21 @@ def test_word_count_stream(spark, scratch):
     assert got == want
 
 
-def test_sensor_bursts_stream(spark, scratch):
-    folders, schema = land(spark, scratch, "sensor_readings", "timestamp")
-    out, hot, ck = (os.path.join(scratch, x) for x in ("out", "hot", "ck"))
-    feed(spark, scratch, folders, schema, lambda s: jobs.sensor_bursts_job(s, out, hot, ck, DRAIN))
+@pytest.mark.parametrize("delay", ["36500 days", "1 minute"])
+def test_sensor_bursts_stream(spark, scratch, delay):
+    folders, schema = land(spark, scratch, "sensor_readings", "timestamp", reverse=False)
+    out, hot, ck = (os.path.join(scratch, x) for x in ("bursts", "hot", "ck"))
+    last = closing(spark, scratch, schema, timestamp=F.unix_millis(F.lit(clock.END_OF_TIME).cast("timestamp")))
+    feed(spark, scratch, shuffled(folders) + [last], schema, lambda s: jobs.sensor_bursts_job(s, out, hot, ck, DRAIN, delay))
     base = sf_dir("sf0.01")
-    assert (normalized(tuple(r) for r in jobs.sensor_bursts_result(spark, out).collect())
-            == normalized(tuple(r) for r in sensors.hot_sensor_monitor_query(spark, base).collect()))
-    assert (normalized(tuple(r) for r in spark.read.parquet(hot).drop("batch").collect())
+    assert (normalized(tuple(r) for r in spark.read.parquet(hot).collect())
             == normalized(tuple(r) for r in sensors.hot_readings_query(spark, base).collect()))
+    found = {(r.device_id, r.window_start): tuple(r) for r in spark.read.parquet(out).collect()}
+    assert len(found) == spark.read.parquet(out).count()
+    late = {(r.device_id, r.window_start): tuple(r) for r in jobs.late_bursts(spark, out, hot).collect()}
+    assert bool(late) == (delay == "1 minute")
+    want = [tuple(r) for r in sensors.hot_sensor_monitor_query(spark, base).collect()]
+    assert normalized((found | late).values()) == normalized(want)
 
 
 def test_vehicle_sessions_stream(spark, scratch):
@@ -212,21 +220,3 @@ def test_arrival_time_word_count_keeps_totals(spark, scratch):
     got = {r.word: r.n for r in runs.arrival_time_word_count_query(spark, base).groupBy("word").agg(F.sum("n").alias("n")).collect()}
     want = {r.word: r.n for r in text.windowed_word_count_query(spark, base).groupBy("word").agg(F.sum("n").alias("n")).collect()}
     assert got == want
-
-
-def test_watermarked_hot_counts_close_windows_once(spark, scratch):
-    folders, schema = land(spark, scratch, "sensor_readings", "timestamp", reverse=False)
-    # A made-up reading far in the future moves the watermark past every window.
-    closer = os.path.join(scratch, "staged", "closer")
-    spark.createDataFrame([(0, 20.0, 4_102_444_800_000)], schema).coalesce(1).write.parquet(closer)
-    out, ck = os.path.join(scratch, "out"), os.path.join(scratch, "ck")
-
-    def run(stream):
-        agg = jobs.hot_counts_watermarked(stream.filter(F.col("timestamp") > 0), delay="100 days")
-        return agg.writeStream.format("parquet").option("path", out).option("checkpointLocation", ck) \
-            .outputMode("append").trigger(availableNow=True).start()
-    feed(spark, scratch, folders + [closer], schema, run)
-    got = normalized(tuple(r) for r in spark.read.parquet(out).collect())
-    want = normalized(tuple(r) for r in sensors.hot_sensor_monitor_query(spark, sf_dir("sf0.01"))
-                      .filter(F.col("first_ts") > 0).collect())
-    assert got == want

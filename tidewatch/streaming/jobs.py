@@ -17,11 +17,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tidewatch.functions import fields as fl
 from tidewatch.functions.text import space_tokens
-from tidewatch.functions.times import ms_to_ts
+from tidewatch.operators.patterns import match_rows
+from tidewatch.operators.windows import bursts, with_event_time
 from tidewatch.operators.sessions import merge_intervals, session_starts
 from tidewatch.plans import ingest, replay
 from tidewatch.plans.sensors import is_hot
 from tidewatch.sources import topics
+from tidewatch.sources.files import write_results
 from tidewatch.sources.tables import spread
 from tidewatch.streaming.engine import read_batches, start, with_first_lines, write_batch
 
@@ -79,31 +81,40 @@ def variant_average_result(spark: SparkSession, out: str) -> DataFrame:
 
 # ------------------------------------------------------------ hot-sensor bursts
 
-HOT_PARTS = T.StructType([T.StructField("device_id", T.IntegerType()),
-                          T.StructField("window_start", T.TimestampType()),
-                          T.StructField("window_end", T.TimestampType()),
-                          T.StructField("first_ts", T.LongType()), T.StructField("n", T.LongType())])
+def hot_bursts(readings: DataFrame, delay: str, size: str = "1 minute", more_than: int = 4) -> DataFrame:
+    """Windows with more than ``more_than`` hot readings of a device, each given out once, when it closes.
 
+    A window closes when the latest reading is ``delay`` past its end; then its state is dropped, and
+    readings that come later still are not counted here (see :func:`late_bursts`).  Hot readings are
+    counted inside the aggregation rather than filtered first, so that cool ones advance time as well.
+    """
+    hot = is_hot(F.col("temp"))
+    return (with_event_time(readings, "timestamp", delay=delay)
+            .groupBy("device_id", F.window("event_time", size).alias("w"))
+            .agg(F.min(F.when(hot, F.col("timestamp"))).alias("first_ts"), F.count_if(hot).alias("n"))
+            .filter(F.col("n") > more_than)
+            .select("device_id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "first_ts", "n"))
 
-def sensor_bursts_job(readings: DataFrame, out: str, hot_out: str, checkpoint: str,
-                      trigger: dict | None = None) -> StreamingQuery:
-    """Hot readings are written unchanged as they arrive; per-minute hot counts
-    are kept as partials so that readings arriving late by any amount count."""
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        hot = batch.filter(is_hot(F.col("temp")))
-        write_batch(hot, hot_out, batch_id)
-        part = (hot.groupBy("device_id", F.window(ms_to_ts(F.col("timestamp")), "1 minute").alias("w"))
-                .agg(F.min("timestamp").alias("first_ts"), F.count(F.lit(1)).alias("n"))
-                .select("device_id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                        "first_ts", "n"))
-        write_batch(part, out, batch_id)
-    return start(readings, handle, checkpoint, trigger)
+
+def sensor_bursts_job(readings: DataFrame, bursts_out: str, hot_out: str, checkpoint: str, trigger: dict | None = None,
+                      delay: str = "1 hour") -> list[StreamingQuery]:
+    """Append hot readings unchanged as they arrive, and every burst once with its final count.
+
+    The two are queries of their own: a hot reading need not wait for its window.
+    """
+    hot = match_rows(readings, is_hot(F.col("temp")))
+    return [write_results(hot, "parquet", hot_out, f"{checkpoint}/hot", trigger),
+            write_results(hot_bursts(readings, delay), "parquet", bursts_out, f"{checkpoint}/bursts", trigger)]
 
 
-def sensor_bursts_result(spark: SparkSession, out: str, more_than: int = 4) -> DataFrame:
-    return (read_batches(spark, out, HOT_PARTS).groupBy("device_id", "window_start", "window_end")
-            .agg(F.min("first_ts").alias("first_ts"), F.sum("n").alias("n"))
-            .filter(F.col("n") > more_than))
+def late_bursts(spark: SparkSession, bursts_out: str, hot_out: str, more_than: int = 4) -> DataFrame:
+    """Bursts that readings later than the job's ``delay`` have made or changed, with their right counts.
+
+    The stored hot readings hold the late ones too, so this is a recount of them.  Run it from time to
+    time and replace the bursts of the same device and window.
+    """
+    right = bursts(spark.read.parquet(hot_out), "device_id", F.lit(True), "timestamp", more_than=more_than)
+    return right.join(spark.read.parquet(bursts_out), right.columns, "left_anti")
 
 
 # ------------------------------------------------------------ file ingest
@@ -188,24 +199,3 @@ def vehicle_sessions_result(spark: SparkSession, out: str, gap_seconds: int = 5)
             .agg(F.max("last").alias("_l"), F.sum("n").alias("n"))
             .select("manufacturer", F.timestamp_micros("session_start").alias("session_start"),
                     F.timestamp_micros(F.col("_l") + gap).alias("session_end"), "n"))
-
-
-def hot_counts_watermarked(readings: DataFrame, delay: str = "1 minute", size: str = "1 minute",
-                           more_than: int = 4) -> DataFrame:
-    """Hot-reading bursts as a native windowed stream aggregation (append mode).
-
-    Event time comes from ``timestamp`` with a watermark ``delay``; a window is
-    emitted once, with its final count, when the watermark passes its end, and
-    its state is dropped.  Rows later than the watermark are not counted (use
-    :func:`sensor_bursts_job` when any lateness must count).  Hot rows are
-    counted inside the aggregate rather than filtered first, so cool readings
-    still advance event time.
-    """
-    hot = is_hot(F.col("temp"))
-    return (readings.withColumn("event_time", ms_to_ts(F.col("timestamp")))
-            .withWatermark("event_time", delay)
-            .groupBy("device_id", F.window("event_time", size).alias("w"))
-            .agg(F.min(F.when(hot, F.col("timestamp"))).alias("first_ts"), F.count_if(hot).alias("n"))
-            .filter(F.col("n") > more_than)
-            .select("device_id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                    "first_ts", "n"))

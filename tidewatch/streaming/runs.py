@@ -9,7 +9,7 @@ trigger over a folder that keeps receiving files.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewatch.session import scratch_path
@@ -26,12 +26,15 @@ def _source(spark: SparkSession, base: str, table: str) -> DataFrame:
     return file_stream(spark, tables.table_glob(base, table), schema)
 
 
-def _drain_and_close(spark: SparkSession, base: str, table: str, closing: str, ts: str, run) -> None:
-    """Run a job over a table's stream, then once more with a last row that lets it close what it still holds."""
-    source = closable(_source(spark, base, table), closing)
-    drain(run(source))
-    close(spark, closing, source.schema, **{ts: F.lit(END_OF_TIME)})
-    drain(run(closable(_source(spark, base, table), closing)))
+def _drain_and_close(spark: SparkSession, base: str, table: str, closing: str, end: Column, ts: str, run) -> None:
+    """Run a job over a table's stream, then once more with a last row, at time ``end``, that lets it close what it holds."""
+    for is_last in (False, True):
+        source = closable(_source(spark, base, table), closing)
+        if is_last:
+            close(spark, closing, source.schema, **{ts: end})
+        started = run(source)
+        for query in started if isinstance(started, list) else [started]:
+            drain(query)
 
 
 def word_count_stream_query(spark: SparkSession, base: str) -> DataFrame:
@@ -58,11 +61,14 @@ def variant_average_stream_query(spark: SparkSession, base: str) -> DataFrame:
 
 
 def sensor_bursts_stream_query(spark: SparkSession, base: str) -> DataFrame:
-    """Hot-sensor bursts computed as a stream of readings."""
+    """Hot-sensor bursts computed as a stream of readings.
+
+    Sensors without a clock report the year 1970, so windows stay open for a century."""
     root = scratch_path(spark, "sensor-stream")
-    drain(jobs.sensor_bursts_job(_source(spark, base, "sensor_readings"), f"{root}/out", f"{root}/hot",
-                                 f"{root}/checkpoint", DRAIN))
-    return jobs.sensor_bursts_result(spark, f"{root}/out")
+    _drain_and_close(spark, base, "sensor_readings", f"{root}/closing", F.unix_millis(F.lit(END_OF_TIME).cast("timestamp")),
+                     "timestamp", lambda readings: jobs.sensor_bursts_job(
+                         readings, f"{root}/bursts", f"{root}/hot", f"{root}/checkpoint", DRAIN, delay="36500 days"))
+    return spark.read.parquet(f"{root}/bursts")
 
 
 def telemetry_ingest_stream_query(spark: SparkSession, base: str) -> DataFrame:
@@ -93,7 +99,7 @@ def vehicle_sessions_stream_query(spark: SparkSession, base: str) -> DataFrame:
 def threshold_monitor_stream_query(spark: SparkSession, base: str) -> DataFrame:
     """The threshold monitor as a stream over both topics, bounds in arrival order."""
     root = scratch_path(spark, "monitor-stream")
-    _drain_and_close(spark, base, "metric_messages", f"{root}/closing", "timestamp", lambda log: monitor.threshold_monitor_job(
+    _drain_and_close(spark, base, "metric_messages", f"{root}/closing", F.lit(END_OF_TIME), "timestamp", lambda log: monitor.threshold_monitor_job(
         log, f"{root}/events", f"{root}/alerts", f"{root}/checkpoint", DRAIN))
     return monitor.threshold_monitor_result(spark, f"{root}/events")
 
@@ -101,6 +107,6 @@ def threshold_monitor_stream_query(spark: SparkSession, base: str) -> DataFrame:
 def sequence_matches_stream_query(spark: SparkSession, base: str) -> DataFrame:
     """Humid -> large sub -> end sequences within one hour, detected as a stream."""
     root = scratch_path(spark, "sequence-stream")
-    _drain_and_close(spark, base, "station_events", f"{root}/closing", "ts", lambda events: sequences.sequence_matches_job(
+    _drain_and_close(spark, base, "station_events", f"{root}/closing", F.lit(END_OF_TIME), "ts", lambda events: sequences.sequence_matches_job(
         events, f"{root}/rows", f"{root}/found", f"{root}/checkpoint", DRAIN))
     return sequences.sequence_matches_result(spark, f"{root}/found")
