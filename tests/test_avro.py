@@ -1,9 +1,14 @@
 """Avro framing: known bytes, round trips through the decoder, damaged input."""
 
+import random
+
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tidewatch.functions import avro
+from tidewatch.functions.avro_columns import decode_frames
 from tidewatch.operators import messages as msg
 from tidewatch.plans import monitor, replay
 from tests.conftest import sf_dir
@@ -24,7 +29,37 @@ def test_encoder_matches_known_bytes(spark):
 @pytest.mark.parametrize("n", [0, 1, -1, 63, 64, -64, -65, 1 << 40, -(1 << 63), (1 << 63) - 1])
 def test_long_round_trip(spark, n):
     b = spark.range(1).select(avro.avro_long(F.lit(n)).alias("b")).first().b
-    assert avro._read_long(bytes(b), 0) == (n, len(b))
+    body = b"\0\0" + bytes(b) + b"\0"
+    assert decode_frames(pa.array([b"\0\0\0\0\x0b" + body]), (11,)).to_pylist()[0]["timestamp"] == n
+
+
+def test_damaged_messages_decode_as_in_a_plain_loop():
+    rng = random.Random(6)
+    good = [r["value"] for r in pq.read_table(f"{sf_dir('sf0.01')}/metric_messages.parquet", columns=["value"]).to_pylist() if r["value"]]
+    # Maps with blocks of a stated length, repeated keys and several scripts, made up for the test.
+    text = lambda s: bytes([2 * len(s.encode())]) + s.encode()
+    head = b"\0\0\0\0\x0c" + text("i") + text("n\u00e9\u65e5\U0001f600") + b"\x02"
+    pairs = text("a") + text("1") + text("b") + text("\u00fc") + text("a") + text("3")
+    good += [head + b"\x05\x20" + pairs + b"\x02" + text("b") + text("") + b"\0", head + b"\x06" + pairs + b"\0", head + b"\0"] * 300
+    messages = [None, b""] + good[:3000] + good[-900:]
+    for value in rng.choices(good, k=20_000):  # cut, or with some bytes changed
+        value = bytearray(value[: rng.randrange(len(value) + 1)] if rng.random() < 0.3 else value)
+        for _ in range(rng.randrange(3)):
+            if value:
+                value[rng.randrange(min(len(value), 60))] = rng.choice([0, 1, 2, 0x7F, 0x80, 0xC3, 0xED, 0xF0, 0xFF, rng.randrange(256)])
+        messages.append(bytes(value))
+    found = decode_frames(pa.array([b"x", *messages], pa.binary())[1:], (11, 12)).to_pylist()
+    reasons = set()
+    for value, got in zip(messages, found, strict=True):
+        want = decode(value)
+        if want[4] is not None and not -(1 << 63) <= want[4] < 1 << 63:
+            want = ("bad_body", want[1], None, None, None, None)
+        schema_id = want[1] if want[1] is None or want[1] < 1 << 31 else None
+        data = None if got["data"] is None else dict(got["data"])
+        assert data is None or len(data) == len(got["data"])
+        assert (got["reason"], got["schema_id"], got["id"], got["name"], got["timestamp"], data) == (want[0], schema_id, *want[2:])
+        reasons.add(want[0])
+    assert reasons == {None, "null_value", "bad_magic", "unknown_schema", "bad_body"}
 
 
 def test_decoder_classifies_damage(spark):

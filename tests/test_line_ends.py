@@ -3,7 +3,9 @@
 from pyspark.sql import functions as F
 
 from tidewatch.functions import fields
-from tidewatch.functions.avro import decode_frame
+import pyarrow as pa
+
+from tidewatch.functions.avro_columns import decode_frames
 from tidewatch.functions.numeric import parse_number
 from tidewatch.functions.text import space_tokens
 from tidewatch.plans.sensors import merge_latest_readings
@@ -19,8 +21,8 @@ def test_patterns_end_at_the_very_end(spark):
 
 
 def test_any_schema_id_is_quarantined():
-    assert decode_frame(b"\0\xff\xff\xff\xff", (11,))[:2] == ("unknown_schema", None)
-    assert decode_frame(b"\0\0\0\0\x0d", (11,))[:2] == ("unknown_schema", 13)
+    found = decode_frames(pa.array([b"\0\xff\xff\xff\xff", b"\0\0\0\0\x0d"]), (11,)).to_pylist()
+    assert [(r["reason"], r["schema_id"]) for r in found] == [("unknown_schema", None), ("unknown_schema", 13)]
 
 
 def test_readings_out_of_range_are_kept(spark):

@@ -6,19 +6,19 @@ binary record.  Every record this library reads or writes has the same layout::
     id string, name string, timestamp long (epoch ms), data map<string,string>
 
 Encoding is written with built-in expressions (zigzag varints unrolled into at
-most ten bytes), so it runs inside whole-stage codegen.  Decoding needs a small
-per-message loop over variable-length fields, which runs as an Arrow-batched
-pandas UDF on the executors.
+most ten bytes), so it runs inside whole-stage codegen.  Decoding works on whole
+Arrow batches on the executors (see :mod:`tidewatch.functions.avro_columns`).
 """
 
 from __future__ import annotations
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-MAGIC = 0
+from tidewatch.functions.avro_columns import decode_frames
+
 EVENT_SCHEMA_ID = 11
 THRESHOLD_SCHEMA_ID = 12
 ALERT_SCHEMA_ID = 13
@@ -87,96 +87,16 @@ DECODED_TYPE = T.StructType([
 ])
 
 
-class _BadBody(Exception):
-    pass
-
-
-def _read_long(b: bytes, i: int) -> tuple[int, int]:
-    acc = 0
-    shift = 0
-    while True:
-        if i >= len(b) or shift > 63:
-            raise _BadBody
-        x = b[i]
-        i += 1
-        acc |= (x & 0x7F) << shift
-        shift += 7
-        if x < 0x80:
-            break
-    if acc >= 1 << 64:
-        raise _BadBody
-    return (acc >> 1) ^ -(acc & 1), i
-
-
-def _read_string(b: bytes, i: int) -> tuple[str, int]:
-    n, i = _read_long(b, i)
-    if n < 0 or i + n > len(b):
-        raise _BadBody
-    try:
-        return b[i:i + n].decode("utf-8"), i + n
-    except UnicodeDecodeError as exc:
-        raise _BadBody from exc
-
-
-def decode_frame(value: bytes | None, schema_ids: tuple[int, ...]) -> tuple:
-    """One framed message -> (reason, schema_id, id, name, timestamp, data).
-
-    ``reason`` is null for a decodable message, otherwise the first that
-    applies of null_value, bad_magic, unknown_schema and bad_body.  An unknown
-    schema id that does not fit a signed 32-bit column is reported as null.
-    """
-    if value is None:
-        return ("null_value", None, None, None, None, None)
-    if len(value) < 5 or value[0] != MAGIC:
-        return ("bad_magic", None, None, None, None, None)
-    sid = int.from_bytes(value[1:5], "big")
-    if sid not in schema_ids:
-        return ("unknown_schema", sid if sid < 1 << 31 else None, None, None, None, None)
-    b = bytes(value[5:])
-    try:
-        id_, i = _read_string(b, 0)
-        name, i = _read_string(b, i)
-        ts, i = _read_long(b, i)
-        if not -(1 << 63) <= ts < (1 << 63):
-            raise _BadBody
-        data = {}
-        while True:
-            count, i = _read_long(b, i)
-            if count == 0:
-                break
-            if count < 0:
-                count = -count
-                _, i = _read_long(b, i)
-            for _ in range(count):
-                k, i = _read_string(b, i)
-                v, i = _read_string(b, i)
-                data[k] = v
-        if i != len(b):
-            raise _BadBody
-    except _BadBody:
-        return ("bad_body", sid, None, None, None, None)
-    return (None, sid, id_, name, ts, data)
-
-
 def decode_envelope(value: Column, schema_ids: tuple[int, ...] = (EVENT_SCHEMA_ID, THRESHOLD_SCHEMA_ID)) -> Column:
-    """Decode framed messages to a :data:`DECODED_TYPE` struct (Arrow batches)."""
+    """Decode framed messages to a :data:`DECODED_TYPE` struct (whole Arrow batches at once)."""
     from tidewatch.session import ship_package
 
     ship_package()
     ids = tuple(schema_ids)
 
-    def _decode(values: pd.Series) -> pd.DataFrame:
-        cols = list(zip(*[decode_frame(v, ids) for v in values])) or [()] * 6
-        return pd.DataFrame({
-            "reason": pd.Series(cols[0], dtype=object),
-            "schema_id": pd.array(cols[1], dtype="Int32"),
-            "id": pd.Series(cols[2], dtype=object),
-            "name": pd.Series(cols[3], dtype=object),
-            "timestamp": pd.array(cols[4], dtype="Int64"),
-            "data": pd.Series(cols[5], dtype=object),
-        })
-
-    _decode = F.pandas_udf(_decode, DECODED_TYPE)
+    def decode(values: pa.Array) -> pa.Array:
+        return decode_frames(values, ids)
+
     # Nondeterministic keeps Catalyst from copying the call into pushed-down
     # filters, so each message is decoded exactly once per scan.
-    return _decode.asNondeterministic()(value)
+    return F.arrow_udf(decode, DECODED_TYPE).asNondeterministic()(value)
