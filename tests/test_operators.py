@@ -19,11 +19,11 @@ times = st.integers(min_value=0, max_value=60)
 @SETTINGS
 @given(left=st.lists(st.tuples(keys, times), max_size=25),
        right=st.lists(st.tuples(keys, times, st.sampled_from(["u1", "u2", "u3"]), st.integers(0, 9)), max_size=12),
-       bucket=st.sampled_from([1, 4, 7, 1000]), salt=st.sampled_from([1, 3]))
-def test_asof_latest_matches_loop(spark, left, right, bucket, salt):
+       bucket=st.sampled_from([1, 4, 7, 1000]), slice_rows=st.sampled_from([1, 3, 100]))
+def test_asof_latest_matches_loop(spark, left, right, bucket, slice_rows):
     ldf = spark.createDataFrame([(i, k, t) for i, (k, t) in enumerate(left)], "lid long, k string, t long")
     rdf = spark.createDataFrame(right, "k string, t long, id string, v int")
-    got = {r.lid: r.v for r in asof_latest(ldf, rdf, ["k"], "t", "t", ["id"], ["v"], bucket=bucket, salt=salt).collect()}
+    got = {r.lid: r.v for r in asof_latest(ldf, rdf, ["k"], "t", "t", ["id"], ["v"], bucket=bucket, slice_rows=slice_rows).collect()}
     want = {}
     for i, (k, t) in enumerate(left):
         c = [r for r in right if r[0] == k and r[1] <= t]

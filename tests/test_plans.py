@@ -36,3 +36,9 @@ def test_topic_scan_reads_only_needed_columns(spark):
 def test_hot_counts_push_the_condition_into_the_scan(spark):
     p = plan(sensors.hot_sensor_monitor_query(spark, sf_dir("sf0.01")))
     assert "GreaterThan(temp,60.0)" in p.split("PushedFilters: ")[1].split("]")[0]
+
+
+def test_bounds_are_carried_forward_without_range_conditions(spark):
+    p = plan(monitor.events_with_latest_bounds_query(spark, sf_dir("sf0.01")))
+    joins = [line for line in p.split("\n") if "Join" in line]
+    assert joins and not any("<" in line.split("Join", 1)[1] for line in joins)

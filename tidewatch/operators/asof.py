@@ -4,85 +4,53 @@ For each left row, attach the columns of the right row with the same key that is
 latest by (right time, tie-break columns) among those with right time <= left
 time; nulls when there is none.
 
-A plain ``Window.partitionBy(key)`` over the union of both sides would put every
-row of a hot key into one task.  Here time is cut into buckets and the join key
-is (key, bucket):
-
-* each right row becomes a validity interval [its time, the next right time in
-  its bucket);
-* each (key, bucket) that has left rows also gets a *seed* interval
-  [-inf, first right time in the bucket) holding the latest right row of an
-  earlier bucket.  Seeds come from a table with one row per (key, bucket), so
-  their window is small;
-* left rows then equi-join on (key, bucket) with a range condition, so a hot
-  key spreads over as many tasks as it has buckets and AQE can split a skewed
-  bucket further.  The right side of each join key is only the rows of one
-  bucket, which is what the sort-merge join buffers.
+Both sides are ordered together and the last right row is carried forward to the
+left rows after it, so no left row is ever compared with several right rows.  A plain
+``Window.partitionBy(key)`` would put every row of a hot key into one task.  Here time
+is cut into slices, finer where a key has more rows, and the pass runs inside (key,
+slice).  What a slice begins with comes from a table with one row per (key, slice).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from functools import reduce
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-_MIN_LONG = -(1 << 63)
+from tidewatch.operators.keyed import join_on
 
 
-def asof_latest(left: DataFrame, right: DataFrame, keys: list[str], left_ts: str,
-                right_ts: str, right_order: list[str], carry: list[str],
-                bucket: int = 3_600_000, salt: int = 1) -> DataFrame:
+def asof_latest(left: DataFrame, right: DataFrame, keys: list[str], left_ts: str, right_ts: str, right_order: list[str],
+                carry: list[str], bucket: int = 3_600_000, slice_rows: int = 500_000) -> DataFrame:
     """``left`` plus ``carry`` columns of its as-of right row.
 
     ``left_ts`` and ``right_ts`` are long columns in one unit (for example epoch
-    milliseconds); ``bucket`` is the time-bucket width in that unit.  Right rows
-    tie-break on ``right_order`` ascending after time, and a right row whose time
-    equals the left time applies to it.  ``salt`` > 1 additionally spreads the
-    left rows of each (key, bucket) over that many join keys by a hash of the
-    row, copying the (small) right intervals of the bucket to each of them.
+    milliseconds); ``bucket`` is the width of a time slice in that unit.  A bucket in which
+    a key has more than ``slice_rows`` left rows is cut into as many slices as it needs.
+    Right rows tie-break on ``right_order`` ascending after time, and a right row whose
+    time equals the left time applies to it.  Rows with a null key or time match nothing.
     """
-    def b(c: str) -> Column:
-        return F.floor(F.col(c) / F.lit(bucket))
-
-    value = F.struct(*[F.col(c) for c in carry]).alias("_v")
-    order = F.struct(F.col(right_ts), *[F.col(c) for c in right_order])
-
-    r = right.select(*keys, F.col(right_ts).alias("_rts"), order.alias("_ord"), value,
-                     b(right_ts).alias("_b"))
-    w_in = Window.partitionBy(*keys, "_b").orderBy("_ord")
-    r_in = r.withColumn("_next", F.lead("_rts").over(w_in)).select(*keys, "_b", "_rts", "_next", "_v")
-
-    l = left.withColumn("_b", b(left_ts))
-    # One row per (key, bucket): latest right value and first right time of the
-    # bucket, plus the buckets where left rows need a seed.
-    r_agg = r.groupBy(*keys, "_b").agg(F.max_by("_v", "_ord").alias("_v"),
-                                       F.min("_rts").alias("_first"),
-                                       F.lit(1).alias("_side"))
-    l_b = (l.select(*keys, "_b").distinct()
-           .select(*keys, "_b", F.lit(None).cast(r_agg.schema["_v"].dataType).alias("_v"),
-                   F.lit(None).cast("long").alias("_first"), F.lit(0).alias("_side")))
-    w_b = Window.partitionBy(*keys).orderBy("_b", "_side")
-    seeds = (l_b.unionByName(r_agg)
-             .withColumn("_seed", F.last("_v", ignorenulls=True).over(
-                 w_b.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-             .withColumn("_nb", F.lead("_b").over(w_b))
-             .withColumn("_nf", F.lead("_first").over(w_b))
-             .filter((F.col("_side") == 0) & F.col("_seed").isNotNull())
-             .select(*keys, "_b", F.lit(_MIN_LONG).alias("_rts"),
-                     F.when(F.col("_nb") == F.col("_b"), F.col("_nf")).alias("_next"),
-                     F.col("_seed").alias("_v")))
-    intervals = r_in.unionByName(seeds)
-
-    ri = intervals.select(*[F.col(k).alias(f"_rk_{k}") for k in keys],
-                          F.col("_b").alias("_rb"), "_rts", "_next", "_v")
-    cond: Column = F.col("_b") == F.col("_rb")
-    if salt > 1:
-        l = l.withColumn("_salt", F.pmod(F.xxhash64(*[F.col(c) for c in left.columns]), F.lit(salt)))
-        ri = ri.withColumn("_rsalt", F.explode(F.sequence(F.lit(0), F.lit(salt - 1)).cast("array<bigint>")))
-        cond = cond & (F.col("_salt") == F.col("_rsalt"))
-    for k in keys:
-        cond = cond & (F.col(k) == F.col(f"_rk_{k}"))
-    cond = cond & (F.col("_rts") <= F.col(left_ts)) & (
-        F.col("_next").isNull() | (F.col(left_ts) < F.col("_next")))
-    joined = l.join(ri, cond, "left")
-    return joined.select(*[F.col(c) for c in left.columns],
-                         *[F.col("_v")[c].alias(c) for c in carry])
+    of_bucket = F.floor(F.col("_t") / F.lit(bucket))
+    events = left.withColumns({"_t": F.col(left_ts), "_side": F.lit(1)})
+    updates = right.select(*keys, F.col(right_ts).alias("_t"), F.lit(0).alias("_side"), F.struct(*right_order).alias("_tie"),
+                           F.struct(*carry).alias("_value"))
+    updates = updates.filter(reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in [*keys, "_t"]]))
+
+    crowded = (events.groupBy(*keys, of_bucket.alias("_b")).agg(F.ceil(F.count(F.lit(1)) / slice_rows).alias("_slices"))
+               .filter("_slices > 1"))
+    both = events.unionByName(updates, allowMissingColumns=True).withColumn("_b", of_bucket)
+    slices = F.least(F.coalesce("_slices", F.lit(1)), F.lit(bucket))
+    part_of_bucket = F.floor((F.col("_t") - F.col("_b") * bucket) * slices / bucket)
+    rows = join_on(both, crowded, [*keys, "_b"], "left").withColumn("_b", F.col("_b") * bucket + part_of_bucket).drop("_slices")
+
+    so_far = Window.partitionBy(*keys, "_b").orderBy("_t", "_side", "_tie").rowsBetween(Window.unboundedPreceding, 0)
+    rows = rows.withColumn("_last", F.last("_value", ignorenulls=True).over(so_far))
+    # Rows are partitioned by key and slice already, so neither this table nor its join moves them again.
+    place = F.when(F.col("_side") == 0, F.struct("_t", "_tie"))
+    earlier = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    before = (rows.groupBy(*keys, "_b").agg(F.max_by("_value", place).alias("_value"))
+              .select(*keys, "_b", F.last("_value", ignorenulls=True).over(earlier).alias("_before")))
+    found = F.coalesce("_last", "_before")
+    return (join_on(rows.filter("_side = 1"), before, [*keys, "_b"], "left")
+            .select(*left.columns, *[found[c].alias(c) for c in carry]))

@@ -39,22 +39,21 @@ def threshold_updates(log: DataFrame) -> DataFrame:
     return msg.decodable(msg.decode_messages(log, topic=topics.THRESHOLD_TOPIC), "threshold")
 
 
-def judged_events(log: DataFrame, bucket_ms: int = 3_600_000, salt: int = 8) -> DataFrame:
+def judged_events(log: DataFrame, bucket_ms: int = 3_600_000) -> DataFrame:
     """Every metric event with the bounds in force at its envelope time and its status.
 
     Columns: partition, offset, event_id, name, event_ts, value, lower, upper,
     status (NaN kept in value and bounds).  The as-of join runs per (metric,
-    ``bucket_ms`` time bucket), each split ``salt`` ways, so a metric holding a
-    large share of all events is spread over many tasks.
+    ``bucket_ms`` time bucket), cut finer where a metric has very many events, so
+    a metric holding a large share of all events is spread over many tasks.
     """
-    # Decoded events and bounds are written once to the checkpoint folder: the
-    # as-of join reads the events twice and the bounds three times, and
-    # decoding is the costliest step per message.
+    # Decoded events and bounds are written once to the checkpoint folder, as the
+    # as-of join reads them more than once and decoding is the costliest step per message.
     ensure_checkpoint_dir(log.sparkSession)
     events = metric_events(log).select("partition", "offset", F.col("id").alias("event_id"),
                                        "name", "event_ts", "value").checkpoint()
     bounds = th.valid_bounds(threshold_updates(log)).checkpoint()
-    return th.judge(th.with_latest_bounds(events, bounds, bucket_ms=bucket_ms, salt=salt))
+    return th.judge(th.with_latest_bounds(events, bounds, bucket_ms=bucket_ms))
 
 
 def monitor_rows(judged: DataFrame) -> DataFrame:
