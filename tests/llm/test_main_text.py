@@ -1,5 +1,6 @@
 import html
 import re
+import time
 
 from tests.conftest import sf_dir
 from tidewatch.llm.main_text import extract_main_text, main_text, main_text_query
@@ -39,6 +40,24 @@ def test_names_and_teasers_do_not_cost_the_article():
     assert f"{LONG} {LONG} {LONG}" in main_text(f"<div><p>{LONG} {LONG} {LONG}</p></div><section>{cards}</section>")
 
 
+def test_adverts_and_comments_longer_than_the_article_go():
+    for name in ("ad", "comments", "sidebar"):
+        long_aside = f'<div class="{name}">' + f"<p>{LONG}</p>" * 9 + "</div>"
+        assert main_text(f"{long_aside}<article><p>Short.</p></article>{long_aside}") == "Short."
+        assert main_text(f"<div><p>{LONG}</p></div>{long_aside}") == LONG
+    assert main_text(f'<div class="comments"><article><p>{LONG}</p></article></div><div><p>{LONG} {LONG}</p></div>') == f"{LONG} {LONG}"
+    assert main_text(f'<div class="sidebar-container"><article><p>{LONG}</p></article></div><div><p>{LONG}</p></div>') == LONG
+
+
+def test_broken_markup_is_survived_in_linear_time():
+    for broken in ("<![foo[x]]>", "<![CDATA[x]]>", "<!x y>", "<?php x ?>", "<![if !IE]>", "</>", "<!-->", "<!>"):
+        assert LONG in main_text(f"{broken}<p>{LONG}</p>{broken}")
+    start = time.process_time()
+    for piece in ("<a ", "<!-- ", "</", "<![", "<div>", '<div class="ad">', "<p>x", "</div>", "<li>"):
+        main_text(piece * 20_000)
+    assert time.process_time() - start < 20
+
+
 def test_odd_pages(spark):
     assert main_text(None) == main_text("") == main_text("<p> </p>") == main_text("<nav>a</nav>") == ""
     assert main_text("plain text &lt; markup") == "plain text < markup"

@@ -10,6 +10,7 @@ with the short lines of the same element.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html.parser import HTMLParser
 
 import pandas as pd
@@ -50,17 +51,25 @@ NEUTRAL_WORDS = set(
     "wrapper".split())
 
 
+#: Names of page parts that an article may stand in all the same.
+LAYOUT_NAMES = set("alert banner complementary masthead menu modal nav navbar navigation notice notices popup sidebar toolbar widget".split())
+
+
 def is_aside_name(name: str) -> bool:
     """Whether a whole name, not only a part of it, marks what is no part of an article."""
-    words = [w for w in re.split(r"[^a-z]+", name.lower()) if w]
+    words = _words(name)
     return any(w in ASIDE_NAMES for w in words) and all(w in ASIDE_NAMES or w in NEUTRAL_WORDS for w in words)
 
 
+def _words(name: str) -> list[str]:
+    return [w for w in re.split(r"[^a-z]+", name.lower()) if w]
+
+
 class PageLines(HTMLParser):
     """Lines of a page with the element that each stands in; dropped elements leave a gap.
 
     Elements dropped for their name are read like others; ``without_asides`` empties
-    their lines once it is known that they do not hold most of the page's text.
+    their lines once it is known that the article stands elsewhere.
     """
 
     def __init__(self):
@@ -70,6 +79,14 @@ class PageLines(HTMLParser):
         self.tags, self.skipped, self.skipped_at = [], "", 0  # tags: the open blocks, and what is skipped
         self.asides, self.aside_of = [0], {}  # the aside around each aside, and around lines
         self.inside = []  # open asides: (number, place in tags, tag)
+        self.may_hold = [False]  # asides that may hold the article, for their name and an article element in them
+        self.named_for_layout = [False]
+        self.n_open_of = Counter()
+
+    def parse_marked_section(self, i, report=1):
+        """HTML knows no such declarations (``<![``...) and reads them as comments."""
+        end = self.rawdata.find(">", i)
+        return end + 1 if end >= 0 else -1
 
     def handle_starttag(self, tag, attrs):
         self._end_implied(tag)
@@ -87,12 +104,16 @@ class PageLines(HTMLParser):
             self.skipped, self.skipped_at = tag, len(self.tags) - 1
         else:
             if self._is_aside(tag, attrs):
-                self._start_aside(tag)
+                self._start_aside(tag, attrs)
             if tag in BLOCKS:
                 self.end_line()
             if tag in CONTAINERS:
                 self.n_open += 1
                 self.open.append((self.n_open, tag))
+                self.n_open_of[tag] += 1
+                if tag in ("article", "main"):
+                    for number, _, _ in self.inside:
+                        self.may_hold[number] = self.may_hold[number] or self.named_for_layout[number]
                 self.lines.append(("", 0, False))
 
     def handle_startendtag(self, tag, attrs):
@@ -112,9 +133,11 @@ class PageLines(HTMLParser):
                 return
         if tag in BLOCKS:
             self.end_line()
-            if tag in CONTAINERS and any(t == tag for _, t in self.open[1:]):
-                while self.open.pop()[1] != tag:
-                    pass
+            if tag in CONTAINERS and self.n_open_of[tag]:
+                closed = None
+                while closed != tag:
+                    closed = self.open.pop()[1]
+                    self.n_open_of[closed] -= 1
                 self.lines.append(("", 0, False))
 
     def handle_data(self, data):
@@ -134,7 +157,7 @@ class PageLines(HTMLParser):
 
     def _end_implied(self, tag):
         """End the elements that the start of ``tag`` ends in HTML, without a tag of their own."""
-        if "head" in self.tags and (tag == "body" or self.tags[-1] == "head" and tag not in HEAD_CONTENT):
+        if "head" in self.tags[:3] and (tag == "body" or self.tags[-1] == "head" and tag not in HEAD_CONTENT):
             del self.tags[self.tags.index("head"):]
         scope = SCOPES.get(tag)
         for at in range(len(self.tags) - 1, -1, -1):
@@ -157,7 +180,7 @@ class PageLines(HTMLParser):
         return None
 
     def _in_article(self):
-        return any(t in ("article", "main") for _, t in self.open)
+        return self.n_open_of["article"] + self.n_open_of["main"] > 0
 
     def _is_aside(self, tag, attrs):
         return tag not in ("html", "body", "main", "header") and any(
@@ -166,12 +189,15 @@ class PageLines(HTMLParser):
     def _is_tracked(self, tag):
         return tag in BLOCKS or tag in DROPPED or any(tag == kind for _, _, kind in self.inside)
 
-    def _start_aside(self, tag):
+    def _start_aside(self, tag, attrs):
         self.end_line()
         self.lines += [("", 0, False)] * WINDOW
         if not self._is_tracked(tag):
             self.tags.append(tag)
         self.asides.append(self.inside[-1][0] if self.inside else 0)
+        names = [w for name, value in attrs if name in ("class", "id", "role") and value for w in _words(value) if w in ASIDE_NAMES]
+        self.named_for_layout.append(all(w in LAYOUT_NAMES for w in names))
+        self.may_hold.append(False)
         self.inside.append((len(self.asides) - 1, len(self.tags) - 1, tag))
 
     def _end_asides(self):
@@ -180,29 +206,48 @@ class PageLines(HTMLParser):
             self.inside.pop()
 
     def without_asides(self):
-        """The lines, with those of asides emptied, unless the aside holds most of the text."""
+        """The lines, with those of asides emptied.
+
+        If the rest of the page has an article of its own, only an aside that is named for the layout and
+        holds an article element stays.  If it has none, an aside with most of the page's text stays.
+        """
         sizes = [0] * len(self.asides)
         for line, aside in self.aside_of.items():
             sizes[aside] += len(self.lines[line][0])
         for aside in range(len(sizes) - 1, 0, -1):
             sizes[self.asides[aside]] += sizes[aside]
+        rest = [("", 0, False) if i in self.aside_of else line for i, line in enumerate(self.lines)]
+        elsewhere = any(text and inside for text, _, inside in rest) or max(_surges(rest), default=0) >= SURGE_CHARS
         total, gone = sum(len(text) for text, _, _ in self.lines), [False]
         for aside in range(1, len(sizes)):
-            gone.append(gone[self.asides[aside]] or 2 * sizes[aside] <= total)
+            stays = self.may_hold[aside] if elsewhere else 2 * sizes[aside] > total
+            gone.append(gone[self.asides[aside]] or not stays)
         return [("", 0, False) if gone[self.aside_of.get(i, 0)] else line for i, line in enumerate(self.lines)]
 
 
+def _surges(lines: list[tuple]) -> list[int]:
+    """The text in each window of lines."""
+    sizes = [len(text) for text, _, _ in lines] + [0] * WINDOW
+    return [sum(sizes[i:i + WINDOW]) for i in range(len(lines) + 1)]
+
+
+def complete_part(html: str) -> str:
+    """A page without a comment or tag that its end cuts off, which a parser would look for again and again."""
+    comment = html.find("<!--", html.rfind("-->") + 1)
+    html = html if comment < 0 else html[:comment]
+    tag = re.compile("<[a-zA-Z/!?]").search(html, html.rfind(">") + 1)
+    return html[:tag.start()] if tag else html
+
+
 def main_text(html: str | None) -> str:
     """The article of a page: its blocks in page order, joined by an empty line."""
     page = PageLines()
-    page.feed(html or "")
+    page.feed(complete_part(html or ""))
     page.close()
     page.end_line()
     lines, regions = page.without_asides(), []
-    sizes = [len(text) for text, _, _ in lines] + [0] * WINDOW
     start, surge = None, 0
-    for i in range(len(lines) + 1):
-        block = sum(sizes[i:i + WINDOW])
+    for i, block in enumerate(_surges(lines)):
         if block and start is None:
             start, surge = i, 0
         surge = max(surge, block)
