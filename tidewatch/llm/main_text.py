@@ -233,6 +233,7 @@ def _surges(lines: list[tuple]) -> list[int]:
 
 def complete_part(html: str) -> str:
     """A page without a comment or tag that its end cuts off, which a parser would look for again and again."""
+    html = re.sub("<!---?>", "", html)  # empty comments
     comment = html.find("<!--", html.rfind("-->") + 1)
     html = html if comment < 0 else html[:comment]
     tag = re.compile("<[a-zA-Z/!?]").search(html, html.rfind(">") + 1)
