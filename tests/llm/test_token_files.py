@@ -39,6 +39,11 @@ def test_word_by_word_equals_whole_text(text):
     assert lengths.tolist() == [0, len(want), 0, len(want)] and ids.tolist() == want + want
 
 
+def test_punctuation_case_and_special_tokens():
+    for text in ["It's. A.b,,C 1.5;X!?'S", "<|ENDOFTEXT|> Word.", "<|endoftext|>A.", "É.e\u0301,E\u0301. ΑΣ. ΑΣb", "a.'s 9:'t"]:
+        assert BY_WORD.encode(pa.array([text]))[1].tolist() == WHOLE.encode(text, add_special_tokens=False).ids
+
+
 def test_bounded_parts_and_forgotten_words_change_nothing(monkeypatch):
     texts = pa.array([f"word{i % 7} other{i}  Été\n" * (i % 5) for i in range(300)])
     vocabulary = open(TOKENIZER, encoding="utf-8").read()

@@ -29,7 +29,7 @@ from tidewatch.sources.tables import read_table
 ROW_GROUP_BYTES = 64 << 20
 PAGE_BYTES = 256 << 10
 #: Words whose ids a worker remembers; beyond it, it starts afresh.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 500_000
 
 FILE_SCHEMA = "part int, doc_id bigint, start_in_part bigint, n_tokens bigint, ids array<int>"
 _ARROW_SCHEMA = pa.schema([
@@ -56,6 +56,9 @@ class WordEncoder:
         apart = [i for w in words for i in self._ids(w)]
         if any(self._ids(gap.join(words)) != apart for gap in (" ", "\t", "\n\n ")):
             raise ValueError("the tokenizer does not split texts at white space and drop it")
+        # Most tokenizers of this kind read "Word," as "word" and ",".  Then far fewer distinct words remain.
+        self.simplifies = self._ids("Ab1,") == self._ids("ab") + self._ids("1") + self._ids(",")
+        self.added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
 
     def _ids(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
@@ -74,7 +77,7 @@ class WordEncoder:
     def _encode_part(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         if len(self.known) > self.remembered:
             self._forget()
-        split = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
+        split = pc.ascii_split_whitespace(self._simplified(pc.fill_null(texts, "")))
         words = split.flatten().dictionary_encode()
         distinct = self._numbers(words.dictionary.to_pylist())
         word = distinct[words.indices.to_numpy()]
@@ -84,11 +87,20 @@ class WordEncoder:
         borders = split.offsets.to_numpy() - split.offsets[0].as_py()
         return np.diff(ends[borders]), self.ids[place]
 
+    def _simplified(self, texts: pa.Array) -> pa.Array:
+        """Texts in lower case with punctuation set apart, unless that would touch special tokens."""
+        if not self.simplifies:
+            return texts
+        lower = pc.ascii_lower(texts)
+        if any(pc.any(pc.match_substring(lower, token.lower())).as_py() for token in self.added):
+            return texts
+        return pc.replace_substring_regex(lower, r"([a-z0-9])([.,;:!?])", r"\1 \2")
+
     def _numbers(self, words: list[str]) -> np.ndarray:
         """Each word's number in the table of known words, after adding those that are new."""
         fresh = [w for w in words if w not in self.known]
         if fresh:
-            encoded = [e.ids for e in self.tokenizer.encode_batch(fresh, add_special_tokens=False)]
+            encoded = [e.ids for e in self.tokenizer.encode_batch_fast(fresh, add_special_tokens=False)]
             lengths = np.fromiter(map(len, encoded), np.int64, len(encoded))
             self.known.update(zip(fresh, range(len(self.known), len(self.known) + len(fresh))))
             self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(lengths) - lengths])
