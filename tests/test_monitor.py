@@ -1,6 +1,7 @@
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
 from tidewatch.plans import monitor
 from tests.conftest import sf_dir
@@ -50,3 +51,19 @@ def test_threshold_monitor_matches_plain_loop(spark, scale):
     assert got == want
     assert any(v[6] == "ABOVE_THRESHOLD" for v in got.values())
     assert any(v[6] == "BELOW_THRESHOLD" for v in got.values())
+
+
+def test_alert_corrections(spark, scratch):
+    from tests.test_streaming import expected_by_arrival
+
+    # Made up for the test: the broker receives threshold updates two days late.
+    log = spark.read.parquet(f"{sf_dir('sf0.01')}/metric_messages.parquet")
+    late = F.when(F.col("topic") == "metric.thresholds", F.expr("timestamp + INTERVAL 2 DAYS")).otherwise(F.col("timestamp"))
+    log.withColumn("timestamp", late).write.parquet(f"{scratch}/metric_messages.parquet")
+    live, final = expected_by_arrival(scratch), {k: v[-1] for k, v in expected_monitor(scratch).items()}
+    want = {(*k, live[k], final[k]) for k in final if live[k] != final[k]}
+    rows = monitor.alert_corrections_query(spark, scratch).collect()
+    assert {(r.partition, r.offset, r.live_status, r.final_status) for r in rows} == want and len(rows) == len(want) > 0
+    for _ in range(2):  # a rerun adds nothing
+        monitor.run_alert_corrections(spark, f"{scratch}/metric_messages.parquet", f"{scratch}/alerts")
+    assert spark.read.parquet(f"{scratch}/alerts").count() == len(want)

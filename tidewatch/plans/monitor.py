@@ -13,6 +13,7 @@ from tidewatch.functions import avro
 from tidewatch.functions.numeric import nan_to_null
 from tidewatch.operators import messages as msg
 from tidewatch.operators import thresholds as th
+from tidewatch.operators.asof import asof_latest
 from tidewatch.session import ensure_checkpoint_dir
 from tidewatch.sources import tables, topics
 
@@ -130,6 +131,39 @@ def encode_alert_messages_query(spark: SparkSession, base: str) -> DataFrame:
     return alert_messages(judged_events(topic_log(spark, base)))
 
 
+def corrected_alerts(log: DataFrame) -> DataFrame:
+    """Events whose live status differs from their final one.
+
+    A live monitor judges an event by the bounds that had arrived when the broker received it;
+    the final status goes by the times that events and updates carry.  Columns: those of a judged
+    event, with ``live_status`` and the final ``status``.
+    """
+    ensure_checkpoint_dir(log.sparkSession)
+    events = metric_events(log).select("partition", "offset", F.col("id").alias("event_id"), "name", "event_ts", "value",
+                                       F.unix_millis("broker_ts").alias("broker_ms")).checkpoint()
+    updates = msg.decodable(msg.decode_messages(log, topic=topics.THRESHOLD_TOPIC), "threshold").select(
+        "name", F.unix_millis("broker_ts").alias("broker_ms"), F.col("event_ts").alias("ts"), "id",
+        th.payload_number(th.LOWER_KEY).alias("lower"), th.payload_number(th.UPPER_KEY).alias("upper"))
+    updates = updates.filter("lower IS NOT NULL AND upper IS NOT NULL").checkpoint()
+    live = th.judge(asof_latest(events, updates, ["name"], "broker_ms", "broker_ms", ["ts", "id"], ["lower", "upper"]))
+    live = live.withColumnRenamed("status", "live_status").drop("lower", "upper")
+    final = th.judge(th.with_latest_bounds(live, updates.select("name", "ts", "id", "lower", "upper")))
+    return final.filter(~F.col("status").eqNullSafe(F.col("live_status")))
+
+
+def alert_corrections_query(spark: SparkSession, base: str) -> DataFrame:
+    """Alerts that the live monitor got wrong because events or thresholds arrived late."""
+    return corrected_alerts(topic_log(spark, base)).select(
+        "partition", "offset", "event_id", "name", "event_ts", nan_to_null(F.col("value")).alias("value"), "live_status",
+        F.col("status").alias("final_status"))
+
+
+def run_alert_corrections(spark: SparkSession, log_path: str, alert_topic_path: str) -> None:
+    """Publish the right alert for each wrong one, under the id of the alert that it replaces."""
+    corrected = corrected_alerts(topics.read_topic(spark, log_path))
+    topics.write_topic(alert_messages(corrected), alert_topic_path, topics.ALERT_TOPIC, once=True)
+
+
 def run_threshold_monitor(spark: SparkSession, log_path: str, alert_topic_path: str,
                           quarantine_path: str) -> DataFrame:
     """Batch run of the monitor: quarantine undecodable messages, append one
