@@ -91,6 +91,18 @@ def test_timed_replay_publishes_in_time_order_and_once(spark, scratch):
     assert spark.read.parquet(quarantine).count() == replay.timed_metric_rejects_query(spark, base).count()
 
 
+def test_lines_that_repeat_those_of_another_file_are_published(spark, scratch):
+    line = "a1,cpu,2025-03-03T00:00:00.000,7"
+    first = [("one.csv", 1, line), ("one.csv", 2, line), ("one.csv", 3, "a2,cpu,2025-03-03T00:00:01.000,8")]
+    later = [("two.csv", 1, line)]
+    topic, quarantine = os.path.join(scratch, "topic"), os.path.join(scratch, "quarantine")
+    counts = []
+    for rows in (first, later, first + later):
+        replay.run_timed_replay(spark, spark.createDataFrame(rows, "file string, line_no int, value string"), topic, quarantine)
+        counts.append(topics.read_topic(spark, topic, topics.EVENT_TOPIC).count())
+    assert counts == [3, 4, 4]
+
+
 def test_metric_csv_load_can_run_again(spark, scratch):
     base = sf_dir("sf0.01")
     lines = tables.read_table(spark, base, "metric_csv_lines")

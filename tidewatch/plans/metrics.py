@@ -268,7 +268,7 @@ def run_threshold_derivation(spark: SparkSession, base: str, topic_path: str) ->
     """Publish the bounds derived from each day's values, for the monitor to apply on
     the next day.  A rerun publishes only bounds that are new or have changed."""
     topics.write_topic(threshold_update_messages(derived_threshold_updates_query(spark, base)), topic_path,
-                       topics.THRESHOLD_TOPIC, key="key", once=True)
+                       topics.THRESHOLD_TOPIC, key="key", once=("value",))
 
 
 def metric_mean_shift_query(spark: SparkSession, base: str) -> DataFrame:

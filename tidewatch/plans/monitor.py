@@ -161,7 +161,7 @@ def alert_corrections_query(spark: SparkSession, base: str) -> DataFrame:
 def run_alert_corrections(spark: SparkSession, log_path: str, alert_topic_path: str) -> None:
     """Publish the right alert for each wrong one, under the id of the alert that it replaces."""
     corrected = corrected_alerts(topics.read_topic(spark, log_path))
-    topics.write_topic(alert_messages(corrected), alert_topic_path, topics.ALERT_TOPIC, once=True)
+    topics.write_topic(alert_messages(corrected), alert_topic_path, topics.ALERT_TOPIC, once=("value",))
 
 
 def run_threshold_monitor(spark: SparkSession, log_path: str, alert_topic_path: str,
@@ -175,5 +175,5 @@ def run_threshold_monitor(spark: SparkSession, log_path: str, alert_topic_path:
                .select("topic", "partition", "offset", "value", "reason"))
     tables.append_new(damaged, quarantine_path, ["topic", "partition", "offset"])
     judged = judged_events(log)
-    topics.write_topic(alert_messages(judged), alert_topic_path, topics.ALERT_TOPIC, once=True)
+    topics.write_topic(alert_messages(judged), alert_topic_path, topics.ALERT_TOPIC, once=("value",))
     return monitor_rows(judged)

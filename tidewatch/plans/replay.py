@@ -74,7 +74,7 @@ def run_metric_csv_load(spark: SparkSession, lines: DataFrame, topic_path: str,
     rejected = fl.rows_where(classified, F.col("role") == "rejected").select("file", "line_no", "value")
     tables.append_new(rejected, quarantine_path, ["file", "line_no"])
     topics.write_topic(event_messages(csv_envelopes(classified, F.lit(loaded_ms))), topic_path, topics.EVENT_TOPIC,
-                       key="key", once=True)
+                       key="key", once=("value",))
 
 
 def metric_csv_publish_query(spark: SparkSession, base: str) -> DataFrame:
@@ -133,13 +133,14 @@ def encode_replayed_events_query(spark: SparkSession, base: str) -> DataFrame:
 
 def run_timed_replay(spark: SparkSession, lines: DataFrame, topic_path: str, quarantine_path: str) -> None:
     """Publish timed lines as metric events in the order of their times and quarantine
-    lines that cannot be replayed.  A rerun publishes only what is new."""
+    lines that cannot be replayed.  A rerun publishes only lines that are new, even if they
+    repeat earlier ones."""
     classified = classify_timed_lines(lines)
     rejected = fl.rows_where(classified, F.col("reason").isNotNull()).select("file", "line_no", "value", "reason")
     tables.append_new(rejected, quarantine_path, ["file", "line_no"])
     events = timed_events(classified).withColumn("data", replay_envelope_data())
     topics.write_topic(event_messages(events, ("timestamp", "id")).withColumnRenamed("timestamp", "at"), topic_path,
-                       topics.EVENT_TOPIC, key="key", once=True, order=("at", "id", "file", "line_no"))
+                       topics.EVENT_TOPIC, key="key", once=("file", "line_no"), order=("at", "id", "file", "line_no"))
 
 
 def replayed_metric_monitor_query(spark: SparkSession, base: str) -> DataFrame:

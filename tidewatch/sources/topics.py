@@ -25,6 +25,9 @@ TOPIC_ROW = T.StructType([
     T.StructField("timestamp", T.TimestampType()),
 ])
 
+#: Column of a topic folder that identifies the source of a message (see :func:`write_topic`).
+ORIGIN = "origin"
+
 EVENT_TOPIC = "metric.events"
 THRESHOLD_TOPIC = "metric.thresholds"
 ALERT_TOPIC = "alerts.topic"
@@ -74,8 +77,8 @@ def as_topic_rows(df: DataFrame, topic: str, key: str | None = None, value: str
                      *keep)
 
 
-def with_positions(rows: DataFrame, append: int) -> DataFrame:
-    """Topic rows with the partition, offset and timestamp that a broker would add.
+def with_positions(rows: DataFrame, append: int, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Topic rows with the partition, offset and timestamp that a broker would add; ``keep`` names further columns.
 
     Each task writes a partition of its own, and the offsets of the n-th append
     follow those of all earlier ones; like a broker's they may have gaps.
@@ -83,26 +86,30 @@ def with_positions(rows: DataFrame, append: int) -> DataFrame:
     place = F.monotonically_increasing_id()  # the task in the upper bits, its row count in the lower 33
     return rows.select("key", "value", "topic", F.shiftright(place, 33).cast("int").alias("partition"),
                        (place % (1 << 33) + (append << 33)).alias("offset"),
-                       F.current_timestamp().alias("timestamp"))
+                       F.current_timestamp().alias("timestamp"), *keep)
 
 
 def write_topic(df: DataFrame, path: str, topic: str, key: str | None = None, value: str = "value",
-                kafka_options: dict | None = None, once: bool = False, order: tuple[str, ...] = ()) -> None:
+                kafka_options: dict | None = None, once: tuple[str, ...] = (), order: tuple[str, ...] = ()) -> None:
     """Append messages to a topic (batch).
 
     ``order`` names columns of ``df`` (other than key, value and topic) that sort
     the messages: read by partition and offset, a topic folder returns that order.
-    With ``once``, messages whose value the topic folder already holds are left
-    out: a job whose messages carry stable ids can then run again.
+    ``once`` names columns of ``df`` that tell messages apart, such as the file and
+    line that they come from.  Messages that the topic folder already holds are then
+    left out, so that a job can run again, while equal messages from different lines
+    are all kept.  The folder stores a digest of these columns as ``origin``.
     """
-    rows = as_topic_rows(df, topic, key, value, order)
+    if once:
+        df = df.withColumn(ORIGIN, F.unhex(F.sha2(F.to_json(F.struct(*once)), 256)))
+    rows = as_topic_rows(df, topic, key, value, (*order, ORIGIN) if once else order)
     if kafka_options:
-        (rows.orderBy(*order) if order else rows).drop(*order).write.format("kafka").options(**kafka_options).save()
+        (rows.orderBy(*order) if order else rows).drop(*order, ORIGIN).write.format("kafka").options(**kafka_options).save()
         return
-    there = read_if_there(df.sparkSession, path, TOPIC_ROW)
+    there = read_if_there(df.sparkSession, path, T.StructType([*TOPIC_ROW.fields]).add(ORIGIN, T.BinaryType()))
     if once:
-        rows = rows.join(there.filter(F.col("topic") == topic).select("value"), "value", "left_anti")
+        rows = rows.join(there.filter(F.col("topic") == topic).select(ORIGIN), ORIGIN, "left_anti")
     if order:
         rows = rows.orderBy(*order)
     last = there.agg(F.max("offset")).first()[0]
-    with_positions(rows, 0 if last is None else (last >> 33) + 1).write.mode("append").parquet(path)
+    with_positions(rows, 0 if last is None else (last >> 33) + 1, (ORIGIN,) if once else ()).write.mode("append").parquet(path)
