@@ -3,13 +3,17 @@
 One classifier reads the content of a text (which kinds of characters follow
 each other), the other its metadata (language, source, length, line lengths).
 Each labels the documents it is sure of for the other, over several rounds, so
-that a few labels reach further.  The calibrated scores of both are then weighed
-on labelled documents that neither was fitted on.
+that a few labels reach further.  All documents take part: a round is one pass over
+their stored features, in which every task adds up what the views teach each other,
+and one step of each classifier.  The calibrated scores of both are then weighed on
+labelled documents that neither was fitted on.
 """
 
 from __future__ import annotations
 
 import zlib
+from collections.abc import Callable, Iterator
+from math import isqrt
 from operator import eq
 
 import numpy as np
@@ -17,16 +21,16 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewatch.llm.training import Adam, is_held_out, labelled_sample, sigmoid, texts_of
-from tidewatch.session import ship_package
+from tidewatch.llm.training import Adam, is_held_out, labelled_sample, sigmoid
+from tidewatch.session import ensure_checkpoint_dir, ship_package
 from tidewatch.sources.tables import read_table
 
 MAX_PER_CLASS = 2000
-MAX_UNLABELLED = 4000
 KEEP_FROM = 0.3
 ROUNDS = 4
 #: A pseudo-label needs at least this score, or one minus it.
 CONFIDENT = 0.95
+DECAY = 1e-4
 
 #: Kinds of characters: space, line end, lower case, upper case, digit, comma and stop,
 #: quote and bracket, dash, vertical bar, other symbol, first byte beyond ASCII, further bytes.
@@ -71,7 +75,7 @@ class Logistic:
         return x @ self.weights + self.bias
 
     @classmethod
-    def fit(cls, x: np.ndarray, y: np.ndarray, steps: int = 400, decay: float = 1e-4, balanced: bool = True):
+    def fit(cls, x: np.ndarray, y: np.ndarray, steps: int = 400, decay: float = DECAY, balanced: bool = True):
         weights, bias = np.zeros(x.shape[1]), np.zeros(1)
         share = y.mean() if balanced else 0.5
         each = np.where(y == 1, 0.5 / max(share, 1e-9), 0.5 / max(1 - share, 1e-9)) / len(y)
@@ -92,56 +96,109 @@ class QualityModel:
         return sigmoid(self.joint.margin(np.stack([self.text.margin(text), self.metadata.margin(metadata)], axis=1)))
 
 
-def co_train(text: np.ndarray, metadata: np.ndarray, labels: np.ndarray, more_text: np.ndarray,
-             more_metadata: np.ndarray, rounds: int = ROUNDS) -> QualityModel:
-    """Fit both views, each also on what the other is sure of among the unlabelled rows.
+def class_sums(model: Logistic, x: np.ndarray, rows: list[np.ndarray]) -> np.ndarray:
+    """For the rows said to be of class 0 and of class 1: their number, the slope of their loss and a bound of its curvature."""
+    sums = []
+    for label, chosen in enumerate(rows):
+        some = np.column_stack([x[chosen], np.ones(chosen.sum())])
+        slope = some.T @ (sigmoid(model.margin(x[chosen])) - label)
+        sums += [[len(some)], slope, (some.T @ some / 4).ravel()]
+    return np.concatenate(sums)
 
-    Every fifth labelled row is set aside to weigh the views.  Without both
-    classes on either side nothing can be learnt and every document scores high.
+
+def lessons(models: list[Logistic], text: np.ndarray, metadata: np.ndarray) -> np.ndarray:
+    """:func:`class_sums` of both views, each over the rows that the other is sure of; sums of parts add up."""
+    views = [text, metadata]
+    sure = [sigmoid(m.margin(x)) for m, x in zip(models, views)]
+    return np.concatenate([class_sums(models[i], views[i], [sure[1 - i] <= 1 - CONFIDENT, sure[1 - i] >= CONFIDENT])
+                           for i in (0, 1)])
+
+
+def step(model: Logistic, *sources: np.ndarray) -> Logistic:
+    """Move a classifier towards what labels and pseudo-labels say, both classes and both sources weighing the same.
+
+    The bounded curvature keeps the step from going too far, whatever the rows are.
+    """
+    weights = np.append(model.weights, model.bias)
+    size = len(weights)
+    slope, curve = DECAY * weights, DECAY * np.eye(size)
+    for label in (0, 1):
+        parts = [np.split(s, 2)[label] for s in sources]
+        parts = [p for p in parts if p[0]]
+        for part in parts:
+            share = 0.5 / len(parts) / part[0]
+            slope = slope + share * part[1:size + 1]
+            curve = curve + share * part[size + 1:].reshape(size, size)
+    weights = weights - np.linalg.solve(curve, slope)
+    return Logistic(weights[:-1], float(weights[-1]))
+
+
+def co_train(text: np.ndarray, metadata: np.ndarray, labels: np.ndarray,
+             gather: Callable[[list[Logistic]], np.ndarray], rounds: int = ROUNDS) -> QualityModel:
+    """Fit both views on labelled rows, then let each learn from what the other is sure of.
+
+    ``gather`` returns the :func:`lessons` of all documents for the classifiers given to it.
+    Every fifth labelled row is set aside to weigh the views.  Without both classes on
+    either side nothing can be learnt and every document scores high.
     """
     labels, aside = np.asarray(labels, float), np.arange(len(labels)) % 5 == 0
     if not len(labels) or any(len(set(labels[part])) < 2 for part in (aside, ~aside)):
         blank = lambda n: Logistic(np.zeros(n), 0.0)
         return QualityModel(blank(TEXT_FEATURES), blank(METADATA_FEATURES), Logistic(np.zeros(2), 4.0))
-    views = [(text[~aside], more_text), (metadata[~aside], more_metadata)]
-    models = [Logistic.fit(x, labels[~aside]) for x, _ in views]
-    for _ in range(rounds if len(more_text) else 0):
-        sure = [sigmoid(m.margin(more)) for m, (_, more) in zip(models, views)]
-        for i, (x, more) in enumerate(views):
-            other = sure[1 - i]
-            chosen = (other >= CONFIDENT) | (other <= 1 - CONFIDENT)
-            models[i] = Logistic.fit(np.concatenate([x, more[chosen]]),
-                                     np.concatenate([labels[~aside], (other[chosen] >= 0.5).astype(float)]))
+    views, known = [text[~aside], metadata[~aside]], labels[~aside]
+    models = [Logistic.fit(x, known) for x in views]
+    for _ in range(rounds):
+        taught = np.split(gather(models), [2 * (1 + (TEXT_FEATURES + 1) * (TEXT_FEATURES + 2))])
+        models = [step(m, class_sums(m, x, [known == 0, known == 1]), t) for m, x, t in zip(models, views, taught)]
     margins = np.stack([models[0].margin(text[aside]), models[1].margin(metadata[aside])], axis=1)
     return QualityModel(*models, Logistic.fit(margins, labels[aside], steps=800, decay=1e-3))
 
 
+def gather_lessons(features: DataFrame, models: list[Logistic]) -> np.ndarray:
+    """The :func:`lessons` of all rows of ``features``, added up per task, per group of tasks and then here."""
+    groups = isqrt(features.rdd.getNumPartitions()) + 1
+
+    def of_task(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = sum(lessons(models, *_views(frame["features"])) for frame in frames if len(frame))
+        if np.ndim(total):
+            yield pd.DataFrame({"sums": [total]})
+
+    def of_group(frame: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame({"sums": [np.sum(frame["sums"].to_list(), axis=0)]})
+
+    tasks = features.select("features").mapInPandas(of_task, "sums array<double>")
+    parts = tasks.groupBy(F.spark_partition_id() % groups).applyInPandas(of_group, "sums array<double>").toPandas()
+    nothing = np.zeros(sum(2 * (1 + (n + 1) * (n + 2)) for n in (TEXT_FEATURES, METADATA_FEATURES)))
+    return sum(parts["sums"], nothing)
+
+
 def quality_scores(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                    lang_col: str = "lang", source_col: str = "source", label_col: str = "quality",
-                   max_per_class: int = MAX_PER_CLASS, max_unlabelled: int = MAX_UNLABELLED) -> DataFrame:
+                   max_per_class: int = MAX_PER_CLASS) -> DataFrame:
     """One row per row of ``docs``: ``doc_id``, ``held_out``, ``score`` and ``kept``.
 
-    The classifiers are fitted on at most ``max_per_class`` labelled documents of
-    each class and ``max_unlabelled`` others, and score every whole text.  Null
+    The classifiers start from at most ``max_per_class`` labelled documents of each
+    class, learn from all documents, and score every whole text, however long.  Null
     texts, languages and sources have features of their own; without labels every
-    document is kept.
+    document is kept, and an empty table gives no rows.
     """
     ship_package(docs.sparkSession)
+    ensure_checkpoint_dir(docs.sparkSession)
     columns = [text_col, lang_col, source_col]
+
+    def describe(text: pd.Series, lang: pd.Series, source: pd.Series) -> pd.Series:
+        return pd.Series(list(np.hstack(_features(text, lang, source)).astype(np.float32)))
+
+    # Each text is read once; the rounds and the scores need only its features.
+    features = docs.select(F.col(id_col).alias("doc_id"), F.pandas_udf(describe, "array<float>")(*columns).alias("features")).checkpoint()
     sample = labelled_sample(docs, labels, label_col, max_per_class, columns, id_col)
-    known = labels.select(F.col(id_col).alias("_known")).distinct()
-    order = F.xxhash64(F.lit(9), "_id")
-    others = (docs.select(F.col(id_col).alias("_id")).join(known, F.col("_id") == F.col("_known"), "left_anti")
-              .distinct().orderBy(order).limit(max_unlabelled))
-    more = texts_of(docs, others, columns, id_col)
-    frames = [_features(*(frame[c] for c in columns)) for frame in (sample, more)]
     model = docs.sparkSession.sparkContext.broadcast(
-        co_train(*frames[0], sample["label"].to_numpy(), *frames[1]))
+        co_train(*_features(*(sample[c] for c in columns)), sample["label"].to_numpy(), lambda models: gather_lessons(features, models)))
 
-    def score(text: pd.Series, lang: pd.Series, source: pd.Series) -> pd.Series:
-        return pd.Series(model.value.score(*_features(text, lang, source)))
+    def score(rows: pd.Series) -> pd.Series:
+        return pd.Series(model.value.score(*_views(rows)) if len(rows) else [], dtype=float)
 
-    scored = docs.select(F.col(id_col).alias("doc_id"), F.pandas_udf(score, "double")(*columns).alias("score"))
+    scored = features.select("doc_id", F.pandas_udf(score, "double")("features").alias("score"))
     return scored.select("doc_id", is_held_out(F.col("doc_id")).alias("held_out"), "score",
                          (F.col("score") >= KEEP_FROM).alias("kept"))
 
@@ -151,6 +208,10 @@ def quality_query(spark: SparkSession, base: str) -> DataFrame:
     return quality_scores(read_table(spark, base, "documents"), read_table(spark, base, "labels"))
 
 
+def _views(features: pd.Series) -> list[np.ndarray]:
+    return np.split(np.stack(features.to_list()).astype(float), [TEXT_FEATURES], axis=1)
+
+
 def _features(texts: pd.Series, langs: pd.Series, sources: pd.Series) -> tuple[np.ndarray, np.ndarray]:
     if not len(texts):
         return np.zeros((0, TEXT_FEATURES)), np.zeros((0, METADATA_FEATURES))
