@@ -3,7 +3,9 @@
 import base64
 import hashlib
 import json
+import random
 import re
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -58,6 +60,34 @@ def test_keys_must_parse(key):
     assert kinds(armoured.replace(text, "not a key at all\n")) == []
 
 
+def test_tokens_are_found_as_by_a_plain_search():
+    """Random runs of token parts; a plain search tries every place of the text."""
+    plain = re.compile(r"eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+(?:\.[A-Za-z0-9_-]*)?")
+    rng = random.Random(3)
+    for _ in range(3000):
+        text = "".join(rng.choice(["eyJ", "eyJ", ".", ".", "a", "-", " ", "é"]) for _ in range(rng.randrange(14)))
+        assert list(secrets._tokens(text)) == [m.span() for m in plain.finditer(text)]
+
+
+def test_time_grows_with_length():
+    start = time.process_time()
+    for part in ("eyJ", "eyJ.", "AKIA", "30", "M", "token ", "-----BEGIN PRIVATE KEY-----"):
+        secrets.find_spans(part * (1_000_000 // len(part)))
+    assert time.process_time() - start < 20
+
+
+@pytest.mark.parametrize("end", ["\n", "\r\n"])
+def test_encrypted_keys_are_decoded_too(end):
+    settings = der(0x30, der(6, b"\x2a\x86\x48") + der(4, b"salt"))
+    wrapped = base64.encodebytes(der(0x30, settings + der(4, b"c" * 64))).decode()
+    block = lambda kind, body: f"-----BEGIN {kind} KEY-----\n{body}-----END {kind} KEY-----\n".replace("\n", end)
+    assert kinds(block("ENCRYPTED PRIVATE", wrapped)) == ["private_key"]
+    assert kinds(block("ENCRYPTED PRIVATE", "words instead of a key\n")) == []
+    named = "Proc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC," + "0F" * 16 + "\n\n"
+    for size, found in ((96, ["private_key"]), (95, []), (0, [])):
+        assert kinds(block("RSA PRIVATE", named + base64.encodebytes(b"c" * size).decode())) == found
+
+
 @pytest.mark.parametrize("end", ["\n", "\r\n"])
 def test_keys_inside_json_strings(end):
     body = base64.encodebytes(RSA_KEY).decode()

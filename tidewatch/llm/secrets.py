@@ -35,8 +35,12 @@ ASSIGN = re.compile(
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 #: A run ends where its characters end, so shorter runs cannot hide a longer one.
 HEX_RUN = re.compile(r"[0-9a-f]{24,}")
-SIGNED = re.compile(r"eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+(?:\.[A-Za-z0-9_-]*)?")
+#: A whole run of token characters and, not consumed, the one or two parts that follow its dot.
+DOTTED = re.compile(r"(?<![A-Za-z0-9_-])[A-Za-z0-9_-]++(?=(\.[A-Za-z0-9_-]+(?:\.[A-Za-z0-9_-]*)?))")
+#: How signed headers begin: base64 of an opening brace and quote.
+HEADER_START = "eyJ"
 ARMOUR = re.compile(r"-----(BEGIN|END) (?:[A-Z0-9]+ )*PRIVATE KEY-----")
+CIPHER = re.compile(r"^DEK-Info: *[A-Z0-9-]+,([0-9A-F]+)", re.M)
 BASE64_RUN = re.compile(r"(?<![A-Za-z0-9+/])M[A-Za-z0-9+/]{47,}={0,2}")
 HEX_KEY = re.compile(r"(?<![0-9A-Fa-f])30[0-9A-Fa-f]{70,}")
 
@@ -45,12 +49,15 @@ OPENSSH_MAGIC = b"openssh-key-v1\0"
 
 
 def find_spans(text: str | None) -> list[tuple[str, int, int]]:
-    """All ``(kind, start, end)`` in a text, by start, then kind; offsets count code points."""
+    """All ``(kind, start, end)`` in a text, by start, then kind; offsets count code points.
+
+    The time taken grows with the length of the text, whatever it holds.
+    """
     text = text or ""
     found = [("assign", *m.span()) for m in ASSIGN.finditer(text) if len(m[2]) >= 6]
     found += [("access", *m.span()) for m in ACCESS.finditer(text) if len(m[0]) >= 20]
     found += [("hex", *m.span()) for m in HEX_RUN.finditer(text)]
-    found += [("signed_token", *m.span()) for m in SIGNED.finditer(text) if has_signed_header(m[0])]
+    found += [("signed_token", a, b) for a, b in _tokens(text) if has_signed_header(text[a:b])]
     keys = list(_armoured_keys(text))
     inside = lambda m: any(a <= m.start() < b for _, a, b in keys)
     for pattern, decode in ((BASE64_RUN, _from_base64), (HEX_KEY, _from_hex)):
@@ -86,6 +93,18 @@ def is_private_key(data: bytes) -> bool:
     return rsa or dsa or wrapped or curve
 
 
+def is_encrypted_key(data: bytes, headers: str) -> bool:
+    """Whether bytes are an encrypted private key: a DER pair of cipher settings and ciphertext, or
+    bare ciphertext in whole cipher blocks whose start vector is named in ``headers``."""
+    cipher = CIPHER.search(headers)
+    if cipher:
+        block = len(cipher[1]) // 2
+        return block in (8, 16) and len(data) >= 2 * block and len(data) % block == 0
+    outer = _der_fields(data)
+    fields = _der_fields(outer[0][1]) if outer and len(outer) == 1 and outer[0][0] == SEQUENCE else None
+    return bool(fields) and [tag for tag, _ in fields] == [SEQUENCE, OCTETS] and bool(_der_fields(fields[0][1]))
+
+
 def scan_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per row of ``docs``: its id and ``spans``, every secret in the whole text.
 
@@ -115,6 +134,16 @@ def _scan_series(texts: pd.Series) -> pd.Series:
     return pd.Series([[dict(zip(names, s)) for s in find_spans(t)] for t in texts], dtype=object)
 
 
+def _tokens(text: str):
+    """Spans of dotted tokens from the first place in a run where a signed header may begin."""
+    end = 0
+    for m in DOTTED.finditer(text) if HEADER_START in text else ():
+        start = text.find(HEADER_START, m.start(), m.end() - 1) if m.start() >= end else -1
+        if start >= 0:
+            end = m.end(1)
+            yield start, end
+
+
 def _armoured_keys(text: str):
     begin = None
     for m in ARMOUR.finditer(text):
@@ -123,9 +152,10 @@ def _armoured_keys(text: str):
         elif begin:
             # In JSON and source strings, line ends and slashes are written with a backslash.
             body = re.sub(r"\\+/", "/", re.sub(r"\\+[rn]", "\n", text[begin.end():m.start()]))
-            # Encrypted keys carry header lines ("Name: value") before a blank line.
-            body = re.split(r"\n\s*\n", body.strip(), maxsplit=1)[-1] if ":" in body else body
-            if is_private_key(_from_base64("".join(body.split()))) or "ENCRYPTED" in text[begin.start():begin.end() + 80]:
+            # Encrypted keys may carry header lines ("Name: value") before a blank line.
+            *headers, data = re.split(r"\n\s*\n", body.strip(), maxsplit=1) if ":" in body else [body]
+            data = _from_base64("".join(data.split()))
+            if is_private_key(data) or is_encrypted_key(data, "".join(headers)):
                 yield "private_key", begin.start(), m.end()
             begin = None
 
