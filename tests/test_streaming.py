@@ -8,8 +8,10 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from tidewatch.functions import avro
 from tidewatch.plans import ingest, sensors, text
 from tidewatch.operators import thresholds as th
+from tidewatch.sources import topics
 from tidewatch.streaming import clock, jobs, monitor
 from tidewatch.streaming.engine import drain, file_stream
 from tests.conftest import sf_dir
@@ -148,6 +150,34 @@ def test_threshold_monitor_stream(spark, scratch, delay):
         assert spark.read.parquet(al).count() == len(want)
 
 
+def test_state_of_the_monitor_does_not_grow_by_a_row_per_metric(spark, scratch):
+    """Made-up metrics, each with bounds, an update received while its events wait, and three events."""
+    n = 700
+    name, at = F.concat(F.lit("metric-"), F.col("id").cast("string")), F.col("k") * 10
+
+    def messages(schema_id, topic, times, data):
+        rows = spark.range(n).withColumn("k", F.explode(F.array(*map(F.lit, times))))
+        body = avro.encode_envelope(schema_id, F.concat_ws("-", "id", "k"), name, at.cast("long"), data)
+        return rows.select(F.lit(None).cast("binary").alias("key"), body.alias("value"), F.lit(topic).alias("topic"),
+                           F.col("k").cast("int").alias("partition"), F.col("id").alias("offset"),
+                           F.timestamp_seconds(at).alias("timestamp"))
+
+    events = messages(avro.EVENT_SCHEMA_ID, topics.EVENT_TOPIC, [1, 3, 5], F.create_map(F.lit(th.VALUE_KEY), F.col("id").cast("string")))
+    lower = (F.col("id") + F.when(F.col("k") == 2, -1).otherwise(0)).cast("string")
+    bounds = messages(avro.THRESHOLD_SCHEMA_ID, topics.THRESHOLD_TOPIC, [2, 4],
+                      F.create_map(F.lit(th.LOWER_KEY), lower, F.lit(th.UPPER_KEY), F.lit("1000")))
+    source, ev, al, ck = (os.path.join(scratch, x) for x in ("source", "events", "alerts", "ck"))
+    events.unionByName(bounds).write.parquet(source)
+    clock.close(spark, source, events.schema, timestamp=F.lit(clock.END_OF_TIME))
+    query = monitor.threshold_monitor_job(file_stream(spark, source, events.schema), ev, al, ck, DRAIN)
+    drain(query)
+    assert 0 < max(s["numRowsTotal"] for p in query.recentProgress for s in p["stateOperators"]) <= monitor.GROUPS
+    want = {1: (None, None), 3: (-1, None), 5: (0, "BELOW_THRESHOLD")}
+    got = {(r.partition, r.offset): (r.lower_bound, r.status) for r in monitor.threshold_monitor_result(spark, ev).collect()}
+    assert got == {(k, i): (None if shift is None else i + shift, status) for i in range(n) for k, (shift, status) in want.items()}
+    assert spark.read.parquet(al).count() == 3 * n
+
+
 def test_files_spread_over_batches_load_as_whole_ones(spark, scratch):
     from tidewatch.plans import replay
     # Cut by line number, so that every file has lines in every batch; the header comes second.
