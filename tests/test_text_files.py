@@ -7,7 +7,7 @@ import pytest
 from tests.envelopes import decode
 from tidewatch.sources.files import number_lines, read_file_lines
 from tidewatch.streaming import csv_alerts
-from tidewatch.streaming.engine import drain
+from tidewatch.streaming.engine import drain, start
 
 
 def put(folder, name, text):
@@ -39,6 +39,21 @@ def test_lines_of_split_files_are_numbered(spark, scratch, small_blocks):
     assert got == sorted(want)
 
 
+def test_many_small_files_share_a_batch(spark, scratch):
+    for i in range(120):
+        put(scratch, f"land/{i}.csv", f"line {i}\n" * 10)
+
+    def batches(most):
+        seen = []
+        lines = read_file_lines(spark, f"{scratch}/land", stream=True, max_bytes_per_trigger=most)
+        drain(start(lines, lambda batch, _: seen.append(batch.count()), f"{scratch}/check-{most}", {"availableNow": True}))
+        return seen
+
+    assert batches(1_000_000) == [1200]
+    several = batches(5_000)
+    assert 1 < len(several) < 10 and sum(several) == 1200
+
+
 def test_csv_files_become_alerts(spark, scratch, small_blocks):
     """Made-up files that land one after the other, the job starting anew each time."""
     land, bounds = os.path.join(scratch, "land"), os.path.join(scratch, "bounds")

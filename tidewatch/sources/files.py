@@ -24,16 +24,19 @@ def read_lines(spark: SparkSession, path: str, stream: bool = False,
 
 
 def read_file_lines(spark: SparkSession, folder: str, stream: bool = False,
-                    max_files_per_trigger: int | None = None) -> DataFrame:
+                    max_files_per_trigger: int | None = None, max_bytes_per_trigger: int | None = None) -> DataFrame:
     """Lines of all text files below ``folder`` with what :func:`number_lines` needs to number them.
 
     Columns: ``file`` (path below the folder), ``block`` (where the part of the file that
     Spark reads as one begins), ``modified`` (when the file was last written) and ``value``.
-    Only a line feed ends a line.
+    Only a line feed ends a line.  A stream's batches can be bounded by files or by bytes;
+    bytes suit folders of many small files, as every batch has its own cost.
     """
     reader = spark.readStream if stream else spark.read
     if stream and max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if stream and max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", max_bytes_per_trigger)
     lines = reader.option("recursiveFileLookup", True).option("lineSep", "\n").text(folder)
     # Paths come encoded as in an address, where a plus sign stands for itself.
     path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
