@@ -12,10 +12,9 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
-from itertools import chain
+from itertools import repeat
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
@@ -30,6 +29,8 @@ ROW_GROUP_BYTES = 64 << 20
 PAGE_BYTES = 256 << 10
 #: Words whose ids a worker remembers; beyond it, it starts afresh.
 REMEMBERED_WORDS = 500_000
+#: New words that the tokenizer encodes as one list.
+WORDS_AT_ONCE = 200
 
 FILE_SCHEMA = "part int, doc_id bigint, start_in_part bigint, n_tokens bigint, ids array<int>"
 _ARROW_SCHEMA = pa.schema([
@@ -98,15 +99,24 @@ class WordEncoder:
 
     def _numbers(self, words: list[str]) -> np.ndarray:
         """Each word's number in the table of known words, after adding those that are new."""
-        fresh = [w for w in words if w not in self.known]
-        if fresh:
-            encoded = [e.ids for e in self.tokenizer.encode_batch_fast(fresh, add_special_tokens=False)]
-            lengths = np.fromiter(map(len, encoded), np.int64, len(encoded))
-            self.known.update(zip(fresh, range(len(self.known), len(self.known) + len(fresh))))
+        numbers = np.fromiter(map(self.known.get, words, repeat(-1)), np.int64, len(words))
+        missing = np.flatnonzero(numbers < 0)
+        if len(missing):
+            fresh = [words[i] for i in missing.tolist()]
+            numbers[missing] = np.arange(len(self.known), len(self.known) + len(fresh))
+            self.known.update(zip(fresh, numbers[missing].tolist()))
+            lengths, ids = self._encode_words(fresh)
             self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(lengths) - lengths])
             self.lengths = np.concatenate([self.lengths, lengths])
-            self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(encoded), "<i4", int(lengths.sum()))])
-        return np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
+            self.ids = np.concatenate([self.ids, ids])
+        return numbers
+
+    def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The number of ids of each word, and all ids.  Words go to the tokenizer in lists, as a call's result costs more than a word."""
+        lists = [words[i:i + WORDS_AT_ONCE] for i in range(0, len(words), WORDS_AT_ONCE)]
+        encoded = self.tokenizer.encode_batch(lists, is_pretokenized=True, add_special_tokens=False)
+        lengths = [np.bincount(np.array(e.word_ids, np.int64), minlength=len(part)) for e, part in zip(encoded, lists)]
+        return np.concatenate(lengths), np.concatenate([np.array(e.ids, "<i4") for e in encoded])
 
 
 def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int,
@@ -160,7 +170,7 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
 
 def with_checksum(tokens: DataFrame) -> DataFrame:
     """Replace ``ids`` by ``ids_crc32``, the CRC-32 of the ids as little-endian 32-bit integers."""
-    return tokens.withColumn("ids_crc32", F.pandas_udf(_crc32, "long")("ids")).drop("ids")
+    return tokens.withColumn("ids_crc32", F.arrow_udf(_crc32, "long")("ids")).drop("ids")
 
 
 def token_files_query(spark: SparkSession, base: str, tokenizer_file: str | None = None,
@@ -194,5 +204,7 @@ def _encoder(tokenizer_json: str) -> WordEncoder:
     return _ENCODERS[key]
 
 
-def _crc32(ids: pd.Series) -> pd.Series:
-    return pd.Series([zlib.crc32(np.asarray(x, "<i4").tobytes()) for x in ids], dtype="int64")
+def _crc32(ids: pa.Array) -> pa.Array:
+    borders = (ids.offsets.to_numpy() - ids.offsets[0].as_py()) * 4
+    data = memoryview(ids.flatten().to_numpy(zero_copy_only=False).astype("<i4", copy=False).tobytes())
+    return pa.array([zlib.crc32(data[a:b]) for a, b in zip(borders[:-1].tolist(), borders[1:].tolist())], pa.int64())
