@@ -3,9 +3,11 @@ time buckets so every row crosses bucket boundaries."""
 
 from collections import defaultdict
 
+import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
+from tidewatch.operators import asof
 from tidewatch.operators.asof import asof_latest
 from tidewatch.operators.ordering import global_sequence, next_value, previous_value, top_k
 from tidewatch.operators.sessions import session_starts
@@ -19,11 +21,12 @@ times = st.integers(min_value=0, max_value=60)
 @SETTINGS
 @given(left=st.lists(st.tuples(keys, times), max_size=25),
        right=st.lists(st.tuples(keys, times, st.sampled_from(["u1", "u2", "u3"]), st.integers(0, 9)), max_size=12),
-       bucket=st.sampled_from([1, 4, 7, 1000]), slice_rows=st.sampled_from([1, 3, 100]))
-def test_asof_latest_matches_loop(spark, left, right, bucket, slice_rows):
+       bucket=st.sampled_from([1, 4, 7, 1000]), slice_rows=st.sampled_from([1, 3, 100]), whole_rows=st.sampled_from([0, 5, 100]))
+def test_asof_latest_matches_loop(spark, left, right, bucket, slice_rows, whole_rows):
     ldf = spark.createDataFrame([(i, k, t) for i, (k, t) in enumerate(left)], "lid long, k string, t long")
     rdf = spark.createDataFrame(right, "k string, t long, id string, v int")
-    got = {r.lid: r.v for r in asof_latest(ldf, rdf, ["k"], "t", "t", ["id"], ["v"], bucket=bucket, slice_rows=slice_rows).collect()}
+    got = {r.lid: r.v for r in asof_latest(ldf, rdf, ["k"], "t", "t", ["id"], ["v"], bucket=bucket, slice_rows=slice_rows,
+                                           whole_rows=whole_rows).collect()}
     want = {}
     for i, (k, t) in enumerate(left):
         c = [r for r in right if r[0] == k and r[1] <= t]
@@ -35,6 +38,15 @@ def test_asof_latest_matches_loop(spark, left, right, bucket, slice_rows):
     assert all(got[i] in want[i] for i in want)
 
 
+@pytest.mark.parametrize("whole_rows, few", [(100, 100), (0, 100), (0, 0)])
+def test_asof_latest_keeps_rows_without_key_or_time(spark, monkeypatch, whole_rows, few):
+    monkeypatch.setattr(asof, "BROADCAST_LIMIT", few)
+    left = spark.createDataFrame([(1, "a", 5), (1, "a", 5), (2, None, 5), (3, "a", None), (4, None, None), (5, "b", -7)], "lid long, k string, t long")
+    right = spark.createDataFrame([("a", 1, "u", 7), (None, 1, "u", 8), ("a", None, "u", 9), ("b", -9, "u", None)], "k string, t long, id string, v int")
+    got = asof_latest(left, right, ["k"], "t", "t", ["id"], ["v"], bucket=2, whole_rows=whole_rows)
+    assert sorted((r.lid, r.v) for r in got.collect()) == [(1, 7), (1, 7), (2, None), (3, None), (4, None), (5, None)]
+
+
 @SETTINGS
 @given(rows=st.lists(st.tuples(keys, times), max_size=40), gap=st.sampled_from([0, 2, 5]),
        bucket=st.sampled_from([1, 3, 10, 1000]))

@@ -42,3 +42,19 @@ def test_bounds_are_carried_forward_without_range_conditions(spark):
     p = plan(monitor.events_with_latest_bounds_query(spark, sf_dir("sf0.01")))
     joins = [line for line in p.split("\n") if "Join" in line]
     assert joins and not any("<" in line.split("Join", 1)[1] for line in joins)
+
+
+def test_as_of_join_shuffles_events_once(spark):
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the tables were large
+    try:
+        p = plan(monitor.events_with_latest_bounds_query(spark, sf_dir("sf0.01"))).split("\n")
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    depth = [len(line) - len(line.lstrip(" :+-")) for line in p]
+    at = next(i for i, line in enumerate(p) if "Scan ExistingRDD[partition" in line)
+    shuffles, level = 0, depth[at]
+    for i in range(at, -1, -1):  # up to the root
+        if depth[i] < level:
+            shuffles, level = shuffles + ("- Exchange" in p[i]), depth[i]
+    assert shuffles == 1
