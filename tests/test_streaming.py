@@ -1,6 +1,7 @@
 """Continuous jobs: fed file by file with a restart in between, their merged
 output must equal the batch result."""
 
+import datetime as dt
 import math
 import os
 
@@ -212,6 +213,31 @@ def test_sequence_matches_stream(spark, scratch, order):
     assert set(rows) == want and len(rows) == len(want) > 0
 
 
+def test_sequence_rows_reach_python_without_their_timestamp(spark):
+    from tidewatch.streaming import sequences
+    events = spark.read.parquet(os.path.join(sf_dir("sf0.01"), "station_events.parquet"))
+    assert sequences.role_rows(events, "1 minute").columns == ["station_id", clock.CLOCK, *sequences.ROW]
+
+
+def test_sequence_stream_with_odd_rows(spark, scratch):
+    """Made-up rows: ids beyond what a double holds, one row twice, and rows without station or time."""
+    from tidewatch.streaming import sequences
+    big, at = 2**62 + 1, dt.datetime(2025, 3, 3, 12, tzinfo=dt.timezone.utc)
+    minute = lambda n: at + dt.timedelta(minutes=n)
+    rows = [(big, "s", minute(0), "reading", 90.0, None, "tick"), (big, "s", minute(0), "reading", 90.0, None, "tick"),
+            (big + 1, "s", minute(1), "sub", None, 12.0, "tick"), (big + 2, "s", minute(2), None, None, None, "end"),
+            (5, None, minute(1), "sub", None, 12.0, "end"), (6, "s", None, "sub", None, 12.0, "end"),
+            (7, "t", minute(0), "reading", 90.0, None, None), (8, "t", minute(1), "sub", None, 12.0, None)]
+    events = spark.createDataFrame(rows, "event_id long, station_id string, ts timestamp, kind string, humidity double, volume double, name string")
+    source, out, found, ck = (os.path.join(scratch, x) for x in ("source", "rows", "found", "ck"))
+    events.write.parquet(source)
+    for _ in range(2):
+        drain(sequences.sequence_matches_job(file_stream(spark, source, events.schema), out, found, ck, DRAIN))
+        clock.close(spark, source, events.schema, ts=F.lit(clock.END_OF_TIME))
+    got = [(r.station_id, r.a_event_id, r.b_event_id, r.c_event_id) for r in sequences.sequence_matches_result(spark, found).collect()]
+    assert got == [("s", big, big + 1, big + 2)]
+
+
 def _land_by_file(spark, scratch, table):
     df = spark.read.parquet(os.path.join(sf_dir("sf0.01"), f"{table}.parquet"))
     files = sorted(r[0] for r in df.select("file").distinct().collect())
