@@ -58,3 +58,9 @@ def test_as_of_join_shuffles_events_once(spark):
         if depth[i] < level:
             shuffles, level = shuffles + ("- Exchange" in p[i]), depth[i]
     assert shuffles == 1
+
+
+def test_only_events_with_a_number_are_joined_for_corrections(spark):
+    p = plan(monitor.alert_corrections_query(spark, sf_dir("sf0.01"))).split("\n")
+    scans = [i for i, line in enumerate(p) if "Scan ExistingRDD[partition" in line]
+    assert scans and all("Filter" in p[i - 1] and "isnotnull(value" in p[i - 1] for i in scans)

Alert corrections: join only events that have a number

Symptom: alert_corrections wrote 413 MB of shuffle for 0.05 GB of messages; the change to the as-of join had brought that to 169 MB.
Evidence: Both as-of joins moved all 1,059,160 events, but 176,859 of them have no number as their value and so no status, whatever the bounds are.
Fix: Leave these events out before the two joins.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 621 -> 501 s, shuffle 4.43 -> 1.45 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.58 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 319 -> 243 MB; at 6 GB of input CPU 2495 -> 1563 s, shuffle 26.66 -> 8.76 GB, spill 0.00 -> 0.00 GB, read 3.47 -> 3.47 GB, longest task 17 -> 18 s, peak JVM execution memory of a task 738 -> 269 MB; with hot keys, at 1 GB of input CPU 687 -> 485 s, shuffle 4.43 -> 1.45 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.58 GB, longest task 15 -> 13 s, peak JVM execution memory of a task 319 -> 243 MB.

@@ -141,6 +141,8 @@ def corrected_alerts(log: DataFrame) -> DataFrame:
     ensure_checkpoint_dir(log.sparkSession)
     events = metric_events(log).select("partition", "offset", F.col("id").alias("event_id"), "name", "event_ts", "value",
                                        F.unix_millis("broker_ts").alias("broker_ms")).checkpoint()
+    # Whatever the bounds, an event without a number has no status.
+    events = events.filter(nan_to_null(F.col("value")).isNotNull())
     updates = msg.decodable(msg.decode_messages(log, topic=topics.THRESHOLD_TOPIC), "threshold").select(
         "name", F.unix_millis("broker_ts").alias("broker_ms"), F.col("event_ts").alias("ts"), "id",
         th.payload_number(th.LOWER_KEY).alias("lower"), th.payload_number(th.UPPER_KEY).alias("upper"))
